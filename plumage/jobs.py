@@ -15,9 +15,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.operators import counts, families, parents
+from plumage.functions.counts import bird_number, is_present_only
+from plumage.operators import activity, approx, complexes, counts, families, parents, quality, rates
 from plumage.plans import reports
-from plumage.plans.scope import Scope, Tables, observation_records, scoped_visit_rows, taxa_named, taxa_where
+from plumage.plans.scope import (
+    TAXON,
+    VISIT,
+    WEIGHT,
+    Scope,
+    Tables,
+    observation_records,
+    scoped_records,
+    scoped_visit_rows,
+    scoped_visits,
+    taxa_named,
+    taxa_where,
+)
 from plumage.plans.taxa import taxon_category_counts
 from plumage.session import work_folder
 from plumage.sources.sinks import read_csv_report, reuse_or_save, save_table, table_exists
@@ -324,3 +337,254 @@ def flat_full_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = read_flat_records(spark, table_path(tables_dir, "flat_records"))
     out = work_folder(spark, "flat_full_report_run", tables_dir, "parquet")
     return flat_report_run(spark, flat, _taxonomy(spark, tables_dir, na_is_null=False), out)
+
+
+# ---- where, when and by whom ----------------------------------------------
+
+
+
+def _hybrid_records(tables: Tables, scope: Scope = Scope(), visit_columns=(), sample_columns=()) -> DataFrame:
+    """Weighted hybrid records with their names and the requested columns."""
+    taxa = taxa_where(tables, counts.is_hybrid()).select(TAXON, "COMMON_NAME", "SCIENTIFIC_NAME")
+    return scoped_records(
+        tables, scope, taxa=taxa, visit_columns=list(visit_columns), sample_columns=[VISIT, TAXON, *sample_columns]
+    )
+
+
+def hybrid_counts_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid records per state, calendar year and hybrid."""
+    recs = _hybrid_records(_tables(spark, tables_dir), visit_columns=["STATE_PROVINCE", "OBSERVATION_DATE"])
+    return activity.hybrid_counts_by_state_year(recs)
+
+
+def hybrid_reporting_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and year, the share of complete checklists reporting a hybrid."""
+    t = _tables(spark, tables_dir)
+    visits = scoped_visits(t, Scope(), ["STATE_PROVINCE", "OBSERVATION_DATE", "ALL_SPECIES_REPORTED"])
+    return activity.hybrid_reporting_frequency(visits, _hybrid_records(t))
+
+
+def hybrid_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid: first and last date, records, visits, sites and observers."""
+    recs = _hybrid_records(_tables(spark, tables_dir), visit_columns=["OBSERVATION_DATE", "LOCALITY_ID", "OBSERVER_ID"])
+    return activity.hybrid_first_last_seen(recs)
+
+
+def top_hybrids_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most recorded hybrids of each state or province."""
+    return activity.top_hybrids_per_state(_hybrid_records(_tables(spark, tables_dir), visit_columns=["STATE_PROVINCE"]))
+
+
+def hybrid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sites with the most hybrid records."""
+    return activity.hybrid_hotspots(_hybrid_records(_tables(spark, tables_dir), visit_columns=["LOCALITY_ID"]))
+
+
+def shared_checklist_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid records counted once per party outing."""
+    recs = _hybrid_records(_tables(spark, tables_dir), visit_columns=["GROUP_IDENTIFIER"])
+    return activity.shared_checklist_dedup_counts(recs)
+
+
+def hybrid_summary_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid summary for visits after 2010-01-01 up to 2018-12-31 inclusive."""
+    t = _tables(spark, tables_dir)
+    scope = Scope(until="2018-12-31")
+    taxa = taxon_category_counts(t, scope, taxa_where(t, counts.is_hybrid()))
+    return counts.hybrid_counts(taxa).withColumn("obs", F.col("obs").cast("bigint"))
+
+
+def approved_hybrid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid summary over the latest, review-approved version of each record."""
+    t = _tables(spark, tables_dir)
+    latest = approved_latest_samples(t.samples)
+    taxa = taxon_category_counts(t.with_samples(latest), Scope(), taxa_where(t, counts.is_hybrid()))
+    return counts.hybrid_counts(taxa).withColumn("obs", F.col("obs").cast("bigint"))
+
+
+def approved_latest_samples(samples: DataFrame) -> DataFrame:
+    """Approved rows that are the latest version of their record, one per record.
+
+    Only the id and edit time of every row are shuffled to find each record's
+    latest edit; full rows are kept only for approved candidates.
+    """
+    rid, ed = quality.RECORD_ID, quality.EDITED
+    newest = samples.groupBy(rid).agg(F.max(ed).alias(ed))
+    cand = samples.where(F.col("APPROVED") == 1).select(rid, ed, VISIT, TAXON).dropDuplicates([rid, ed])
+    return cand.join(newest, [rid, ed], "left_semi")
+
+
+def bird_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxon: records, summed bird numbers and presence-only records."""
+    t = _tables(spark, tables_dir)
+    recs = scoped_records(t, Scope(), visit_columns=[], sample_columns=[VISIT, TAXON, "OBSERVATION_COUNT"])
+    w = F.col(WEIGHT)
+    per_key = recs.groupBy(TAXON).agg(
+        F.sum(w).alias("records"),
+        F.sum(bird_number("OBSERVATION_COUNT") * w).alias("birds"),
+        F.sum(F.when(is_present_only("OBSERVATION_COUNT"), w)).alias("present_only"),
+    )
+    named = per_key.join(t.species.select(TAXON, "COMMON_NAME", "SCIENTIFIC_NAME"), TAXON, "left")
+    return activity.bird_count_totals(named)
+
+
+def monthly_hybrid_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly countable and hybrid records with a running hybrid total."""
+    t = _tables(spark, tables_dir)
+    recs = scoped_records(t, Scope(), taxa_where(t, counts.is_countable()).select(TAXON), ["OBSERVATION_DATE"], [VISIT, TAXON])
+    per = recs.groupBy(F.trunc("OBSERVATION_DATE", "month").alias("month"), TAXON).agg(F.sum(WEIGHT).alias("N"))
+    named = per.join(t.species.select(TAXON, "CATEGORY"), TAXON, "left")
+    return activity.monthly_hybrid_series(activity.month_counts(named))
+
+
+def checklist_effort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and year: visits, complete lists, observers and minutes."""
+    visits = scoped_visits(
+        _tables(spark, tables_dir),
+        Scope(),
+        ["STATE_PROVINCE", "OBSERVATION_DATE", "ALL_SPECIES_REPORTED", "OBSERVER_ID", "DURATION_MINUTES"],
+    )
+    return activity.checklist_effort_summary(visits)
+
+
+def family_counts_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoped records per taxonomic family within each state or province."""
+    t = _tables(spark, tables_dir)
+    recs = scoped_records(t, Scope(), visit_columns=["STATE_PROVINCE"], sample_columns=[VISIT, TAXON], keep_empty_visits=False)
+    per = recs.groupBy("STATE_PROVINCE", TAXON).agg(F.sum(WEIGHT).alias("N"))
+    named = per.join(t.species.select(TAXON, "SCIENTIFIC_NAME"), TAXON, "inner")
+    tx = _taxonomy(spark, tables_dir, na_is_null=False).where(F.col("SCIENTIFIC_NAME").isNotNull())
+    return named.join(tx, "SCIENTIFIC_NAME").groupBy("STATE_PROVINCE", "family").agg(
+        F.sum("N").cast("bigint").alias("total_obs")
+    )
+
+
+def observer_hybrid_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observer with a hybrid record: records, hybrid records and distinct hybrids."""
+    t = _tables(spark, tables_dir)
+    visits = scoped_visits(t, Scope(), ["OBSERVER_ID"])
+    per_visit = t.samples.groupBy(VISIT).agg(F.count(F.lit(1)).alias("_n"))
+    visit_records = visits.join(per_visit, VISIT, "left").select(
+        "OBSERVER_ID", (F.col(WEIGHT) * F.coalesce(F.col("_n"), F.lit(1))).alias("records")
+    )
+    return activity.observer_hybrid_activity(visit_records, _hybrid_records(t, visit_columns=["OBSERVER_ID"]))
+
+
+def hybrid_parent_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid: visits reporting it, and how many also report each parent."""
+    t = _tables(spark, tables_dir)
+    hy = _hybrid_records(t).select(VISIT, "SCIENTIFIC_NAME").distinct()
+    key = parents.species_key(hy.select("SCIENTIFIC_NAME").distinct())
+    names = parents.parent_list(key, blocklist=())
+    par = scoped_records(t, Scope(), taxa_named(t, names).select(TAXON, "SCIENTIFIC_NAME"), [], [VISIT, TAXON])
+    seen = par.select(VISIT, F.col("SCIENTIFIC_NAME").alias("_p")).distinct()
+    j = hy.join(key, "SCIENTIFIC_NAME")
+    s1 = seen.select(VISIT, F.col("_p").alias("parent_1"), F.lit(1).alias("_w1"))
+    s2 = seen.select(VISIT, F.col("_p").alias("parent_2"), F.lit(1).alias("_w2"))
+    j = j.join(s1, [VISIT, "parent_1"], "left").join(s2, [VISIT, "parent_2"], "left")
+    return j.groupBy("SCIENTIFIC_NAME", "parent_1", "parent_2").agg(
+        F.count(F.lit(1)).alias("checklists"),
+        F.count("_w1").alias("with_parent_1"),
+        F.count("_w2").alias("with_parent_2"),
+    )
+
+
+def hybrid_rate_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of countable scoped records that are hybrids."""
+    t = _tables(spark, tables_dir)
+    return rates.hybrid_rate_overall(taxon_category_counts(t, Scope(), taxa_where(t, counts.is_countable())))
+
+
+def hybrid_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, the least-squares trend of the yearly hybrid rate."""
+    t = _tables(spark, tables_dir)
+    recs = scoped_records(
+        t, Scope(), taxa_where(t, counts.is_countable()).select(TAXON), ["STATE_PROVINCE", "OBSERVATION_DATE"], [VISIT, TAXON]
+    )
+    per = recs.groupBy("STATE_PROVINCE", F.year("OBSERVATION_DATE").alias("year"), TAXON).agg(F.sum(WEIGHT).alias("N"))
+    named = per.join(t.species.select(TAXON, "CATEGORY"), TAXON, "left")
+    return rates.hybrid_rate_trend(named)
+
+
+def sampled_hybrid_rate(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Hybrid rate estimated from a seeded sample of visits."""
+    t = _tables(spark, tables_dir)
+    st = Tables(t.sites, rates.sample_visits(t.checklists, fraction, seed), t.samples, t.species)
+    visits = scoped_visits(st, Scope(), [])
+    taxa = taxon_category_counts(st, Scope(), taxa_where(st, counts.is_countable()))
+    return rates.sampled_rate(taxa, visits)
+
+
+def approx_hybrid_observers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid: estimated distinct observers and exact records."""
+    return approx.approx_hybrid_observers(_hybrid_records(_tables(spark, tables_dir), visit_columns=["OBSERVER_ID"]))
+
+
+def approx_checklists_per_taxon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxon: estimated distinct visits and exact records."""
+    t = _tables(spark, tables_dir)
+    recs = scoped_records(t, Scope(), visit_columns=[], sample_columns=[VISIT, TAXON])
+    return approx.approx_checklists_per_taxon(recs, t.species)
+
+
+def approx_flock_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid: approximate median and 90th percentile of birds per record."""
+    return approx.approx_flock_size_quantiles(
+        _hybrid_records(_tables(spark, tables_dir), sample_columns=["OBSERVATION_COUNT"])
+    )
+
+
+def hybrid_complexes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent species grouped into complexes linked through hybrids."""
+    key = _species_key(spark, tables_dir)
+    return complexes.hybrid_complexes(spark, parents.parent_list(key), parents.parent_pairs(key))
+
+
+# ---- data quality ---------------------------------------------------------
+
+
+def validate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample rows that fail a check, each with its reason."""
+    t = _tables(spark, tables_dir)
+    failed, _ = quality.quarantine_split(quality.validate_samples(t.samples, t.checklists, t.species))
+    return failed.select(
+        "GLOBAL_UNIQUE_IDENTIFIER", VISIT, TAXON, "OBSERVATION_COUNT", "LAST_EDITED_DATE", "reason"
+    )
+
+
+def validate_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit rows with a missing date, an unknown site or a malformed start time."""
+    t = _tables(spark, tables_dir)
+    failed, _ = quality.quarantine_split(quality.validate_checklists(t.checklists, t.sites))
+    return failed.select(VISIT, "LOCALITY_ID", "OBSERVATION_DATE", "reason")
+
+
+def latest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each sample record."""
+    return quality.latest_samples(_tables(spark, tables_dir).samples)
+
+
+def latest_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per visit."""
+    return quality.latest_checklists(_tables(spark, tables_dir).checklists)
+
+
+def repeated_taxon_on_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits that list one taxon in two or more records."""
+    return quality.repeated_taxon_on_visit(quality.latest_samples(_tables(spark, tables_dir).samples))
+
+
+def shared_group_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the visits of each shared outing agree on site and date."""
+    return quality.shared_group_consistency(_tables(spark, tables_dir).checklists)
+
+
+def country_scope_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites, visits and records under each raw country text."""
+    t = _tables(spark, tables_dir)
+    return quality.country_scope_audit(t.sites, t.checklists, t.samples)
+
+
+def hybrid_name_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word count and position of ``x`` of every hybrid name."""
+    return quality.hybrid_name_shape_audit(_tables(spark, tables_dir).species)
