@@ -588,3 +588,11 @@ def country_scope_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hybrid_name_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count and position of ``x`` of every hybrid name."""
     return quality.hybrid_name_shape_audit(_tables(spark, tables_dir).species)
+
+
+def load_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the four record tables, with declared schemas, into columnar tables."""
+    from plumage.sources.tables import RECORD_TABLES, copy_tables, read_table
+
+    out = work_folder(spark, "load_source_tables", tables_dir)
+    return copy_tables(spark, {n: read_table(spark, table_path(tables_dir, n), n) for n in RECORD_TABLES}, out)

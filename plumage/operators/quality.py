@@ -22,16 +22,17 @@ EDITED = "LAST_EDITED_DATE"
 CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
-def latest_versions(df: DataFrame, key: str, version: str = EDITED) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
+def latest_versions(df: DataFrame, key, version: str = EDITED) -> DataFrame:
+    """One row per ``key`` (a column name or a list of them): the latest ``version``.
 
     Rows equal in key and version must be identical (they are copies), so the
-    choice among them does not matter.  Rows with a null key are dropped.
+    choice among them does not matter.  A null key is a key like any other.
     """
-    cols = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in cols])
-    latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(packed, F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
+    latest = df.groupBy(*keys).agg(F.max_by(packed, F.col(version)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
 def latest_samples(samples: DataFrame) -> DataFrame:

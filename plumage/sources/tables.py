@@ -107,3 +107,20 @@ def read_flat_records(
 ) -> DataFrame:
     """Read the flat pre-joined export; all 20 observation columns must exist."""
     return read_table(spark, path, "flat_records", fmt, options)
+
+
+def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each table as Parquet under ``out_dir`` and count the rows written.
+
+    The counts are read back from the written files (Parquet footers), so they
+    describe what landed, not what was meant to.
+    """
+    counts = []
+    for name, df in tables.items():
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

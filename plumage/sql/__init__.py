@@ -5,11 +5,13 @@ Each ``<name>.sql`` file is plain SQL over views named after the source tables
 ``flat_records``).  It is an independent, direct statement of the job's result,
 written with outer joins and no optimisation, used to check the Spark plans.
 A ``{scoped_records}`` marker expands to the scoped-record common table
-expression shared by most statements.
+expression shared by most statements, and ``{statement:<name>}`` to the whole
+text of another statement, for statements that summarise others.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 SCOPED_MARKER = "{scoped_records}"
@@ -22,6 +24,7 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """The SQL of ``name`` with the shared scoped-record expression expanded."""
     text = _read(name)
+    text = re.sub(r"\{statement:(\w+)\}", lambda m: statement(m.group(1)), text)
     if SCOPED_MARKER in text:
         text = text.replace(SCOPED_MARKER, _read("scoped_records").strip())
     return text
