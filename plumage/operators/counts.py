@@ -16,11 +16,14 @@ from plumage.schema import COUNTABLE_CATEGORIES, HYBRID
 
 
 def is_countable(categories=COUNTABLE_CATEGORIES):
-    return F.coalesce(F.col("CATEGORY").isin(*categories), F.lit(False))
+    """Category is exactly one of ``categories``; null for a null category, which
+    filters like false and stays pushable into Parquet scans."""
+    return F.col("CATEGORY").isin(*categories)
 
 
 def is_hybrid():
-    return F.coalesce(F.col("CATEGORY") == F.lit(HYBRID), F.lit(False))
+    """Category is exactly ``hybrid`` (null for a null category)."""
+    return F.col("CATEGORY") == F.lit(HYBRID)
 
 
 def counts_by_name_category(taxa: DataFrame) -> DataFrame:

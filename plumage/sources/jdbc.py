@@ -28,23 +28,37 @@ def connection_properties(environ=None) -> dict[str, str]:
     return props
 
 
-def prefix_range_predicates(column: str, prefix: str, bounds: list[int]) -> list[str]:
+# SQL templates of the source database (MariaDB defaults): whether an id is the
+# prefix followed by digits only, and the number after the prefix.
+MARIADB_WELL_FORMED = "{column} REGEXP '^{prefix}[0-9]+$'"
+MARIADB_NUMBER = "CAST(SUBSTR({column}, {start}) AS UNSIGNED)"
+
+
+def prefix_range_predicates(
+    column: str,
+    prefix: str,
+    bounds: list[int],
+    well_formed: str = MARIADB_WELL_FORMED,
+    number: str = MARIADB_NUMBER,
+) -> list[str]:
     """WHERE clauses that split text ids such as ``S123`` into numeric ranges.
 
     Ids are text with a letter prefix, so Spark's numeric ``partitionColumn``
-    cannot range them; each predicate selects the ids whose number lies in one
-    half-open range, the last range is open above, and ids that are null or do not
-    carry the prefix go to a final predicate, so every row is read exactly once.
+    cannot range them.  Each predicate selects the well-formed ids whose number
+    lies in one half-open range, the last range is open above, and ids that are
+    null or malformed go to a final predicate, so every row is read exactly
+    once.  ``well_formed`` and ``number`` are SQL templates in the source
+    database's dialect.
     """
     if not bounds:
         raise ValueError("need at least one bound")
-    num = f"CAST(SUBSTR({column}, {len(prefix) + 1}) AS BIGINT)"
-    well_formed = f"{column} LIKE '{prefix}%'"
-    preds = [f"{well_formed} AND {num} < {bounds[0]}"]
+    ok = well_formed.format(column=column, prefix=prefix)
+    num = number.format(column=column, start=len(prefix) + 1)
+    preds = [f"({ok}) AND {num} < {bounds[0]}"]
     for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"{well_formed} AND {num} >= {lo} AND {num} < {hi}")
-    preds.append(f"{well_formed} AND {num} >= {bounds[-1]}")
-    preds.append(f"{column} IS NULL OR {column} NOT LIKE '{prefix}%'")
+        preds.append(f"({ok}) AND {num} >= {lo} AND {num} < {hi}")
+    preds.append(f"({ok}) AND {num} >= {bounds[-1]}")
+    preds.append(f"{column} IS NULL OR NOT ({ok})")
     return preds
 
 
