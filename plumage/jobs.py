@@ -596,3 +596,74 @@ def load_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = work_folder(spark, "load_source_tables", tables_dir)
     return copy_tables(spark, {n: read_table(spark, table_path(tables_dir, n), n) for n in RECORD_TABLES}, out)
+
+
+# ---- models and review candidates -----------------------------------------
+
+
+def _review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from plumage import models
+
+    t = _tables(spark, tables_dir)
+    latest = quality.latest_samples(t.samples)
+    recs = scoped_records(
+        t.with_samples(latest),
+        Scope(),
+        visit_columns=["OBSERVATION_DATE", "OBSERVER_ID", "PROTOCOL_TYPE", "DURATION_MINUTES", "NUMBER_OBSERVERS", "ALL_SPECIES_REPORTED"],
+        sample_columns=[VISIT, TAXON, "GLOBAL_UNIQUE_IDENTIFIER", "OBSERVATION_COUNT", "APPROVED", "REVIEWED"],
+        keep_empty_visits=False,
+    )
+    taxon_n = recs.groupBy(TAXON).agg(F.sum(WEIGHT).alias("taxon_records"))
+    observer_n = recs.groupBy("OBSERVER_ID").agg(F.sum(WEIGHT).alias("observer_records"))
+    named = (
+        recs.join(t.species.select(TAXON, "CATEGORY", "SCIENTIFIC_NAME"), TAXON, "left")
+        .join(taxon_n, TAXON, "left")
+        .join(observer_n, "OBSERVER_ID", "left")
+    )
+    return models.review_features(named)
+
+
+def record_review_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each unreviewed hybrid report is rejected, from a model of reviewed records."""
+    from plumage import models
+
+    out, _ = models.review_model(_review_features(spark, tables_dir))
+    return out
+
+
+def hybrid_reporting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed, modelled and effort-corrected rates of complete checklists reporting a hybrid."""
+    from plumage import models
+
+    t = _tables(spark, tables_dir)
+    visits = scoped_visits(
+        t,
+        Scope(),
+        [
+            "STATE_PROVINCE",
+            "LATITUDE",
+            "LONGITUDE",
+            "OBSERVATION_DATE",
+            "ALL_SPECIES_REPORTED",
+            "DURATION_MINUTES",
+            "EFFORT_DISTANCE_KM",
+            "NUMBER_OBSERVERS",
+            "PROTOCOL_TYPE",
+        ],
+    ).where(F.col("ALL_SPECIES_REPORTED") == 1)
+    with_hybrid = _hybrid_records(t).select(VISIT).distinct().withColumn("has_hybrid", F.lit(1))
+    flagged = visits.join(with_hybrid, VISIT, "left").withColumn("has_hybrid", F.coalesce("has_hybrid", F.lit(0)))
+    out, _ = models.reporting_model(models.reporting_features(flagged))
+    return out
+
+
+def hybrid_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid records rare for their state or season there, as review candidates."""
+    from plumage.operators import anomalies
+
+    recs = _hybrid_records(
+        _tables(spark, tables_dir),
+        visit_columns=["STATE_PROVINCE", "OBSERVATION_DATE"],
+        sample_columns=["GLOBAL_UNIQUE_IDENTIFIER"],
+    )
+    return anomalies.hybrid_anomaly_flags(recs)
