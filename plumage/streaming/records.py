@@ -21,6 +21,7 @@ from plumage.operators.counts import is_hybrid
 from plumage.operators.merge import read_table, upsert_latest
 from plumage.plans.scope import TAXON, VISIT, WEIGHT, Scope, Tables, scoped_visits
 from plumage.schema import SAMPLES
+from plumage.sources.sinks import reuse_or_save
 
 
 def sample_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,14 +58,26 @@ def run_latest_records(
     _run(stream, checkpoint, sink)
 
 
-def hybrid_record_stream(stream: DataFrame, tables: Tables, scope: Scope = Scope(), visit_columns=()) -> DataFrame:
+def static_visits(
+    spark: SparkSession, tables: Tables, checkpoint: str, scope: Scope = Scope(), visit_columns=()
+) -> DataFrame:
+    """Scoped visits saved once beside the checkpoint.
+
+    A stream-static join evaluates its static side again for every micro-batch;
+    reading a saved table instead of re-joining sites and checklists keeps each
+    batch's cost proportional to the batch.
+    """
+    visits = scoped_visits(tables, scope, list(visit_columns))
+    return reuse_or_save(spark, visits, checkpoint.rstrip("/") + "__visits")
+
+
+def hybrid_record_stream(stream: DataFrame, tables: Tables, visits: DataFrame) -> DataFrame:
     """Arriving samples of hybrid taxa at scoped visits, with names and visit weight.
 
-    Both static sides are small next to the stream: the hybrid taxa are a few
-    hundred rows; scoped visits are one row per visit, keyed like the stream.
+    The hybrid taxa are a few hundred rows; ``visits`` holds one row per scoped
+    visit with its ``weight`` (see :func:`static_visits`).
     """
     hybrids = tables.species.where(is_hybrid()).select(TAXON, "COMMON_NAME", "SCIENTIFIC_NAME")
-    visits = scoped_visits(tables, scope, list(visit_columns))
     return stream.select(VISIT, TAXON).join(hybrids, TAXON).join(visits, VISIT)
 
 
@@ -73,7 +86,7 @@ def run_hybrid_counts(
 ) -> None:
     """Keep ``(COMMON_NAME, SCIENTIFIC_NAME, obs)`` current in ``target``."""
     counts = (
-        hybrid_record_stream(stream, tables, scope)
+        hybrid_record_stream(stream, tables, static_visits(spark, tables, checkpoint, scope))
         .groupBy("COMMON_NAME", "SCIENTIFIC_NAME")
         .agg(F.sum(WEIGHT).cast("bigint").alias("obs"))
     )
@@ -101,7 +114,7 @@ def run_daily_hybrid_counts(
     come from the table by counting its keys; see :func:`daily_hybrid_counts`.
     """
     per_visit = (
-        hybrid_record_stream(stream, tables, scope, ["OBSERVATION_DATE"])
+        hybrid_record_stream(stream, tables, static_visits(spark, tables, checkpoint, scope, ["OBSERVATION_DATE"]))
         .groupBy("OBSERVATION_DATE", VISIT)
         .agg(F.sum(WEIGHT).cast("bigint").alias("records"))
     )
