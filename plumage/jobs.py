@@ -276,11 +276,22 @@ def csv_report_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_report(spark, path, reports.SUMMARY_SCHEMA)
 
 
-def full_hybrid_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all four reports from one pass over the records; resumes after a stop."""
-    out = _report_dir(spark, "full_hybrid_report_run", tables_dir)
-    taxa = _taxa(spark, tables_dir)
-    return reports.write_reports(spark, taxa, _taxonomy(spark, tables_dir, na_is_null=False), out)
+def full_hybrid_report_run(
+    spark: SparkSession,
+    tables_dir: str,
+    scope: Scope = Scope(),
+    blocklist=reports.PARENT_BLOCKLIST,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write all four reports from one pass over the records; resumes after a stop.
+
+    ``scope`` sets the country and dates, ``blocklist`` the parent strings to
+    drop; the output folder defaults to one keyed by the inputs and parameters
+    under the shared folder, so a rerun with the same ones resumes.
+    """
+    out = out_dir or work_folder(spark, "full_hybrid_report_run", tables_dir, scope, tuple(blocklist))
+    taxa = _taxa(spark, tables_dir, scope)
+    return reports.write_reports(spark, taxa, _taxonomy(spark, tables_dir, na_is_null=False), out, blocklist)
 
 
 # ---- flat export ----------------------------------------------------------
@@ -332,10 +343,10 @@ def flat_report_run(spark: SparkSession, flat: DataFrame, taxonomy: DataFrame, o
     return reports.write_reports(spark, flat_taxa(flat), taxonomy, out_dir)
 
 
-def flat_full_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the four reports from the flat export instead of the normalised tables."""
-    flat = read_flat_records(spark, table_path(tables_dir, "flat_records"))
-    out = work_folder(spark, "flat_full_report_run", tables_dir, "parquet")
+def flat_full_report_run(spark: SparkSession, tables_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Write the four reports from the flat export, read in ``fmt``, instead of the normalised tables."""
+    flat = read_flat_records(spark, table_path(tables_dir, "flat_records", fmt), fmt, options)
+    out = work_folder(spark, "flat_full_report_run", tables_dir, fmt)
     return flat_report_run(spark, flat, _taxonomy(spark, tables_dir, na_is_null=False), out)
 
 

@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Parquet is compressed several-fold; scale file sizes up so size estimates
+    # (and broadcast decisions made from them) reflect rows in memory.
+    "spark.sql.sources.fileCompressionFactor": "4.0",
 }
 
 

@@ -117,3 +117,22 @@ def test_timestamps_are_cut_to_their_day(spark):
     out = conform(df, CHECKLISTS)
     assert str(out.schema["OBSERVATION_DATE"].dataType) == "DateType()"
     assert out.where(F.col("OBSERVATION_DATE") > F.lit("2010-01-01").cast("date")).count() == 0
+
+
+def test_taxonomy_csv_with_spaced_headers(spark, scratch):
+    from plumage.sources.tables import read_taxonomy
+
+    path = os.path.join(scratch, "checklist.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('sort v2018,category,English name,scientific name,order,family\n')
+        f.write('1,species,Common Ostrich, Struthio camelus ,Struthioniformes,"Struthionidae (Ostriches)"\n')
+        f.write('2,species,Somali Ostrich,Struthio molybdophanes,Struthioniformes,NA\n')
+        f.write('3,species,Greater Rhea,Rhea americana,Rheiformes,"Rheidae (Rheas, ""big"" birds)"\n')
+        f.write('4,slash,,,Rheiformes,\n')
+    got = [tuple(r) for r in read_taxonomy(spark, path, fmt="csv").orderBy("sort_order").collect()]
+    assert got == [
+        (1, "Struthio camelus", "Struthionidae (Ostriches)"),
+        (2, "Struthio molybdophanes", None),
+        (3, "Rhea americana", 'Rheidae (Rheas, "big" birds)'),
+        (4, None, None),
+    ]
