@@ -678,3 +678,19 @@ def hybrid_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
         sample_columns=["GLOBAL_UNIQUE_IDENTIFIER"],
     )
     return anomalies.hybrid_anomaly_flags(recs)
+
+
+def hybrid_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state or province: hybrid records, countable records and their ratio."""
+    t = _tables(spark, tables_dir)
+    recs = scoped_records(t, Scope(), taxa_where(t, counts.is_countable()).select(TAXON), ["STATE_PROVINCE"], [VISIT, TAXON])
+    per = recs.groupBy("STATE_PROVINCE", TAXON).agg(F.sum(WEIGHT).alias("N"))
+    named = per.join(t.species.select(TAXON, "CATEGORY"), TAXON, "left")
+    return rates.hybrid_rate_by_group(named, "STATE_PROVINCE")
+
+
+def unmatched_parent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed parents of scoped hybrids that have no taxonomy row, so no family."""
+    plist = parents.parent_list(_species_key(spark, tables_dir))
+    names = _taxonomy(spark, tables_dir, na_is_null=False).select(F.col("SCIENTIFIC_NAME").alias("species"))
+    return plist.join(names.where(F.col("species").isNotNull()).distinct(), "species", "left_anti")

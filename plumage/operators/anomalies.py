@@ -30,7 +30,13 @@ def hybrid_anomaly_flags(
     )
     season = spread.groupBy(*keys, "month").agg(F.sum("n").cast("bigint").alias("season_records"))
     state = per_month.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("state_records"))
-    j = recs.join(state, keys, "left").join(season, [*keys, "month"], "left")
+    # Null-safe on every key: records without a state form their own place.
+    st = state.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "state_records")
+    se = season.select(*[F.col(k).alias(f"_m_{k}") for k in [*keys, "month"]], "season_records")
+    on_state = [recs[k].eqNullSafe(st[f"_s_{k}"]) for k in keys]
+    j = recs.join(st, on_state, "left")
+    on_season = [j[k].eqNullSafe(se[f"_m_{k}"]) for k in [*keys, "month"]]
+    j = j.join(se, on_season, "left")
     reason = F.when(F.col("state_records") < min_state_records, "rare_in_state").when(
         F.col("season_records") < F.col("state_records") * min_season_share, "rare_in_season"
     )

@@ -69,8 +69,10 @@ def hybrid_rate_per_family(taxa: DataFrame, taxonomy: DataFrame, blocklist=PAREN
     fam = parents.join(tx.withColumnRenamed("SCIENTIFIC_NAME", "parent"), "parent", "inner")
     credited = fam.select("SCIENTIFIC_NAME", "obs", "family").distinct()
     per_family = credited.groupBy("family").agg(F.sum("obs").cast("bigint").alias("hybrid_records"))
+    per_family = per_family.withColumnRenamed("family", "_family")
+    # Null-safe: hybrids credited through parents without a family count in the null group.
     return (
-        own.join(per_family, "family", "left")
+        own.join(per_family, own["family"].eqNullSafe(per_family["_family"]), "left")
         .select(
             "family",
             F.coalesce("hybrid_records", F.lit(0)).cast("bigint").alias("hybrid_records"),

@@ -75,3 +75,12 @@ def sampled_rate(sampled_taxa: DataFrame, sampled_visits: DataFrame) -> DataFram
     return kept.select("sampled_visits", F.lit(1).alias("_one")).join(
         rate.select("rate", F.lit(1).alias("_one")), "_one"
     ).drop("_one")
+
+
+def hybrid_rate_by_group(per_group_taxon: DataFrame, group: str) -> DataFrame:
+    """Per ``group``: hybrid records, countable records and their ratio."""
+    agg = per_group_taxon.where(is_countable()).groupBy(group).agg(
+        F.coalesce(F.sum(F.when(is_hybrid(), F.col("N"))), F.lit(0)).cast("bigint").alias("hybrid_records"),
+        F.sum("N").cast("bigint").alias("total"),
+    )
+    return agg.withColumn("rate", F.col("hybrid_records") / F.col("total"))

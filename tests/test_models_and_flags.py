@@ -71,6 +71,8 @@ def test_anomaly_flags_match_brute_force(spark):
     rows.append(("OBS-alaska", "S-a", "Aus bus x cus", "US-AK", dt.date(2016, 6, 1), 1))
     rows += [(f"OBS-june{i}", f"S-j{i}", "Hus ius x jus", "US-NY", dt.date(2016, 6, 2), 1) for i in range(40)]
     rows.append(("OBS-winter", "S-w", "Hus ius x jus", "US-NY", dt.date(2016, 12, 24), 1))
+    rows += [(f"OBS-nostate{i}", f"S-n{i}", "Kus lus x mus", None, dt.date(2016, 6, 3), 1) for i in range(30)]
+    rows.append(("OBS-nostate-winter", "S-nw", "Kus lus x mus", None, dt.date(2016, 12, 3), 1))
     df = spark.createDataFrame(
         rows, "GLOBAL_UNIQUE_IDENTIFIER string, SAMPLING_EVENT_IDENTIFIER string, SCIENTIFIC_NAME string, STATE_PROVINCE string, OBSERVATION_DATE date, weight long"
     )
@@ -89,3 +91,4 @@ def test_anomaly_flags_match_brute_force(spark):
     assert got == want
     assert want["OBS-alaska"] == "rare_in_state"
     assert want["OBS-winter"] == "rare_in_season"
+    assert want["OBS-nostate-winter"] == "rare_in_season"
