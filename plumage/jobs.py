@@ -554,30 +554,48 @@ def hybrid_complexes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- data quality ---------------------------------------------------------
 
 
+def _checked_tables(spark: SparkSession, job: str, tables_dir: str, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Save checked rows as the quarantine and clean tables, in one pass.
+
+    Both live under ``<shared folder>/.../checked``, partitioned by ``outcome``:
+    ``outcome=quarantine`` holds the failing rows with their reason and
+    ``outcome=clean`` the passing rows.  A rerun reuses a completed save.
+    """
+    path = os.path.join(work_folder(spark, job, tables_dir), "checked")
+    saved = reuse_or_save(spark, quality.with_outcome(checked), path, partition_by=[quality.OUTCOME])
+    return quality.quarantine_split(saved)
+
+
 def validate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sample rows that fail a check, each with its reason."""
+    """Quarantine sample rows that fail a check, keep the rest as a clean table,
+    and return the quarantined rows with their reason."""
     t = _tables(spark, tables_dir)
-    failed, _ = quality.quarantine_split(quality.validate_samples(t.samples, t.checklists, t.species))
+    checked = quality.validate_samples(t.samples, t.checklists, t.species)
+    failed, _ = _checked_tables(spark, "validate_samples", tables_dir, checked)
     return failed.select(
         "GLOBAL_UNIQUE_IDENTIFIER", VISIT, TAXON, "OBSERVATION_COUNT", "LAST_EDITED_DATE", "reason"
     )
 
 
 def validate_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visit rows with a missing date, an unknown site or a malformed start time."""
+    """Quarantine visit rows with a missing date, an unknown site or a malformed
+    start time (the rest form the clean table), and return the quarantined rows."""
     t = _tables(spark, tables_dir)
-    failed, _ = quality.quarantine_split(quality.validate_checklists(t.checklists, t.sites))
+    checked = quality.validate_checklists(t.checklists, t.sites)
+    failed, _ = _checked_tables(spark, "validate_checklists", tables_dir, checked)
     return failed.select(VISIT, "LOCALITY_ID", "OBSERVATION_DATE", "reason")
 
 
 def latest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of each sample record."""
-    return quality.latest_samples(_tables(spark, tables_dir).samples)
+    """Save the latest version of each sample record as a table and read it back."""
+    path = os.path.join(work_folder(spark, "latest_samples", tables_dir), "samples")
+    return reuse_or_save(spark, quality.latest_samples(_tables(spark, tables_dir).samples), path)
 
 
 def latest_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per visit."""
-    return quality.latest_checklists(_tables(spark, tables_dir).checklists)
+    """Save one row per visit as a table and read it back."""
+    path = os.path.join(work_folder(spark, "latest_checklists", tables_dir), "checklists")
+    return reuse_or_save(spark, quality.latest_checklists(_tables(spark, tables_dir).checklists), path)
 
 
 def repeated_taxon_on_visit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,11 +66,30 @@ def validate_samples(samples: DataFrame, checklists: DataFrame, species: DataFra
     return j.withColumn("reason", reason).drop("_t", "_v", "_known_taxon", "_known_visit")
 
 
+OUTCOME = "outcome"
+QUARANTINE = "quarantine"
+CLEAN = "clean"
+
+
 def quarantine_split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(failed, passed)`` rows of a checked table; ``passed`` drops ``reason``."""
+    """``(failed, passed)`` rows of a checked table; ``passed`` drops ``reason``.
+
+    A table saved by :func:`with_outcome` splits by its partition column, so
+    each side reads only its own files.
+    """
+    if OUTCOME in checked.columns:
+        failed = checked.where(F.col(OUTCOME) == QUARANTINE).drop(OUTCOME)
+        passed = checked.where(F.col(OUTCOME) == CLEAN).drop(OUTCOME, "reason")
+        return failed, passed
     return checked.where(F.col("reason").isNotNull()), checked.where(F.col("reason").isNull()).drop("reason")
 
 
+def with_outcome(checked: DataFrame) -> DataFrame:
+    """Checked rows with ``outcome`` (``quarantine`` or ``clean``), the partition
+    column under which both tables are written in one pass over the rows."""
+    return checked.withColumn(OUTCOME, F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)))
+
+
 def validate_checklists(checklists: DataFrame, sites: DataFrame) -> DataFrame:
     """Every visit row failing a check: ``null_date``, ``orphan_site`` or ``bad_time``."""
     known = sites.select(F.col("LOCALITY_ID").alias("_s")).distinct().withColumn("_known_site", F.lit(True))

@@ -54,8 +54,10 @@ def reuse_or_save(spark: SparkSession, df: DataFrame, path: str, partition_by=No
     """Return the table saved at ``path``; compute and save ``df`` there first if absent.
 
     This is how a long report resumes after a stop: saved parts are read back
-    instead of being computed again.
+    instead of being computed again.  The table is read with ``df``'s schema, so
+    a partitioned table with no rows (no files at all) still reads as empty, and
+    the columns come back in ``df``'s order.
     """
     if not table_exists(spark, path):
         save_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -44,7 +44,7 @@ def test_unapplied_staging_is_applied_before_the_next_merge(spark, scratch):
 
 
 def _direct_counts(t):
-    """Brute force: the contract's joins written out, samples required."""
+    """Brute force: the job's joins written out, samples required."""
     j = (
         t.sites.where(F.col("Country") == "United States")
         .join(t.checklists, "LOCALITY_ID")
