@@ -5,7 +5,7 @@ The folder holds ``sites``, ``checklists``, ``samples``, ``species``,
 default analysis parameters (records in the United States dated after
 2010-01-01, the default parent blocklist) and returns a DataFrame; jobs that
 export reports write them under the session's shared folder (see
-:func:`plumage.session.work_folder`) and return a description of what they wrote.
+:func:`saved_folder`) and return a description of what they wrote.
 """
 
 from __future__ import annotations
@@ -32,11 +32,25 @@ from plumage.plans.scope import (
     taxa_where,
 )
 from plumage.plans.taxa import taxon_category_counts
-from plumage.session import work_folder
+from plumage.session import inputs_fingerprint, work_folder
 from plumage.sources.sinks import read_csv_report, reuse_or_save, save_table, table_exists
 from plumage.sources.tables import read_flat_records, read_taxonomy, table_path
 
 
+# Tables whose contents key the saved results of the jobs below.
+SOURCE_TABLES = ("sites", "checklists", "samples", "species", "taxonomy", "flat_records")
+
+
+def saved_folder(spark: SparkSession, job: str, tables_dir: str, *params) -> str:
+    """Where ``job`` saves its results for these tables and parameters.
+
+    The folder is keyed by the input folder, a fingerprint of the source tables
+    in it and the parameters: a rerun over unchanged tables resumes from what is
+    saved, and a run over changed tables starts afresh in a new folder.
+    """
+    return work_folder(spark, job, tables_dir, inputs_fingerprint(spark, tables_dir, SOURCE_TABLES), *params)
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables.read(spark, tables_dir)
 
@@ -211,7 +225,7 @@ def scoped_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoped_observations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the 20-column scoped observation record, partitioned by year, and read it back."""
-    path = os.path.join(work_folder(spark, "scoped_observations", tables_dir), "observations")
+    path = os.path.join(saved_folder(spark, "scoped_observations", tables_dir), "observations")
     recs = observation_records(_tables(spark, tables_dir)).withColumn("year", F.year("OBSERVATION_DATE"))
     saved = reuse_or_save(spark, recs, path, partition_by=["year"])
     return saved.drop("year")
@@ -219,7 +233,7 @@ def scoped_observations_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def taxon_count_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save scoped record counts per taxon and category; reuse them when present."""
-    path = os.path.join(work_folder(spark, "taxon_counts", tables_dir), "taxon_category_counts")
+    path = os.path.join(saved_folder(spark, "taxon_counts", tables_dir), "taxon_category_counts")
     return reuse_or_save(spark, _taxa(spark, tables_dir), path)
 
 
@@ -227,7 +241,7 @@ def taxon_count_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    return work_folder(spark, job, tables_dir, reports.PARENT_BLOCKLIST)
+    return saved_folder(spark, job, tables_dir, reports.PARENT_BLOCKLIST)
 
 
 def _written(spark, out_dir, name, schema, df, order):
@@ -289,7 +303,7 @@ def full_hybrid_report_run(
     drop; the output folder defaults to one keyed by the inputs and parameters
     under the shared folder, so a rerun with the same ones resumes.
     """
-    out = out_dir or work_folder(spark, "full_hybrid_report_run", tables_dir, scope, tuple(blocklist))
+    out = out_dir or saved_folder(spark, "full_hybrid_report_run", tables_dir, scope, tuple(blocklist))
     taxa = _taxa(spark, tables_dir, scope)
     return reports.write_reports(spark, taxa, _taxonomy(spark, tables_dir, na_is_null=False), out, blocklist)
 
@@ -346,7 +360,7 @@ def flat_report_run(spark: SparkSession, flat: DataFrame, taxonomy: DataFrame, o
 def flat_full_report_run(spark: SparkSession, tables_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Write the four reports from the flat export, read in ``fmt``, instead of the normalised tables."""
     flat = read_flat_records(spark, table_path(tables_dir, "flat_records", fmt), fmt, options)
-    out = work_folder(spark, "flat_full_report_run", tables_dir, fmt)
+    out = saved_folder(spark, "flat_full_report_run", tables_dir, fmt)
     return flat_report_run(spark, flat, _taxonomy(spark, tables_dir, na_is_null=False), out)
 
 
@@ -561,7 +575,7 @@ def _checked_tables(spark: SparkSession, job: str, tables_dir: str, checked: Dat
     ``outcome=quarantine`` holds the failing rows with their reason and
     ``outcome=clean`` the passing rows.  A rerun reuses a completed save.
     """
-    path = os.path.join(work_folder(spark, job, tables_dir), "checked")
+    path = os.path.join(saved_folder(spark, job, tables_dir), "checked")
     saved = reuse_or_save(spark, quality.with_outcome(checked), path, partition_by=[quality.OUTCOME])
     return quality.quarantine_split(saved)
 
@@ -588,13 +602,13 @@ def validate_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the latest version of each sample record as a table and read it back."""
-    path = os.path.join(work_folder(spark, "latest_samples", tables_dir), "samples")
+    path = os.path.join(saved_folder(spark, "latest_samples", tables_dir), "samples")
     return reuse_or_save(spark, quality.latest_samples(_tables(spark, tables_dir).samples), path)
 
 
 def latest_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save one row per visit as a table and read it back."""
-    path = os.path.join(work_folder(spark, "latest_checklists", tables_dir), "checklists")
+    path = os.path.join(saved_folder(spark, "latest_checklists", tables_dir), "checklists")
     return reuse_or_save(spark, quality.latest_checklists(_tables(spark, tables_dir).checklists), path)
 
 
@@ -623,7 +637,7 @@ def load_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the four record tables, with declared schemas, into columnar tables."""
     from plumage.sources.tables import RECORD_TABLES, copy_tables, read_table
 
-    out = work_folder(spark, "load_source_tables", tables_dir)
+    out = saved_folder(spark, "load_source_tables", tables_dir)
     return copy_tables(spark, {n: read_table(spark, table_path(tables_dir, n), n) for n in RECORD_TABLES}, out)
 
 

@@ -3,8 +3,10 @@
 Revisions of a record share its ``GLOBAL_UNIQUE_IDENTIFIER`` and carry a later
 ``LAST_EDITED_DATE``; rows equal in both are exact copies.  The latest version
 of each record is found with one aggregation keyed by id (``max_by`` over the
-edit time), which needs only a hash shuffle of the rows, never a sort of a
-whole group, so an id with very many versions still costs one row per task.
+edit time).  Its buffer holds a whole row, so Spark runs it as a sort-based
+aggregate, which spills to disk rather than running out of memory; the partial
+aggregate before the shuffle still reduces an id with very many versions to one
+row per task, so no task receives a whole hot group.
 """
 
 from __future__ import annotations

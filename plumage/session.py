@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     # Parquet is compressed several-fold; scale file sizes up so size estimates
     # (and broadcast decisions made from them) reflect rows in memory.
     "spark.sql.sources.fileCompressionFactor": "4.0",
+    # Streaming state (running counts per hybrid, per visit and day) grows with
+    # the data; RocksDB keeps it on local disk with changelog checkpoints instead
+    # of holding every key in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -56,6 +61,31 @@ def work_folder(spark: SparkSession, job: str, *key_parts) -> str:
     return os.path.join(shared_folder(spark), "plumage", job, digest)
 
 
+def inputs_fingerprint(spark: SparkSession, folder: str, names) -> str:
+    """A digest of the tables named ``names`` directly under ``folder``.
+
+    Each table (a file or a folder of files, any extension) contributes its
+    name, total size, file count and modification time, read from the file
+    system's metadata in a few calls per table; no data is read.  The digest
+    changes when a table is rewritten, grows or shrinks, so saved results keyed
+    by it are reused only over the same inputs.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    wanted = set(names)
+    parts = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.split(".", 1)[0] not in wanted:
+                continue
+            summary = fs.getContentSummary(status.getPath())
+            parts.append((name, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     sc = spark.sparkContext

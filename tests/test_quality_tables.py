@@ -5,7 +5,6 @@ import os
 from plumage import jobs
 from plumage.operators import quality
 from plumage.plans.scope import Tables
-from plumage.session import work_folder
 from tests.conftest import tables_dir
 
 
@@ -16,7 +15,7 @@ def _sorted_rows(df, cols):
 def test_validate_samples_splits_every_row_into_two_tables(spark):
     d = tables_dir("odd")
     failed = jobs.validate_samples(spark, d)
-    saved = spark.read.parquet(os.path.join(work_folder(spark, "validate_samples", d), "checked"))
+    saved = spark.read.parquet(os.path.join(jobs.saved_folder(spark, "validate_samples", d), "checked"))
     quarantine, clean = quality.quarantine_split(saved)
     samples = Tables.read(spark, d).samples
     assert quarantine.count() + clean.count() == samples.count()
@@ -38,17 +37,37 @@ def test_validate_checklists_keeps_repeated_failing_rows(spark):
     direct, passed = quality.quarantine_split(quality.validate_checklists(t.checklists, t.sites))
     cols = ["SAMPLING_EVENT_IDENTIFIER", "LOCALITY_ID", "OBSERVATION_DATE", "reason"]
     assert _sorted_rows(failed, cols) == _sorted_rows(direct, cols)
-    saved = spark.read.parquet(os.path.join(work_folder(spark, "validate_checklists", d), "checked"))
+    saved = spark.read.parquet(os.path.join(jobs.saved_folder(spark, "validate_checklists", d), "checked"))
     assert saved.count() == t.checklists.count() == direct.count() + passed.count()
 
 
 def test_latest_samples_is_saved_once_and_reused(spark):
     d = tables_dir("odd")
     first = jobs.latest_samples(spark, d)
-    path = os.path.join(work_folder(spark, "latest_samples", d), "samples")
+    path = os.path.join(jobs.saved_folder(spark, "latest_samples", d), "samples")
     assert os.path.exists(os.path.join(path.replace("file:", ""), "_SUCCESS"))
     cols = first.columns
     direct = quality.latest_samples(Tables.read(spark, d).samples)
     assert _sorted_rows(first, cols) == _sorted_rows(direct, cols)
     again = jobs.latest_samples(spark, d)
     assert again.count() == first.select("GLOBAL_UNIQUE_IDENTIFIER").distinct().count()
+
+
+def test_saved_results_follow_the_input_tables(spark, scratch):
+    d = os.path.join(scratch, "tables")
+    src = Tables.read(spark, tables_dir("sf0.001"))
+    for name in ("sites", "checklists", "samples", "species"):
+        getattr(src, name).write.parquet(os.path.join(d, f"{name}.parquet"))
+    first = jobs.saved_folder(spark, "taxon_counts", d)
+    assert jobs.saved_folder(spark, "taxon_counts", d) == first
+    before = jobs.taxon_count_checkpoint(spark, d).agg({"N": "sum"}).first()[0]
+
+    # Rewrite samples with every row twice: the saved counts must not be reused.
+    doubled = spark.read.parquet(os.path.join(d, "samples.parquet"))
+    doubled.unionByName(doubled).write.mode("overwrite").parquet(os.path.join(scratch, "samples2.parquet"))
+    spark.read.parquet(os.path.join(scratch, "samples2.parquet")).write.mode("overwrite").parquet(
+        os.path.join(d, "samples.parquet")
+    )
+    assert jobs.saved_folder(spark, "taxon_counts", d) != first
+    after = jobs.taxon_count_checkpoint(spark, d).agg({"N": "sum"}).first()[0]
+    assert after > before
