@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.functions.counts import bird_number, is_present_only
+from plumage.functions.names import parent_1, parent_2
 from plumage.operators import activity, approx, complexes, counts, families, parents, quality, rates
 from plumage.plans import reports
 from plumage.plans.scope import (
@@ -496,21 +497,46 @@ def observer_hybrid_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hybrid_parent_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hybrid: visits reporting it, and how many also report each parent."""
+    """Per hybrid: visits reporting it, and how many also report each parent.
+
+    A visit with a hybrid record is in scope already, so parent records are
+    needed only at those visits.  The parent taxa are the species rows named as
+    a parent by any hybrid species row (a set bounded by the species table, so
+    no records are needed to find it); their samples are cut to the hybrid
+    visits and reduced to distinct (visit, parent) pairs.  Each hybrid visit then
+    looks up its two parents in one equi-join on (visit, parent name).
+    """
     t = _tables(spark, tables_dir)
     hy = _hybrid_records(t).select(VISIT, "SCIENTIFIC_NAME").distinct()
-    key = parents.species_key(hy.select("SCIENTIFIC_NAME").distinct())
-    names = parents.parent_list(key, blocklist=())
-    par = scoped_records(t, Scope(), taxa_named(t, names).select(TAXON, "SCIENTIFIC_NAME"), [], [VISIT, TAXON])
-    seen = par.select(VISIT, F.col("SCIENTIFIC_NAME").alias("_p")).distinct()
-    j = hy.join(key, "SCIENTIFIC_NAME")
-    s1 = seen.select(VISIT, F.col("_p").alias("parent_1"), F.lit(1).alias("_w1"))
-    s2 = seen.select(VISIT, F.col("_p").alias("parent_2"), F.lit(1).alias("_w2"))
-    j = j.join(s1, [VISIT, "parent_1"], "left").join(s2, [VISIT, "parent_2"], "left")
+    hybrid_species = t.species.where(counts.is_hybrid()).select("SCIENTIFIC_NAME")
+    parent_taxa = taxa_named(t, parents.parent_list(parents.species_key(hybrid_species), blocklist=()))
+    seen = (
+        t.samples.select(VISIT, TAXON)
+        .join(parent_taxa.select(TAXON, F.col("SCIENTIFIC_NAME").alias("parent")), TAXON)
+        .join(hy.select(VISIT), VISIT, "left_semi")
+        .select(VISIT, "parent")
+        .distinct()
+        .withColumn("found", F.lit(1))
+    )
+    name = F.col("SCIENTIFIC_NAME")
+    key = hy.select(VISIT, name, parent_1(name).alias("parent_1"), parent_2(name).alias("parent_2"))
+    per_parent = key.select(
+        VISIT,
+        "SCIENTIFIC_NAME",
+        "parent_1",
+        "parent_2",
+        F.inline(
+            F.array(
+                F.struct(F.lit(1).alias("which"), F.col("parent_1").alias("parent")),
+                F.struct(F.lit(2).alias("which"), F.col("parent_2").alias("parent")),
+            )
+        ),
+    )
+    j = per_parent.join(seen, [VISIT, "parent"], "left")
     return j.groupBy("SCIENTIFIC_NAME", "parent_1", "parent_2").agg(
-        F.count(F.lit(1)).alias("checklists"),
-        F.count("_w1").alias("with_parent_1"),
-        F.count("_w2").alias("with_parent_2"),
+        F.count(F.when(F.col("which") == 1, 1)).alias("checklists"),
+        F.count(F.when((F.col("which") == 1) & F.col("found").isNotNull(), 1)).alias("with_parent_1"),
+        F.count(F.when((F.col("which") == 2) & F.col("found").isNotNull(), 1)).alias("with_parent_2"),
     )
 
 
