@@ -30,7 +30,7 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="plumage-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plumage-test-"))
     yield s
 
 
