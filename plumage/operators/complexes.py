@@ -37,13 +37,19 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
             F.col("a").alias("node"), "offer"
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        # The old label rides along, so the change test reads the checkpoint
+        # instead of joining the two rounds again.
         new = (
             labels.join(best, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+            .select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+                F.col("label").alias("old"),
+            )
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
