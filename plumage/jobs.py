@@ -33,7 +33,7 @@ from plumage.plans.scope import (
     taxa_where,
 )
 from plumage.plans.taxa import taxon_category_counts
-from plumage.session import inputs_fingerprint, work_folder
+from plumage.session import code_fingerprint, inputs_fingerprint, work_folder
 from plumage.sources.sinks import read_csv_report, reuse_or_save, save_table, table_exists
 from plumage.sources.tables import read_flat_records, read_taxonomy, table_path
 
@@ -46,10 +46,12 @@ def saved_folder(spark: SparkSession, job: str, tables_dir: str, *params) -> str
     """Where ``job`` saves its results for these tables and parameters.
 
     The folder is keyed by the input folder, a fingerprint of the source tables
-    in it and the parameters: a rerun over unchanged tables resumes from what is
-    saved, and a run over changed tables starts afresh in a new folder.
+    in it, the library's code and the parameters: a rerun over unchanged tables
+    resumes from what is saved, and a run over changed tables or by a changed
+    library starts afresh in a new folder.
     """
-    return work_folder(spark, job, tables_dir, inputs_fingerprint(spark, tables_dir, SOURCE_TABLES), *params)
+    inputs = inputs_fingerprint(spark, tables_dir, SOURCE_TABLES)
+    return work_folder(spark, job, tables_dir, inputs, code_fingerprint(), *params)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
