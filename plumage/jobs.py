@@ -34,7 +34,7 @@ from plumage.plans.scope import (
 )
 from plumage.plans.taxa import taxon_category_counts
 from plumage.session import code_fingerprint, inputs_fingerprint, work_folder
-from plumage.sources.sinks import read_csv_report, reuse_or_save, save_table, table_exists
+from plumage.sources.sinks import read_csv_report, reuse_or_save, write_once
 from plumage.sources.tables import read_flat_records, read_taxonomy, table_path
 
 
@@ -248,10 +248,9 @@ def _report_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def _written(spark, out_dir, name, schema, df, order):
-    path = os.path.join(out_dir, name)
-    if not table_exists(spark, path):
-        reports.write_sorted_csv(df, order, [f.name for f in schema.fields], path)
-    return read_csv_report(spark, path, schema)
+    columns = [f.name for f in schema.fields]
+    done = write_once(spark, os.path.join(out_dir, name), lambda p: reports.write_sorted_csv(df, order, columns, p))
+    return read_csv_report(spark, done, schema)
 
 
 def hybrid_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,8 +288,9 @@ def csv_report_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = counts.hybrid_counts(_hybrid_taxa(spark, tables_dir))
     path = os.path.join(_report_dir(spark, "csv_report_round_trip", tables_dir), "summary")
     order = [F.col(c).asc_nulls_first() for c in counts.HYBRID_SUMMARY_ORDER]
-    reports.write_sorted_csv(summary, order, [f.name for f in reports.SUMMARY_SCHEMA.fields], path)
-    return read_csv_report(spark, path, reports.SUMMARY_SCHEMA)
+    columns = [f.name for f in reports.SUMMARY_SCHEMA.fields]
+    done = write_once(spark, path, lambda p: reports.write_sorted_csv(summary, order, columns, p))
+    return read_csv_report(spark, done, reports.SUMMARY_SCHEMA)
 
 
 def full_hybrid_report_run(

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from plumage.operators import counts, families, parents
 from plumage.schema import PARENT_BLOCKLIST
-from plumage.sources.sinks import read_csv_report, reuse_or_save, table_exists
+from plumage.sources.sinks import completed_copy, read_csv_report, reuse_or_save, write_once
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -105,10 +105,8 @@ def write_reports(
     saved = reuse_or_save(spark, taxa, os.path.join(out_dir, "_taxon_counts"))
     reports = build_reports(saved, taxonomy, blocklist)
     for name, (df, order) in reports.items():
-        path = os.path.join(out_dir, name)
-        if not table_exists(spark, path):
-            schema = REPORTS[name][0]
-            write_sorted_csv(df, order, [f.name for f in schema.fields], path)
+        columns = [f.name for f in REPORTS[name][0].fields]
+        write_once(spark, os.path.join(out_dir, name), lambda p, df=df, order=order, columns=columns: write_sorted_csv(df, order, columns, p))
     return describe_reports(spark, out_dir)
 
 
@@ -116,7 +114,10 @@ def describe_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(report, rows, total)`` of the reports under ``out_dir``."""
     parts = []
     for name, (schema, measure) in REPORTS.items():
-        df = read_csv_report(spark, os.path.join(out_dir, name), schema)
+        done = completed_copy(spark, os.path.join(out_dir, name))
+        if done is None:
+            raise FileNotFoundError(f"report {name} is not completely written under {out_dir}")
+        df = read_csv_report(spark, done, schema)
         total = F.coalesce(F.sum(measure).cast("bigint"), F.lit(0)) if measure else F.lit(None).cast("bigint")
         parts.append(df.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"), total.alias("total")))
     out = parts[0]

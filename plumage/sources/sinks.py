@@ -21,8 +21,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: list | None = None) ->
     opts = csv_read_options()
     opts.pop("multiLine")
     (
-        out.write.mode("overwrite")
-        .options(**opts)
+        out.write.options(**opts)
         .option("quoteAll", "false")
         .option("emptyValue", '""')
         .csv(path)
@@ -35,8 +34,8 @@ def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a Parquet table, replacing what was there."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table; fails if ``path`` exists."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -50,14 +49,61 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+RETRY_SUFFIX = ".retry"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _copies(path: str):
+    base = path.rstrip("/")
+    yield base
+    n = 1
+    while True:
+        yield f"{base}{RETRY_SUFFIX}{n}"
+        n += 1
+
+
+def completed_copy(spark: SparkSession, path: str) -> str | None:
+    """Where the table meant for ``path`` is completely written, or ``None``.
+
+    That is ``path`` itself or, after a stopped run left an incomplete folder
+    there, the first completed ``path.retry<N>``.
+    """
+    for candidate in _copies(path):
+        if table_exists(spark, candidate):
+            return candidate
+        if not _exists(spark, candidate):
+            return None
+    return None
+
+
+def write_once(spark: SparkSession, path: str, write) -> str:
+    """Call ``write(target)`` unless the table for ``path`` is complete; return its location.
+
+    A complete copy is reused.  Otherwise the table goes where nothing exists
+    yet: ``path``, or the next free ``path.retry<N>`` when a stopped run left an
+    incomplete folder.  Nothing already written is deleted or overwritten, so a
+    path given by a caller never loses what it holds.
+    """
+    done = completed_copy(spark, path)
+    if done:
+        return done
+    target = next(c for c in _copies(path) if not _exists(spark, c))
+    write(target)
+    return target
+
+
 def reuse_or_save(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Return the table saved at ``path``; compute and save ``df`` there first if absent.
 
     This is how a long report resumes after a stop: saved parts are read back
-    instead of being computed again.  The table is read with ``df``'s schema, so
-    a partitioned table with no rows (no files at all) still reads as empty, and
-    the columns come back in ``df``'s order.
+    instead of being computed again (see :func:`write_once`).  The table is read
+    with ``df``'s schema, so a partitioned table with no rows (no files at all)
+    still reads as empty, and the columns come back in ``df``'s order.
     """
-    if not table_exists(spark, path):
-        save_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    done = write_once(spark, path, lambda target: save_table(df, target, partition_by))
+    return spark.read.schema(df.schema).parquet(done).select(*df.columns)

@@ -115,10 +115,11 @@ def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
     The counts are read back from the written files (Parquet footers), so they
     describe what landed, not what was meant to.
     """
+    from plumage.sources.sinks import save_table, write_once
+
     counts = []
     for name, df in tables.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        path = write_once(spark, os.path.join(out_dir, name), lambda p, df=df: save_table(df, p))
         counts.append(spark.read.parquet(path).agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
     out = counts[0]
     for c in counts[1:]:

@@ -63,3 +63,22 @@ def test_summary_file_order(spark, scratch):
         "Aus bus x Dus eus,Aus bus,Dus eus",
         "Aus bus x cus,Aus bus,Aus cus",
     ]
+
+
+def test_saves_never_overwrite_what_a_path_holds(spark, scratch):
+    from plumage.sources.sinks import completed_copy, reuse_or_save
+
+    df = spark.createDataFrame(AWKWARD, reports.SUMMARY_SCHEMA)
+    path = os.path.join(scratch, "saved")
+    # A folder as a stopped run leaves it: files but no completion marker.
+    os.makedirs(path)
+    with open(os.path.join(path, "left-behind.txt"), "w") as f:
+        f.write("partial")
+    first = reuse_or_save(spark, df, path)
+    assert first.count() == len(AWKWARD)
+    assert open(os.path.join(path, "left-behind.txt")).read() == "partial"
+    assert completed_copy(spark, path).endswith("saved.retry1")
+    # A rerun reuses the completed copy and writes nothing new.
+    reuse_or_save(spark, df.limit(1), path)
+    assert not os.path.exists(path + ".retry2")
+    assert reuse_or_save(spark, df, path).count() == len(AWKWARD)
