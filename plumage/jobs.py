@@ -740,13 +740,39 @@ def hybrid_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.hybrid_anomaly_flags(recs)
 
 
-def hybrid_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per state or province: hybrid records, countable records and their ratio."""
+def _hybrid_rate_by(spark: SparkSession, tables_dir: str, group: str) -> DataFrame:
+    """Hybrid rate per value of one site or visit column (null is a group).
+
+    Countable records are counted per (group, taxon) with partial aggregation, so
+    a group or taxon holding a large share of the records costs no more than a
+    small one; categories are attached to that taxon-sized aggregate.
+    """
     t = _tables(spark, tables_dir)
-    recs = scoped_records(t, Scope(), taxa_where(t, counts.is_countable()).select(TAXON), ["STATE_PROVINCE"], [VISIT, TAXON])
-    per = recs.groupBy("STATE_PROVINCE", TAXON).agg(F.sum(WEIGHT).alias("N"))
+    recs = scoped_records(t, Scope(), taxa_where(t, counts.is_countable()).select(TAXON), [group], [VISIT, TAXON])
+    per = recs.groupBy(group, TAXON).agg(F.sum(WEIGHT).alias("N"))
     named = per.join(t.species.select(TAXON, "CATEGORY"), TAXON, "left")
-    return rates.hybrid_rate_by_group(named, "STATE_PROVINCE")
+    return rates.hybrid_rate_by_group(named, group)
+
+
+def hybrid_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state or province: hybrid records, countable records and their ratio."""
+    return _hybrid_rate_by(spark, tables_dir, "STATE_PROVINCE")
+
+
+def hybrid_rate_by_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey protocol: hybrid records, countable records and their ratio.
+
+    Incidental and historical lists record what struck the observer, so a
+    hybrid rate far above that of complete traveling or stationary counts
+    points at reporting bias rather than at more hybrids.
+    """
+    return _hybrid_rate_by(spark, tables_dir, "PROTOCOL_TYPE")
+
+
+def hybrid_rate_by_locality_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kind of site (hotspot, personal, town, ...): hybrid records, countable
+    records and their ratio; busy public hotspots draw birders looking for rarities."""
+    return _hybrid_rate_by(spark, tables_dir, "LOCALITY_TYPE")
 
 
 def unmatched_parent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
