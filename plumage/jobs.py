@@ -177,6 +177,11 @@ def hybrid_rate_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parents.hybrid_rate_per_parent(hy, _parent_name_counts(spark, tables_dir, hy))
 
 
+def hybrid_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoped hybrid records per unordered parent pair, merging names of one cross."""
+    return parents.hybrid_pair_summary(_hybrid_obs(spark, tables_dir))
+
+
 def hybrid_partner_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct hybridisation partners and pair records per parent species."""
     return parents.hybrid_partner_degree(_hybrid_obs(spark, tables_dir))

@@ -106,3 +106,22 @@ def hybrid_partner_degree(hybrid_obs: DataFrame, blocklist=PARENT_BLOCKLIST) ->
         F.count_distinct("other").alias("partners"),
         F.sum("obs").cast("bigint").alias("hybrid_records"),
     )
+
+
+def hybrid_pair_summary(hybrid_obs: DataFrame) -> DataFrame:
+    """``(parent_a, parent_b, names, obs)``: hybrid records per unordered parent pair.
+
+    One cross can be listed under several names (parents in either order, an
+    ``(F1 hybrid)`` or ``(Domestic type)`` qualifier), so the names are split at
+    the `` x `` sign (see :func:`species_key_split_on_x`), the two parents are put
+    in binary order, and records and names are summed per pair.  A name without
+    an `` x `` keeps its cleaned name as ``parent_a`` and a null ``parent_b``.
+    ``hybrid_obs`` holds ``SCIENTIFIC_NAME`` and its record count ``obs``.
+    """
+    p1, p2 = split_on_x("SCIENTIFIC_NAME")
+    split = hybrid_obs.select(p1.alias("p1"), p2.alias("p2"), "obs")
+    a = F.when(F.col("p2").isNull(), F.col("p1")).otherwise(F.least("p1", "p2"))
+    b = F.when(F.col("p2").isNotNull(), F.greatest("p1", "p2"))
+    return split.groupBy(a.alias("parent_a"), b.alias("parent_b")).agg(
+        F.count(F.lit(1)).alias("names"), F.sum("obs").cast("bigint").alias("obs")
+    )

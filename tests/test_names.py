@@ -53,3 +53,25 @@ def test_shape_audit_columns(spark):
     df = spark.createDataFrame([("Aus bus x cus",), ("Aus bus (Domestic type) x Dus eus",), ("Aus",)], "n string")
     got = [tuple(r) for r in df.select(word_count("n"), x_position("n"), regular_shape("n")).collect()]
     assert got == [(4, 3, True), (7, 5, False), (1, None, False)]
+
+
+def test_pair_summary_merges_names_of_one_cross(spark):
+    from plumage.operators.parents import hybrid_pair_summary
+
+    rows = [
+        ("Aus bus x cus", 5),
+        ("Aus cus x bus", 2),
+        ("Aus bus x cus (F1 hybrid)", 1),
+        ("Aus bus (Domestic type) x Aus cus", 3),
+        ("Aus bus x Dus eus", 4),
+        ("Aus sp.", 7),
+        ("Aus bus x (hybrid", 1),
+    ]
+    df = spark.createDataFrame(rows, "SCIENTIFIC_NAME string, obs bigint")
+    got = {(r.parent_a, r.parent_b): (r.names, r.obs) for r in hybrid_pair_summary(df).collect()}
+    assert got == {
+        ("Aus bus", "Aus cus"): (4, 11),
+        ("Aus bus", "Dus eus"): (1, 4),
+        ("Aus sp.", None): (1, 7),
+        ("Aus bus x", None): (1, 1),
+    }
