@@ -2,7 +2,7 @@
 
     python -m plumage --tables /data/sightings --out /shared/reports \\
         [--country "United States"] [--after 2010-01-01] [--until 2018-12-31] \\
-        [--flat --format csv] [--master local[8]]
+        [--flat --format csv] [--master local[8]] [--shared hdfs:///shared/plumage]
 
 The output folder receives ``summary``, ``species_key``, ``number_obs_species``
 and ``family_summary`` as CSV, plus the saved taxon aggregate; running the same
@@ -30,8 +30,9 @@ def main(argv=None) -> None:
     ap.add_argument("--flat", action="store_true", help="read the flat export instead of the four tables")
     ap.add_argument("--format", default="parquet", help="source format of the flat export")
     ap.add_argument("--master", default=None)
+    ap.add_argument("--shared", default=None, help="shared folder for saved results, when the cluster names none")
     a = ap.parse_args(argv)
-    spark = build_session(a.master)
+    spark = build_session(a.master, conf={"spark.checkpoint.dir": a.shared} if a.shared else None)
     if a.flat:
         flat = read_flat_records(spark, table_path(a.tables, "flat_records", a.format), a.format)
         taxonomy = read_taxonomy(spark, table_path(a.tables, "taxonomy"), na_is_null=False)

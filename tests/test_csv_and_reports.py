@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumage.plans import reports
 from plumage.plans.taxa import taxon_category_counts
 from plumage.sources.sinks import read_csv_report, write_csv_report
+from tests.conftest import tables_dir
 from tests.fixtures import edge_tables, edge_taxonomy
 
 AWKWARD = [
@@ -82,3 +83,14 @@ def test_saves_never_overwrite_what_a_path_holds(spark, scratch):
     reuse_or_save(spark, df.limit(1), path)
     assert not os.path.exists(path + ".retry2")
     assert reuse_or_save(spark, df, path).count() == len(AWKWARD)
+
+
+def test_command_line_writes_the_four_reports(spark, scratch, capsys):
+    from plumage.__main__ import main
+
+    out = os.path.join(scratch, "reports")
+    main(["--tables", tables_dir("sf0.001"), "--out", out])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert [ln.split("\t")[0] for ln in lines] == ["summary", "species_key", "number_obs_species", "family_summary"]
+    for name in ("summary", "species_key", "number_obs_species", "family_summary"):
+        assert glob.glob(os.path.join(out, name, "part-*.csv"))
