@@ -231,15 +231,22 @@ def scoped_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def observation_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the observation table, with ``year``, ready for a write partitioned by it.
+
+    They are rebalanced by year first: adaptive execution then splits a busy
+    year into several tasks and merges small ones, so each task writes files of
+    about the advisory size for one year, rather than every join task writing a
+    small file for every year.
+    """
+    recs = observation_records(_tables(spark, tables_dir)).withColumn("year", F.year("OBSERVATION_DATE"))
+    return recs.hint("rebalance", "year")
+
+
 def scoped_observations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the 20-column scoped observation record, partitioned by year, and read it back."""
     path = os.path.join(saved_folder(spark, "scoped_observations", tables_dir), "observations")
-    recs = observation_records(_tables(spark, tables_dir)).withColumn("year", F.year("OBSERVATION_DATE"))
-    # Rebalance by year before the partitioned write: adaptive execution then
-    # splits a busy year into several tasks and merges small ones, so each task
-    # writes files of about the advisory size for one year, rather than every
-    # join task writing a small file for every year.
-    saved = reuse_or_save(spark, recs.hint("rebalance", "year"), path, partition_by=["year"])
+    saved = reuse_or_save(spark, observation_table_rows(spark, tables_dir), path, partition_by=["year"])
     return saved.drop("year")
 
 

@@ -42,3 +42,19 @@ def test_the_report_run_scans_samples_once(spark):
     scans = [line for line in p.splitlines() if "FileScan parquet" in line and "samples.parquet" in line]
     # one scan for the matched records, one (sharing its files) for the ids of visits with records
     assert 1 <= len(scans) <= 2
+
+
+def _scans(p: str, table: str) -> int:
+    return sum(1 for line in p.splitlines() if "FileScan parquet" in line and f"{table}.parquet" in line)
+
+
+def test_cooccurrence_scopes_the_hybrid_visits_at_most_twice(spark):
+    p = plan(jobs.hybrid_parent_cooccurrence(spark, tables_dir("sf0.001")))
+    assert _scans(p, "sites") <= 2
+    assert _scans(p, "checklists") <= 2
+    assert "LeftSemi" in p
+
+
+def test_observation_table_is_rebalanced_by_year_before_its_write(spark):
+    p = plan(jobs.observation_table_rows(spark, tables_dir("sf0.001")))
+    assert "REBALANCE_PARTITIONS_BY_COL" in p
