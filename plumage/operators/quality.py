@@ -2,16 +2,16 @@
 
 Revisions of a record share its ``GLOBAL_UNIQUE_IDENTIFIER`` and carry a later
 ``LAST_EDITED_DATE``; rows equal in both are exact copies.  The latest version
-of each record is found with one aggregation keyed by id (``max_by`` over the
-edit time).  Its buffer holds a whole row, so Spark runs it as a sort-based
-aggregate, which spills to disk rather than running out of memory; the partial
-aggregate before the shuffle still reduces an id with very many versions to one
-row per task, so no task receives a whole hot group.
+of each record is the first row of its id ordered by edit time, newest first.
+Spark plans that filter on ``row_number() = 1`` as a group limit that already
+keeps one row per id in each task before the shuffle, so an id with very many
+versions sends one row per task, and the sort after the shuffle spills to disk
+rather than running out of memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumage.functions.counts import is_valid_count
@@ -31,10 +31,8 @@ def latest_versions(df: DataFrame, key, version: str = EDITED) -> DataFrame:
     choice among them does not matter.  A null key is a key like any other.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in cols])
-    latest = df.groupBy(*keys).agg(F.max_by(packed, F.col(version)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
+    return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_samples(samples: DataFrame) -> DataFrame:

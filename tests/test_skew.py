@@ -49,3 +49,27 @@ def test_hot_visit_counts_exactly_and_the_join_is_split(spark):
     assert got[None] == 3
     assert got[1] == 5000 + 10000
     assert "skew=true" in plan
+
+
+def test_an_id_with_a_third_of_the_rows_keeps_only_its_newest_version(spark):
+    import datetime as dt
+
+    from plumage.operators.quality import latest_versions
+
+    base = dt.datetime(2015, 1, 1)
+    hot = [("R-hot", f"v{i}", base + dt.timedelta(minutes=i)) for i in range(20000)]
+    cold = [(f"R{i}", f"v{j}", base + dt.timedelta(days=j)) for i in range(10000) for j in range(4)]
+    odd = [(None, "null-id-old", base), (None, "null-id-new", base + dt.timedelta(days=1))]
+    copies = [("R1", "v3", base + dt.timedelta(days=3))] * 3
+    rows = hot + cold + odd + copies
+    df = spark.createDataFrame(rows, "id string, value string, edited timestamp").repartition(8)
+    latest = latest_versions(df, "id", "edited")
+    got = {r.id: r.value for r in latest.collect()}
+    want = {}
+    for rid, value, edited in rows:
+        if rid not in want or edited > want[rid][1]:
+            want[rid] = (value, edited)
+    assert got == {k: v for k, (v, _) in want.items()}
+    assert latest.count() == len(want)
+    # The newest-row limit also runs before the shuffle, so the hot id crosses it as one row per task.
+    assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
