@@ -14,6 +14,7 @@ and writes identical files.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +105,16 @@ def write_reports(
     """
     saved = reuse_or_save(spark, taxa, os.path.join(out_dir, "_taxon_counts"))
     reports = build_reports(saved, taxonomy, blocklist)
-    for name, (df, order) in reports.items():
+
+    def write(name: str) -> str:
+        df, order = reports[name]
         columns = [f.name for f in REPORTS[name][0].fields]
-        write_once(spark, os.path.join(out_dir, name), lambda p, df=df, order=order, columns=columns: write_sorted_csv(df, order, columns, p))
+        return write_once(spark, os.path.join(out_dir, name), lambda p: write_sorted_csv(df, order, columns, p))
+
+    # The four reports are small and independent once the aggregate is saved, so
+    # their Spark jobs run side by side rather than one after another.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        list(pool.map(write, reports))
     return describe_reports(spark, out_dir)
 
 
