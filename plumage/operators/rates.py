@@ -69,12 +69,14 @@ def sample_visits(visits: DataFrame, fraction: float, seed: int = 42, key: str =
 
 
 def sampled_rate(sampled_taxa: DataFrame, sampled_visits: DataFrame) -> DataFrame:
-    """One row: kept visits and the hybrid rate among their records."""
-    rate = hybrid_rate_overall(sampled_taxa)
-    kept = sampled_visits.agg(F.count(F.lit(1)).alias("sampled_visits"))
-    return kept.select("sampled_visits", F.lit(1).alias("_one")).join(
-        rate.select("rate", F.lit(1).alias("_one")), "_one"
-    ).drop("_one")
+    """One row: kept visits and the hybrid rate among their records.
+
+    The two one-row results are stacked and folded by one aggregate, which
+    needs no join between them.
+    """
+    rate = hybrid_rate_overall(sampled_taxa).select(F.lit(None).cast("bigint").alias("sampled_visits"), "rate")
+    kept = sampled_visits.agg(F.count(F.lit(1)).alias("sampled_visits"), F.lit(None).cast("double").alias("rate"))
+    return kept.unionByName(rate).agg(F.max("sampled_visits").alias("sampled_visits"), F.max("rate").alias("rate"))
 
 
 def hybrid_rate_by_group(per_group_taxon: DataFrame, group: str) -> DataFrame:

@@ -26,7 +26,13 @@ def test_samples_scan_reads_only_needed_columns(spark):
 
 def test_no_python_udfs_or_cartesian_products(spark):
     d = tables_dir("sf0.001")
-    for name in ("full_hybrid_report_run", "hybrid_parent_cooccurrence", "hybrid_rate_per_family", "bird_count_totals"):
+    for name in (
+        "full_hybrid_report_run",
+        "hybrid_parent_cooccurrence",
+        "hybrid_rate_per_family",
+        "bird_count_totals",
+        "sampled_hybrid_rate",
+    ):
         df = getattr(jobs, name)(spark, d)
         p = plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
