@@ -2,10 +2,10 @@
 
 Each parent species is a node and each hybrid joins its two parents.  A
 complex is a connected component, named by its binary-least member.  Components
-are found by min-label propagation over DataFrames: every node starts with its
-own name as label; each round every node takes the least label among itself
-and its neighbours.  The loop stops when no label changes, after at most
-(diameter + 1) rounds.  Every round is a join and an aggregation keyed by node,
+are found by min-label propagation over DataFrames with pointer jumping: every
+node starts with its own name as label; each round every node takes the least
+label among itself and its neighbours, then the label of that label.  The loop
+stops when no label changes.  Every round is a join and an aggregation keyed by node,
 so no node's neighbourhood is ever gathered into one place, and the labels are
 checkpointed to the shared folder so the plan does not grow with the rounds.
 """
@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 from plumage.session import ensure_checkpoint_dir
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the least node name reachable from each node.
 
     ``nodes`` has column ``node``; ``edges`` has ``a`` and ``b`` (undirected).
+    Each round every node takes the least label among its own and its
+    neighbours', then the label that node had in the previous round (pointer
+    jumping: it lies in the same component, so a long chain settles in far
+    fewer rounds than its length).  Labels only decrease, so the loop ends; it stops at the first
+    round that changes no label, when every component carries one label, its
+    least member.
     """
     ensure_checkpoint_dir(spark)
     both = (
@@ -32,27 +38,31 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         .checkpoint()
     )
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b").select(
             F.col("a").alias("node"), "offer"
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        stepped = labels.join(best, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            F.col("label").alias("old"),
+        )
+        # Jump through the previous round's saved labels: any node's label lies
+        # in its component, and reading the checkpoint does not evaluate this
+        # round's join and aggregation a second time.
+        jumps = labels.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
         # The old label rides along, so the change test reads the checkpoint
         # instead of joining the two rounds again.
         new = (
-            labels.join(best, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                F.col("label").alias("old"),
-            )
+            stepped.join(jumps, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"), "old")
             .checkpoint()
         )
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def hybrid_complexes(spark: SparkSession, parents: DataFrame, pairs: DataFrame) -> DataFrame:

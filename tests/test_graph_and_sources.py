@@ -136,3 +136,18 @@ def test_taxonomy_csv_with_spaced_headers(spark, scratch):
         (3, "Rhea americana", 'Rheidae (Rheas, "big" birds)'),
         (4, None, None),
     ]
+
+
+def test_a_chain_longer_than_any_round_limit_settles_exactly(spark):
+    # The least name sits at the far end of a 300-node chain.
+    nodes = [f"Genus{i:04d} sp" for i in range(300)]
+    edges = [(nodes[i + 1], nodes[i]) for i in range(299)] + [("Other a", "Other b")]
+    got = connected_components(
+        spark,
+        spark.createDataFrame([(n,) for n in nodes + ["Other a", "Other b", "Lone c"]], "node string"),
+        spark.createDataFrame(edges, "a string, b string"),
+    )
+    labels = {r.node: r.component for r in got.collect()}
+    assert labels == union_find(nodes + ["Other a", "Other b", "Lone c"], edges)
+    assert {labels[n] for n in nodes} == {nodes[0]}
+    assert labels["Lone c"] == "Lone c"
