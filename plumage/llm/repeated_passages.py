@@ -127,9 +127,9 @@ def _cut(batches: Iterator[pa.RecordBatch], anchor: int) -> Iterator[pa.RecordBa
         own = np.searchsorted(ends, start, side="right")
         _, first, which, copies = np.unique(piece, return_index=True, return_inverse=True, return_counts=True)
         known = np.flatnonzero(copies[which] > 1)
-        joins = np.concatenate([[False], (start[known][1:] == (start + count)[known][:-1]) & (own[known][1:] == own[known][:-1])])
-        heads = np.flatnonzero(~joins)
-        runs = np.add.reduceat(count[known], heads) if len(heads) else np.zeros(0, np.int64)
+        apart = (start[known][1:] != (start + count)[known][:-1]) | (own[known][1:] != own[known][:-1])
+        heads = np.concatenate([[0], np.flatnonzero(apart) + 1])[: len(known)]
+        runs = np.add.reduceat(count[known], heads) if len(known) else count[:0]
         at = np.concatenate([first, known[heads]])
         shift = np.array([a for a, _ in parts]) - np.concatenate([[0], ends[:-1]])
         marked = np.arange(len(at)) >= len(first)
