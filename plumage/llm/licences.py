@@ -37,7 +37,7 @@ def canonical_lines(text: Column) -> Column:
     for spelling, used in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(used))
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(out, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_digests(known: DataFrame) -> DataFrame:

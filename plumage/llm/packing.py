@@ -10,7 +10,8 @@ up for in the next ones.
 Documents are dealt to shards by hash.  The debts between sources at the start
 of a shard follow from the token counts of the shards before it, so shards are scheduled side by
 side as if one scheduler had passed from one to the next, and sequences run
-across their borders.  Only the last sequence of all is not full.
+across their borders.  A source that runs out before its shard does is owed the
+rest in the next one.  Only the last sequence of all is not full.
 """
 
 from __future__ import annotations
