@@ -4,7 +4,12 @@
         [--country "United States"] [--after 2010-01-01] [--until 2018-12-31] \\
         [--flat --format csv] [--master local[8]] [--shared hdfs:///shared/plumage]
 
-The output folder receives ``summary``, ``species_key``, ``number_obs_species``
+    python -m plumage --load --out /data/sightings
+
+The second form copies the record tables from the database that the
+``PLUMAGE_JDBC_*`` variables name.
+
+In the first, the output folder receives ``summary``, ``species_key``, ``number_obs_species``
 and ``family_summary`` as CSV, plus the saved taxon aggregate; running the same
 command again after a stop resumes from what was saved.
 """
@@ -17,13 +22,14 @@ from plumage import jobs
 from plumage.plans.scope import Scope
 from plumage.schema import DEFAULT_COUNTRY, DEFAULT_CUTOFF
 from plumage.session import build_session
-from plumage.sources.tables import read_flat_records, read_taxonomy, table_path
 
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="plumage", description=__doc__.splitlines()[0])
-    ap.add_argument("--tables", required=True, help="folder holding <table>.<format>")
-    ap.add_argument("--out", required=True, help="output folder for the reports")
+    source = ap.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.<format>")
+    source.add_argument("--load", action="store_true", help="copy the tables from the database to --out")
+    ap.add_argument("--out", required=True, help="output folder")
     ap.add_argument("--country", default=DEFAULT_COUNTRY)
     ap.add_argument("--after", default=DEFAULT_CUTOFF, help="strict lower date bound")
     ap.add_argument("--until", default=None, help="inclusive upper date bound")
@@ -33,10 +39,12 @@ def main(argv=None) -> None:
     ap.add_argument("--shared", default=None, help="shared folder for saved results, when the cluster names none")
     a = ap.parse_args(argv)
     spark = build_session(a.master, conf={"spark.checkpoint.dir": a.shared} if a.shared else None)
+    if a.load:
+        for r in jobs.load_database(spark, a.out).collect():
+            print(f"{r.table}\t{r.rows}")
+        return
     if a.flat:
-        flat = read_flat_records(spark, table_path(a.tables, "flat_records", a.format), a.format)
-        taxonomy = read_taxonomy(spark, table_path(a.tables, "taxonomy"), na_is_null=False)
-        written = jobs.flat_report_run(spark, flat, taxonomy, a.out)
+        written = jobs.flat_full_report_run(spark, a.tables, a.format, out_dir=a.out)
     else:
         written = jobs.full_hybrid_report_run(spark, a.tables, Scope(a.country, a.after, a.until), out_dir=a.out)
     for r in written.collect():

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count is a whole number written with ASCII digits only; `X` means present, uncounted.
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = r"\A[0-9]+\z"
 PRESENT = "X"
 
 
@@ -16,9 +16,14 @@ def is_whole_number(col) -> Column:
 
 
 def bird_number(col) -> Column:
-    """The number of birds as a long, or null when the text is not a whole number."""
+    """The number of birds as a long, or null when the text is not a whole number.
+
+    A whole number beyond 64 bits fails the job, rather than leaving its record
+    out of every sum.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_whole_number(c), c.try_cast("bigint"))
+    too_large = F.raise_error(F.concat(F.lit("bird count beyond 64 bits: "), c)).cast("bigint")
+    return F.when(is_whole_number(c), F.coalesce(c.try_cast("bigint"), too_large))
 
 
 def is_present_only(col) -> Column:

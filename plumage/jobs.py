@@ -10,6 +10,7 @@ export reports write them under the session's shared folder (see
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,9 @@ from plumage.plans.scope import (
 )
 from plumage.plans.taxa import taxon_category_counts
 from plumage.session import code_fingerprint, inputs_fingerprint, work_folder
-from plumage.sources.sinks import read_csv_report, reuse_or_save, write_once
-from plumage.sources.tables import read_flat_records, read_taxonomy, table_path
+from plumage.sources.jdbc import connection_properties, read_jdbc_table, table_ranges
+from plumage.sources.sinks import claim_folder, read_csv_report, reuse_or_save, save_table, write_csv_report, write_once
+from plumage.sources.tables import RECORD_TABLES, copy_tables, read_flat_records, read_table, read_taxonomy, table_path
 
 
 # Tables whose contents key the saved results of the jobs below.
@@ -119,7 +121,7 @@ def hybrid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hybrid_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar order and heights of the hybrid chart."""
-    return counts.hybrid_chart_data(counts.hybrid_counts(_hybrid_taxa(spark, tables_dir)))
+    return counts.hybrid_chart_data(counts.hybrid_counts(_hybrid_taxa(spark, tables_dir), "bigint"))
 
 
 # ---- parents --------------------------------------------------------------
@@ -197,7 +199,9 @@ def taxonomy_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def family_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoped records per taxonomic family."""
-    return families.family_summary(_taxa(spark, tables_dir), _taxonomy(spark, tables_dir, na_is_null=False))
+    # Empty visits have no name to find in the taxonomy.
+    taxa = taxon_category_counts(_tables(spark, tables_dir), keep_empty_visits=False)
+    return families.family_summary(taxa, _taxonomy(spark, tables_dir, na_is_null=False))
 
 
 def unmatched_taxonomy_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,9 +219,8 @@ def species_taxonomy_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
 
 def hybrid_rate_per_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hybrid records per family, through the hybrids' parents, relative to the family's records."""
-    return families.hybrid_rate_per_family(
-        _taxa(spark, tables_dir), _taxonomy(spark, tables_dir, na_is_null=False)
-    )
+    taxa = taxon_category_counts(_tables(spark, tables_dir), keep_empty_visits=False)
+    return families.hybrid_rate_per_family(taxa, _taxonomy(spark, tables_dir, na_is_null=False))
 
 
 # ---- scope and saved tables ----------------------------------------------
@@ -264,39 +267,59 @@ def _report_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def _written(spark, out_dir, name, schema, df, order):
+    """Write a report as one CSV file and return its rows.
+
+    The rows come from a copy saved first: CSV writes null as ``NA``, so a family
+    or name with that very text could not be told from a missing one.
+    """
     columns = [f.name for f in schema.fields]
-    done = write_once(spark, os.path.join(out_dir, name), lambda p: reports.write_sorted_csv(df, order, columns, p))
-    return read_csv_report(spark, done, schema)
+    in_order = df.repartition(1).sortWithinPartitions(*order).select(*columns)
+    rows = reuse_or_save(spark, in_order, os.path.join(out_dir, f"{name}_rows"))
+    write_once(spark, os.path.join(out_dir, name), lambda p: write_csv_report(rows, p))
+    return rows
+
+
+def _written_summary(spark, out_dir, taxa):
+    order = [F.col(c).asc_nulls_first() for c in counts.HYBRID_SUMMARY_ORDER]
+    return _written(spark, out_dir, "summary", reports.SUMMARY_SCHEMA, counts.hybrid_counts(taxa), order)
+
+
+def _written_species_key(spark, out_dir, taxa):
+    key, order = reports.ordered_species_key(counts.hybrid_counts(taxa))
+    return _written(spark, out_dir, "species_key", reports.SPECIES_KEY_SCHEMA, key, order)
+
+
+def _written_parent_counts(spark, out_dir, found):
+    order = [F.col("COMMON_NAME").asc_nulls_first(), F.col("SCIENTIFIC_NAME").asc_nulls_first()]
+    return _written(spark, out_dir, "number_obs_species", reports.PARENT_COUNTS_SCHEMA, found, order)
+
+
+def _written_families(spark, out_dir, found):
+    return _written(spark, out_dir, "family_summary", reports.FAMILY_SCHEMA, found, [F.col("family").asc_nulls_first()])
 
 
 def hybrid_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hybrid summary as CSV and return the written rows."""
-    summary = counts.hybrid_counts(_hybrid_taxa(spark, tables_dir))
-    order = [F.col(c).asc_nulls_first() for c in counts.HYBRID_SUMMARY_ORDER]
     out = _report_dir(spark, "hybrid_summary_report", tables_dir)
-    return _written(spark, out, "summary", reports.SUMMARY_SCHEMA, summary, order)
+    return _written_summary(spark, out, _hybrid_taxa(spark, tables_dir))
 
 
 def species_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the species key as CSV, in hybrid summary order, and return its rows."""
-    key, order = reports.ordered_species_key(counts.hybrid_counts(_hybrid_taxa(spark, tables_dir)))
     out = _report_dir(spark, "species_key_report", tables_dir)
-    return _written(spark, out, "species_key", reports.SPECIES_KEY_SCHEMA, key, order)
+    return _written_species_key(spark, out, _hybrid_taxa(spark, tables_dir))
 
 
 def parent_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the parent counts as CSV and return its rows."""
-    order = [F.col("COMMON_NAME").asc_nulls_first(), F.col("SCIENTIFIC_NAME").asc_nulls_first()]
     out = _report_dir(spark, "parent_counts_report", tables_dir)
-    return _written(spark, out, "number_obs_species", reports.PARENT_COUNTS_SCHEMA, parent_counts(spark, tables_dir), order)
+    return _written_parent_counts(spark, out, parent_counts(spark, tables_dir))
 
 
 def family_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the family summary as CSV and return its rows."""
     out = _report_dir(spark, "family_summary_report", tables_dir)
-    return _written(
-        spark, out, "family_summary", reports.FAMILY_SCHEMA, family_summary(spark, tables_dir), [F.col("family").asc_nulls_first()]
-    )
+    return _written_families(spark, out, family_summary(spark, tables_dir))
 
 
 def csv_report_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,9 +343,13 @@ def full_hybrid_report_run(
 
     ``scope`` sets the country and dates, ``blocklist`` the parent strings to
     drop; the output folder defaults to one keyed by the inputs and parameters
-    under the shared folder, so a rerun with the same ones resumes.
+    under the shared folder, so a rerun with the same ones resumes.  A folder of
+    your own that holds the reports of other tables or parameters is refused.
     """
-    out = out_dir or saved_folder(spark, "full_hybrid_report_run", tables_dir, scope, tuple(blocklist))
+    own = saved_folder(spark, "full_hybrid_report_run", tables_dir, scope, tuple(blocklist))
+    if out_dir:
+        claim_folder(spark, out_dir, os.path.basename(own))
+    out = out_dir or own
     taxa = _taxa(spark, tables_dir, scope)
     return reports.write_reports(spark, taxa, _taxonomy(spark, tables_dir, na_is_null=False), out, blocklist)
 
@@ -350,25 +377,27 @@ def flat_total_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flat_hybrid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hybrid summary of the flat export, rarest first."""
-    return counts.hybrid_summary(_flat(spark, tables_dir))
+    """Write the hybrid summary of the flat export as CSV, rarest first, and return its rows."""
+    return _written_summary(spark, _report_dir(spark, "flat_hybrid_summary", tables_dir), _flat(spark, tables_dir))
 
 
 def flat_species_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Species key of the flat export's hybrids."""
-    return parents.species_key(counts.distinct_hybrid_names(_flat(spark, tables_dir)))
+    """Write the species key of the flat export's hybrids as CSV and return its rows."""
+    return _written_species_key(spark, _report_dir(spark, "flat_species_key", tables_dir), _flat(spark, tables_dir))
 
 
 def flat_parent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat-export records of every parent of the export's hybrids."""
+    """Write the flat export's records of every parent of its hybrids as CSV and return the rows."""
     taxa = _flat(spark, tables_dir)
     plist = parents.parent_list(parents.species_key(counts.distinct_hybrid_names(taxa)))
-    return parents.parent_counts(taxa, plist)
+    out = _report_dir(spark, "flat_parent_counts", tables_dir)
+    return _written_parent_counts(spark, out, parents.parent_counts(taxa, plist))
 
 
 def flat_family_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat-export records per taxonomic family."""
-    return families.family_summary(_flat(spark, tables_dir), _taxonomy(spark, tables_dir, na_is_null=False))
+    """Write the flat export's records per taxonomic family as CSV and return the rows."""
+    found = families.family_summary(_flat(spark, tables_dir), _taxonomy(spark, tables_dir, na_is_null=False))
+    return _written_families(spark, _report_dir(spark, "flat_family_summary", tables_dir), found)
 
 
 def flat_report_run(spark: SparkSession, flat: DataFrame, taxonomy: DataFrame, out_dir: str) -> DataFrame:
@@ -376,11 +405,18 @@ def flat_report_run(spark: SparkSession, flat: DataFrame, taxonomy: DataFrame, o
     return reports.write_reports(spark, flat_taxa(flat), taxonomy, out_dir)
 
 
-def flat_full_report_run(spark: SparkSession, tables_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Write the four reports from the flat export, read in ``fmt``, instead of the normalised tables."""
+def flat_full_report_run(
+    spark: SparkSession, tables_dir: str, fmt: str = "parquet", options: dict | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the four reports from the flat export, read in ``fmt``, instead of the normalised tables.
+
+    For ``out_dir`` see :func:`full_hybrid_report_run`.
+    """
     flat = read_flat_records(spark, table_path(tables_dir, "flat_records", fmt), fmt, options)
-    out = saved_folder(spark, "flat_full_report_run", tables_dir, fmt)
-    return flat_report_run(spark, flat, _taxonomy(spark, tables_dir, na_is_null=False), out)
+    own = saved_folder(spark, "flat_full_report_run", tables_dir, fmt, sorted((options or {}).items()))
+    if out_dir:
+        claim_folder(spark, out_dir, os.path.basename(own))
+    return flat_report_run(spark, flat, _taxonomy(spark, tables_dir, na_is_null=False), out_dir or own)
 
 
 # ---- where, when and by whom ----------------------------------------------
@@ -435,7 +471,7 @@ def hybrid_summary_date_range(spark: SparkSession, tables_dir: str) -> DataFrame
     t = _tables(spark, tables_dir)
     scope = Scope(until="2018-12-31")
     taxa = taxon_category_counts(t, scope, taxa_where(t, counts.is_hybrid()))
-    return counts.hybrid_counts(taxa).withColumn("obs", F.col("obs").cast("bigint"))
+    return counts.hybrid_counts(taxa, "bigint")
 
 
 def approved_hybrid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,7 +479,7 @@ def approved_hybrid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     latest = approved_latest_samples(t.samples)
     taxa = taxon_category_counts(t.with_samples(latest), Scope(), taxa_where(t, counts.is_hybrid()))
-    return counts.hybrid_counts(taxa).withColumn("obs", F.col("obs").cast("bigint"))
+    return counts.hybrid_counts(taxa, "bigint")
 
 
 def approved_latest_samples(samples: DataFrame) -> DataFrame:
@@ -679,12 +715,25 @@ def hybrid_name_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the four record tables, with declared schemas, into columnar tables."""
-    from plumage.sources.tables import RECORD_TABLES, copy_tables, read_table
-
     out = saved_folder(spark, "load_source_tables", tables_dir)
     return copy_tables(spark, {n: read_table(spark, table_path(tables_dir, n), n) for n in RECORD_TABLES}, out)
 
 
+def load_database(spark: SparkSession, out_dir: str, connection: dict[str, str] | None = None, read=read_jdbc_table) -> DataFrame:
+    """Copy the four record tables from the database to ``<out_dir>/<table>.parquet`` and count the rows written.
+
+    Each large table is read in parallel ranges of its key.  The connection comes
+    from the environment unless given.  An existing table is never replaced.
+    """
+    connection = connection or connection_properties()
+    written = []
+    for name in RECORD_TABLES:
+        path = table_path(out_dir, name)
+        save_table(read(spark, name, connection, predicates=table_ranges(name)), path)
+        written.append(spark.read.parquet(path).agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
+    return functools.reduce(DataFrame.unionByName, written)
+
+
 # ---- models and review candidates -----------------------------------------
 
 
@@ -714,7 +763,10 @@ def record_review_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each unreviewed hybrid report is rejected, from a model of reviewed records."""
     from plumage import models
 
-    out, _ = models.review_model(_review_features(spark, tables_dir))
+    # Fitting, testing and scoring all read the features, so they are saved once.
+    features = models.review_rows(_review_features(spark, tables_dir))
+    path = os.path.join(saved_folder(spark, "record_review_model", tables_dir), "features")
+    out, _ = models.review_model(reuse_or_save(spark, features, path))
     return out
 
 
@@ -740,7 +792,8 @@ def hybrid_reporting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("ALL_SPECIES_REPORTED") == 1)
     with_hybrid = _hybrid_records(t).select(VISIT).distinct().withColumn("has_hybrid", F.lit(1))
     flagged = visits.join(with_hybrid, VISIT, "left").withColumn("has_hybrid", F.coalesce("has_hybrid", F.lit(0)))
-    out, _ = models.reporting_model(models.reporting_features(flagged))
+    path = os.path.join(saved_folder(spark, "hybrid_reporting_model", tables_dir), "features")
+    out, _ = models.reporting_model(reuse_or_save(spark, models.reporting_features(flagged), path))
     return out
 
 

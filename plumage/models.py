@@ -10,6 +10,7 @@ after any task retry, and each model is scored on its held-out rows.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from plumage.functions.counts import bird_number, is_present_only, is_valid_count
 
 HOLDOUT_SHARE = 0.2
+REGULARISATION = 0.01
+MAX_ITERATIONS = 200
 
 
 def holdout_flag(id_col: str, share: float = HOLDOUT_SHARE, seed: int = 17):
@@ -35,20 +38,11 @@ def _season(date_col: str):
     return F.sin(angle).alias("season_sin"), F.cos(angle).alias("season_cos")
 
 
-def _balanced_weights(df: DataFrame, label: str) -> DataFrame:
-    """Weight classes inversely to their frequency so a rare label is not ignored."""
-    p = df.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    p = min(max(p, 1e-9), 1 - 1e-9)
-    return df.withColumn("class_weight", F.when(F.col(label) == 1, 0.5 / p).otherwise(0.5 / (1 - p)))
+def _fit(train: DataFrame, categorical: list[str], numeric: list[str], label: str, reg: float, max_iterations: int):
+    """Fit indexers, encoders and a logistic regression; warns if it has not converged.
 
-
-def _fit(
-    train: DataFrame, categorical: list[str], numeric: list[str], label: str, reg: float = 0.01, balance: bool = False
-):
-    """Fit indexers, encoders and a logistic regression.
-
-    Unweighted fits keep the probabilities calibrated to the real class shares,
-    which the rate outputs need; ``balance`` weights the classes equally instead.
+    The classes are not weighted, which keeps the probabilities true to their
+    real shares, as the rate outputs need.
     """
     stages = []
     encoded = []
@@ -59,10 +53,13 @@ def _fit(
         stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=encoded, handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=numeric + encoded, outputCol="features", handleInvalid="keep"))
     stages.append(
-        LogisticRegression(featuresCol="features", labelCol=label, weightCol="class_weight", regParam=reg, maxIter=50)
+        LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=max_iterations)
     )
-    weighted = _balanced_weights(train, label) if balance else train.withColumn("class_weight", F.lit(1.0))
-    return Pipeline(stages=stages).fit(weighted)
+    model = Pipeline(stages=stages).fit(train)
+    regression = model.stages[-1]
+    if regression.hasSummary and regression.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the model of {label} has not converged after {max_iterations} iterations", stacklevel=3)
+    return model
 
 
 def _probability(pred: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ def _probability(pred: DataFrame) -> DataFrame:
 
 def holdout_auc(model, holdout: DataFrame, label: str) -> float | None:
     """Area under the ROC curve on held-out rows; None when one class is missing."""
-    scored = model.transform(holdout.withColumn("class_weight", F.lit(1.0)))
+    scored = model.transform(holdout)
     classes = scored.select(label).distinct().count()
     if classes < 2:
         return None
@@ -126,7 +123,15 @@ def review_features(records: DataFrame) -> DataFrame:
     )
 
 
-def review_model(features: DataFrame) -> tuple[DataFrame, float | None]:
+def review_rows(features: DataFrame) -> DataFrame:
+    """What the review model reads: reviewed records, to learn from, and hybrid reports, to score."""
+    used = ["GLOBAL_UNIQUE_IDENTIFIER", "SCIENTIFIC_NAME", "APPROVED", "REVIEWED", *REVIEW_CATEGORICAL, *REVIEW_NUMERIC]
+    return features.where((F.col("REVIEWED") == 1) | (F.col("is_hybrid") == 1)).select(*used)
+
+
+def review_model(
+    features: DataFrame, reg: float = REGULARISATION, max_iterations: int = MAX_ITERATIONS
+) -> tuple[DataFrame, float | None]:
     """Train on reviewed records; score unreviewed hybrid reports.
 
     Returns ``(GLOBAL_UNIQUE_IDENTIFIER, SCIENTIFIC_NAME, rejection_probability,
@@ -134,9 +139,9 @@ def review_model(features: DataFrame) -> tuple[DataFrame, float | None]:
     """
     labelled = features.where(F.col("REVIEWED") == 1).withColumn("rejected", (F.col("APPROVED") != 1).cast("double"))
     held = holdout_flag("GLOBAL_UNIQUE_IDENTIFIER")
-    model = _fit(labelled.where(~held), REVIEW_CATEGORICAL, REVIEW_NUMERIC, "rejected")
+    model = _fit(labelled.where(~held), REVIEW_CATEGORICAL, REVIEW_NUMERIC, "rejected", reg, max_iterations)
     auc = holdout_auc(model, labelled.where(held), "rejected")
-    new = features.where((F.col("REVIEWED") != 1) & (F.col("is_hybrid") == 1)).withColumn("class_weight", F.lit(1.0))
+    new = features.where((F.col("REVIEWED") != 1) & (F.col("is_hybrid") == 1))
     scored = _probability(model.transform(new))
     out = scored.select(
         "GLOBAL_UNIQUE_IDENTIFIER",
@@ -187,19 +192,17 @@ def reporting_features(visits: DataFrame) -> DataFrame:
     )
 
 
-def reporting_model(features: DataFrame) -> tuple[DataFrame, float | None]:
+def reporting_model(
+    features: DataFrame, reg: float = REGULARISATION, max_iterations: int = MAX_ITERATIONS
+) -> tuple[DataFrame, float | None]:
     """Per (state, year): observed, modelled and effort-corrected hybrid reporting rates."""
     held = holdout_flag("SAMPLING_EVENT_IDENTIFIER")
-    model = _fit(features.where(~held), REPORTING_CATEGORICAL, REPORTING_NUMERIC, "has_hybrid")
+    model = _fit(features.where(~held), REPORTING_CATEGORICAL, REPORTING_NUMERIC, "has_hybrid", reg, max_iterations)
     auc = holdout_auc(model, features.where(held), "has_hybrid")
-    base = features.withColumn("class_weight", F.lit(1.0))
-    fitted = _probability(model.transform(base)).select("SAMPLING_EVENT_IDENTIFIER", F.col("p").alias("p_fit"))
-    standard = base
-    for c, v in STANDARD_EFFORT.items():
-        standard = standard.withColumn(c, F.lit(v))
-    std = _probability(model.transform(standard)).select("SAMPLING_EVENT_IDENTIFIER", F.col("p").alias("p_std"))
-    j = features.join(fitted, "SAMPLING_EVENT_IDENTIFIER").join(std, "SAMPLING_EVENT_IDENTIFIER")
-    out = j.groupBy("STATE_PROVINCE", "year").agg(
+    fitted = _probability(model.transform(features)).select(*features.columns, F.col("p").alias("p_fit"))
+    standard = fitted.withColumns({c: F.lit(v) for c, v in STANDARD_EFFORT.items()})
+    both = _probability(model.transform(standard)).withColumnRenamed("p", "p_std")
+    out = both.groupBy("STATE_PROVINCE", "year").agg(
         F.count(F.lit(1)).alias("checklists"),
         F.avg("has_hybrid").alias("observed_rate"),
         F.avg("p_fit").alias("modelled_rate"),

@@ -51,12 +51,12 @@ def distinct_categories(taxa: DataFrame) -> DataFrame:
     return taxa.select("CATEGORY").distinct()
 
 
-def hybrid_counts(taxa: DataFrame) -> DataFrame:
-    """``(COMMON_NAME, SCIENTIFIC_NAME, obs)`` per hybrid, obs a 32-bit count."""
+def hybrid_counts(taxa: DataFrame, obs_type: str = "int") -> DataFrame:
+    """``(COMMON_NAME, SCIENTIFIC_NAME, obs)`` per hybrid; the exported reports use 32-bit counts."""
     return (
         taxa.where(is_hybrid())
         .groupBy("COMMON_NAME", "SCIENTIFIC_NAME")
-        .agg(F.sum("N").cast("int").alias("obs"))
+        .agg(F.sum("N").cast(obs_type).alias("obs"))
     )
 
 

@@ -7,11 +7,10 @@ batches, skips those already applied, counts the scoped records of the rest per
 then rebuilt from all increments, which are taxon-sized per batch, never
 record-sized.
 
-The increment folder is named by a hash of the batch keys it holds, so a call
-that stopped halfway and is run again rewrites the same folder; only folders
-whose write completed (a ``_SUCCESS`` marker) count as applied.  The batch keys
-present in completed increments are the record of applied batches, so applying
-a batch again changes nothing.
+An increment also holds one row per batch key without names and count, which
+records the batch as applied even if none of its records is in scope.  Only
+increments whose write completed (a ``_SUCCESS`` marker) count, so a call that
+stopped halfway can be run again, and applying a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -23,27 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.plans.scope import TAXON, VISIT, WEIGHT, Scope, Tables, scoped_records
+from plumage.sources.sinks import completed_copy, list_folder, save_table, table_exists, write_once
 
 BATCH = "batch"
 INCREMENT_SCHEMA = f"{BATCH} string, COMMON_NAME string, SCIENTIFIC_NAME string, N bigint"
 
 
 def _completed_increments(spark: SparkSession, state_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "increments"))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        p = st.getPath()
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
-    return sorted(out)
+    return [p for p in list_folder(spark, os.path.join(state_dir, "increments")) if table_exists(spark, p)]
 
 
 def increments_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All completed increments ``(batch, COMMON_NAME, SCIENTIFIC_NAME, N)``."""
+    """All completed increments ``(batch, COMMON_NAME, SCIENTIFIC_NAME, N)``; ``N`` is null in the rows that record batches."""
     done = _completed_increments(spark, state_dir)
     if not done:
         return spark.createDataFrame([], INCREMENT_SCHEMA)
@@ -55,8 +45,18 @@ def applied_batches(spark: SparkSession, state_dir: str) -> DataFrame:
     return increments_table(spark, state_dir).select(BATCH).distinct()
 
 
+def _totals_path(spark: SparkSession, state_dir: str) -> str:
+    """Where the totals over the increments completed so far are saved."""
+    names = [p.rsplit("/", 1)[-1] for p in _completed_increments(spark, state_dir)]
+    return os.path.join(state_dir, "totals", hashlib.sha1("\n".join(names).encode()).hexdigest()[:20])
+
+
 def totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "totals"))
+    """``(COMMON_NAME, SCIENTIFIC_NAME, N)`` over all applied batches."""
+    done = completed_copy(spark, _totals_path(spark, state_dir))
+    if done is None:
+        raise FileNotFoundError(f"no totals of all increments under {state_dir}; apply the last batches again")
+    return spark.read.parquet(done)
 
 
 def apply_batches(
@@ -64,17 +64,25 @@ def apply_batches(
 ) -> DataFrame:
     """Add the scoped records of every not-yet-applied batch to the totals.
 
-    ``batch_samples`` holds sample rows with a ``batch`` column.  Returns the
-    totals ``(COMMON_NAME, SCIENTIFIC_NAME, N)`` after the merge.
+    ``batch_samples`` holds sample rows with a ``batch`` column; a null there is
+    an error, since such rows could not be told apart from applied ones.  Returns
+    the totals ``(COMMON_NAME, SCIENTIFIC_NAME, N)`` after the merge.
     """
     pending = batch_samples.withColumn(BATCH, F.col(BATCH).cast("string")).join(
         applied_batches(spark, state_dir), BATCH, "left_anti"
     )
-    # The increment folder's name: a digest of the pending batch keys (a
-    # key-sized list, such as the days of the batch, never the records).
-    keys = sorted(r[0] for r in pending.select(BATCH).distinct().collect() if r[0] is not None)
-    if keys:
-        name = hashlib.sha1("\n".join(keys).encode()).hexdigest()[:20]
+    keys = pending.select(BATCH).distinct()
+    # The keys are hashed where they are; only their digest comes to the driver.
+    found = keys.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(BATCH).alias("named"),
+        F.bit_xor(F.xxhash64(BATCH)).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit(1), BATCH)).alias("b"),
+    ).first()
+    if found["named"] < found["n"]:
+        raise ValueError("some sample rows have no batch key")
+    if found["n"]:
+        name = f"{found['n']}-{found['a'] % 2**64:016x}{found['b'] % 2**64:016x}"
         recs = scoped_records(
             tables.with_samples(pending),
             scope,
@@ -85,11 +93,12 @@ def apply_batches(
         per_key = recs.groupBy(BATCH, TAXON).agg(F.sum(WEIGHT).alias("N"))
         named = per_key.join(tables.species.select(TAXON, "COMMON_NAME", "SCIENTIFIC_NAME"), TAXON, "left")
         increment = named.groupBy(BATCH, "COMMON_NAME", "SCIENTIFIC_NAME").agg(F.sum("N").cast("bigint").alias("N"))
-        increment.write.mode("overwrite").parquet(os.path.join(state_dir, "increments", f"inc-{name}"))
-    # Rebuilt on every call, so a call that stopped after writing its increment
-    # but before the totals leaves nothing stale.
-    rebuilt = increments_table(spark, state_dir).groupBy("COMMON_NAME", "SCIENTIFIC_NAME").agg(
-        F.sum("N").cast("bigint").alias("N")
-    )
-    rebuilt.write.mode("overwrite").parquet(os.path.join(state_dir, "totals"))
+        nothing = [F.lit(None).cast(t).alias(c) for c, t in increment.dtypes if c != BATCH]
+        increment = increment.unionByName(keys.select(BATCH, *nothing))
+        write_once(spark, os.path.join(state_dir, "increments", f"inc-{name}"), lambda p: save_table(increment, p))
+    # Kept by the increments they cover, so a call that stopped after writing its
+    # increment but before the totals leaves nothing stale.
+    counted = increments_table(spark, state_dir).where("N is not null")
+    merged = counted.groupBy("COMMON_NAME", "SCIENTIFIC_NAME").agg(F.sum("N").cast("bigint").alias("N"))
+    write_once(spark, _totals_path(spark, state_dir), lambda p: save_table(merged, p))
     return totals(spark, state_dir)

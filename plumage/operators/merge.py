@@ -1,93 +1,92 @@
-"""Upsert rows into a Parquet table, keeping the latest version of each key.
-
-The table is partitioned into hash buckets of its key.  A merge reads only the
-buckets the batch touches, keeps the row with the greatest version per key over
-the old rows and the batch, and replaces exactly those buckets.  Because the
-result is a maximum, merging a batch twice, or a batch older than what the
-table holds, changes nothing.
-
-Crash safety: the merged buckets are first written completely to a staging
-table beside the target, then copied over the target's buckets, then the
-staging table is marked applied.  A merge that finds an unapplied staging
-table (a previous merge stopped between the two writes) applies it first, so a
-stop never loses rows.
+"""A Parquet table that keeps the latest version of each key.
+
+A merge appends the batch as one new part and reads nothing of the table, so it
+costs as much as the batch, however large the table is.  A read takes the row
+with the greatest version of each key over all parts; since that is a maximum,
+merging a batch twice, or one older than what the table holds, changes nothing.
+
+A part counts once it is written completely, so a merge that stops halfway
+leaves the table as it was.  When small parts pile up, the newest are merged
+into one: as long as the next older part is at most twice as large as those
+already taken together, it is taken too, so a row is rewritten only a few times
+while the table grows.  Parts replaced that way are no longer read; they stay on
+disk for readers that started earlier, until the table's owner removes what
+:func:`replaced_parts` lists.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumage.operators.quality import latest_versions
-from plumage.sources.sinks import table_exists
-
-BUCKET = "_bucket"
-APPLIED_MARKER = "_APPLIED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
+from plumage.sources.sinks import folder_size, list_folder, read_text, save_table, table_exists, write_text
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+MERGE_PARTS = 8
+KEYS_FILE = "_keys.json"
+# Number of the part and, for one that replaces others, the number of the first of them.
+PART_NAME = re.compile(r"part-(\d{8})(?:-from-(\d{8}))?")
 
 
-def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+def _parts(spark: SparkSession, target: str) -> list[tuple[int, int, str]]:
+    """``(number, first number replaced, path)`` of every part, newest first."""
+    found = []
+    for path in list_folder(spark, target):
+        if m := PART_NAME.fullmatch(path.rsplit("/", 1)[-1]):
+            found.append((int(m[1]), int(m[2] or m[1]), path))
+    return sorted(found, reverse=True)
 
 
-def _overwrite_buckets(df: DataFrame, target: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+def _live(spark: SparkSession, parts: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The completely written parts that no other one replaces, newest first."""
+    live, below = [], None
+    for part in parts:
+        if (below is None or part[0] < below) and table_exists(spark, part[2]):
+            live.append(part)
+            below = part[1]
+    return live
 
 
-def create_table(df: DataFrame, target: str, keys: list[str], version: str, buckets: int = 64) -> None:
-    """Write ``df`` (reduced to the latest row per key) as a new bucketed table."""
-    latest = latest_versions(df, keys, version)
-    with_bucket(latest, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+def replaced_parts(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the table that are no longer read: replaced or never completed parts."""
+    parts = _parts(spark, target)
+    live = {path for _, _, path in _live(spark, parts)}
+    return [path for _, _, path in parts if path not in live]
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
-
-
-def _apply_staging(spark: SparkSession, target: str, staging: str) -> None:
-    if table_exists(spark, staging) and not _exists(spark, f"{staging}/{APPLIED_MARKER}"):
-        _overwrite_buckets(spark.read.parquet(staging), target)
-        _touch(spark, f"{staging}/{APPLIED_MARKER}")
-
-
-def upsert_latest(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    keys: list[str],
-    version: str,
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the table at ``target``, keeping the latest row per key."""
-    staging = target.rstrip("/") + "__staging"
-    if not table_exists(spark, target):
-        create_table(batch, target, keys, version, buckets)
-        return
-    _apply_staging(spark, target, staging)
-    incoming = with_bucket(batch.select(*[c for c in batch.columns if c != BUCKET]), keys, buckets)
-    touched = incoming.select(BUCKET).distinct()
-    old = spark.read.parquet(target).join(touched, BUCKET, "left_semi")
-    merged = latest_versions(old.unionByName(incoming), keys + [BUCKET], version)
-    merged.write.mode("overwrite").parquet(staging)
-    _apply_staging(spark, target, staging)
+    """The latest row of each key."""
+    about = json.loads(read_text(spark, f"{target}/{KEYS_FILE}"))
+    live = [path for _, _, path in _live(spark, _parts(spark, target))]
+    rows = spark.read.parquet(*live)
+    # Each part holds a key once.
+    return rows if len(live) == 1 else latest_versions(rows, about["keys"], about["version"])
+
+
+def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], version: str) -> None:
+    """Merge ``batch`` into the table at ``target``, which is made if there is none.
+
+    Keys and version column belong to the table; a merge by others is refused.
+    """
+    target = target.rstrip("/")
+    about = json.dumps({"keys": keys, "version": version})
+    known = read_text(spark, f"{target}/{KEYS_FILE}")
+    if known is None:
+        write_text(spark, f"{target}/{KEYS_FILE}", about)
+    elif known != about:
+        raise ValueError(f"the table at {target} is kept by {known}, not by {about}")
+    parts = _parts(spark, target)
+    number = parts[0][0] + 1 if parts else 0
+    save_table(latest_versions(batch, keys, version), f"{target}/part-{number:08d}")
+    taken, size = [], 0
+    for _, first, path in _live(spark, _parts(spark, target)):
+        own = folder_size(spark, path)
+        if taken and own > 2 * size:
+            break
+        taken.append((first, path))
+        size += own
+    if len(taken) >= MERGE_PARTS:
+        rows = spark.read.parquet(*(path for _, path in taken))
+        save_table(latest_versions(rows, keys, version), f"{target}/part-{number + 1:08d}-from-{taken[-1][0]:08d}")

@@ -21,7 +21,7 @@ RECORD_ID = "GLOBAL_UNIQUE_IDENTIFIER"
 EDITED = "LAST_EDITED_DATE"
 
 # A start time is HH:MM:SS on a 24-hour clock.
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def latest_versions(df: DataFrame, key, version: str = EDITED) -> DataFrame:

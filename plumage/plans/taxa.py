@@ -19,11 +19,14 @@ from plumage.plans.scope import TAXON, WEIGHT, Scope, Tables, scoped_records
 NAMES = ("COMMON_NAME", "SCIENTIFIC_NAME", "CATEGORY")
 
 
-def taxon_order_counts(tables: Tables, scope: Scope = Scope(), taxa: DataFrame | None = None) -> DataFrame:
+def taxon_order_counts(
+    tables: Tables, scope: Scope = Scope(), taxa: DataFrame | None = None, keep_empty_visits: bool = True
+) -> DataFrame:
     """``(TAXONOMIC_ORDER, N)``: scoped records per taxon key.
 
     Without ``taxa`` the null key holds records with a null taxon and the empty
-    visits.  With ``taxa`` only those taxa are counted.
+    visits, if they are kept, which takes a second look at the samples.  With
+    ``taxa`` only those taxa are counted.
     """
     recs = scoped_records(
         tables,
@@ -31,6 +34,7 @@ def taxon_order_counts(tables: Tables, scope: Scope = Scope(), taxa: DataFrame |
         taxa=None if taxa is None else taxa.select(TAXON),
         visit_columns=[],
         sample_columns=[TAXON],
+        keep_empty_visits=keep_empty_visits,
     )
     return recs.groupBy(TAXON).agg(F.sum(WEIGHT).alias("N"))
 
@@ -46,6 +50,8 @@ def attach_names(order_counts: DataFrame, species: DataFrame, measures=("N",)) -
     return joined.groupBy(*NAMES).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def taxon_category_counts(tables: Tables, scope: Scope = Scope(), taxa: DataFrame | None = None) -> DataFrame:
+def taxon_category_counts(
+    tables: Tables, scope: Scope = Scope(), taxa: DataFrame | None = None, keep_empty_visits: bool = True
+) -> DataFrame:
     """``(COMMON_NAME, SCIENTIFIC_NAME, CATEGORY, N)`` over scoped records."""
-    return attach_names(taxon_order_counts(tables, scope, taxa), tables.species)
+    return attach_names(taxon_order_counts(tables, scope, taxa, keep_empty_visits), tables.species)

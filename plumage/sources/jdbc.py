@@ -28,38 +28,32 @@ def connection_properties(environ=None) -> dict[str, str]:
     return props
 
 
-# SQL templates of the source database (MariaDB defaults): whether an id is the
-# prefix followed by digits only, and the number after the prefix.
-MARIADB_WELL_FORMED = "{column} REGEXP '^{prefix}[0-9]+$'"
-MARIADB_NUMBER = "CAST(SUBSTR({column}, {start}) AS UNSIGNED)"
-
-
-def prefix_range_predicates(
-    column: str,
-    prefix: str,
-    bounds: list[int],
-    well_formed: str = MARIADB_WELL_FORMED,
-    number: str = MARIADB_NUMBER,
-) -> list[str]:
-    """WHERE clauses that split text ids such as ``S123`` into numeric ranges.
-
-    Ids are text with a letter prefix, so Spark's numeric ``partitionColumn``
-    cannot range them.  Each predicate selects the well-formed ids whose number
-    lies in one half-open range, the last range is open above, and ids that are
-    null or malformed go to a final predicate, so every row is read exactly
-    once.  ``well_formed`` and ``number`` are SQL templates in the source
-    database's dialect.
+# The column each large table is split on, and the letter its ids start with.
+RANGE_KEYS = {
+    "sites": ("LOCALITY_ID", "L"),
+    "checklists": ("SAMPLING_EVENT_IDENTIFIER", "S"),
+    "samples": ("SAMPLING_EVENT_IDENTIFIER", "S"),
+}
+
+
+def key_ranges(column: str, bounds: list[str]) -> list[str]:
+    """WHERE clauses that split a table at ``bounds``, given in order; every row is in exactly one.
+
+    They compare the column itself with plain texts, which an index on it
+    serves.  Null keys are in the first range.
     """
     if not bounds:
         raise ValueError("need at least one bound")
-    ok = well_formed.format(column=column, prefix=prefix)
-    num = number.format(column=column, start=len(prefix) + 1)
-    preds = [f"({ok}) AND {num} < {bounds[0]}"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"({ok}) AND {num} >= {lo} AND {num} < {hi}")
-    preds.append(f"({ok}) AND {num} >= {bounds[-1]}")
-    preds.append(f"{column} IS NULL OR NOT ({ok})")
-    return preds
+    inner = [f"{column} >= '{a}' AND {column} < '{b}'" for a, b in zip(bounds, bounds[1:], strict=False)]
+    return [f"{column} < '{bounds[0]}' OR {column} IS NULL", *inner, f"{column} >= '{bounds[-1]}'"]
+
+
+def table_ranges(table: str, digits: int = 2) -> list[str] | None:
+    """Ranges of a table's ids by their first ``digits`` digits; ``None`` for a table read in one piece."""
+    if table not in RANGE_KEYS:
+        return None
+    column, letter = RANGE_KEYS[table]
+    return key_ranges(column, [f"{letter}{n}" for n in range(10 ** (digits - 1) + 1, 10**digits)])
 
 
 def read_jdbc_table(
@@ -77,7 +71,7 @@ def read_jdbc_table(
     """Read a record table over JDBC in parallel key ranges.
 
     A numeric key uses Spark's ``partitionColumn`` with bounds; text keys pass
-    ``predicates`` (see :func:`prefix_range_predicates`).  Each range is one task,
+    ``predicates`` (see :func:`key_ranges`).  Each range is one task,
     so the copy scales with the number of executors rather than one connection.
     """
     props = dict(properties)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumage.sources.tables import csv_read_options
+from plumage.sources.tables import csv_options
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: list | None = None) -> None:
@@ -18,10 +18,8 @@ def write_csv_report(df: DataFrame, path: str, order_by: list | None = None) ->
     out = df.coalesce(1)
     if order_by:
         out = df.orderBy(*order_by).coalesce(1)
-    opts = csv_read_options()
-    opts.pop("multiLine")
     (
-        out.write.options(**opts)
+        out.write.options(**csv_options())
         .option("quoteAll", "false")
         .option("emptyValue", '""')
         .csv(path)
@@ -30,7 +28,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: list | None = None) ->
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a report written by :func:`write_csv_report` back with the same dialect."""
-    return spark.read.schema(schema).options(**csv_read_options()).csv(path)
+    return spark.read.schema(schema).options(**csv_options(), multiLine="true").csv(path)
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -52,10 +50,70 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 RETRY_SUFFIX = ".retry"
 
 
+def _at(spark: SparkSession, path: str):
+    """The store that ``path`` is in, and the path as that store takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    store, p = _at(spark, path)
+    return store.exists(p)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what lies directly in a folder; none if there is no such folder."""
+    store, p = _at(spark, path)
+    return sorted(s.getPath().toString() for s in store.listStatus(p)) if store.exists(p) else []
+
+
+def folder_size(spark: SparkSession, path: str) -> int:
+    store, p = _at(spark, path)
+    return store.getContentSummary(p).getLength()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they made in the same run."""
+    store, p = _at(spark, path)
+    store.delete(p, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file's content; ``None`` if there is no such file."""
+    store, p = _at(spark, path)
+    if not store.exists(p):
+        return None
+    stream = store.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file; fails if there is one."""
+    store, p = _at(spark, path)
+    stream = store.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+MADE_FROM = "_made_from"
+
+
+def claim_folder(spark: SparkSession, path: str, key: str) -> None:
+    """Make ``path`` the folder for the results that ``key`` stands for.
+
+    A run with the same key goes on from what the folder holds.  A folder with
+    results of another key, or with files of unknown origin, is refused, so
+    results of other inputs or parameters are never taken for this run's.
+    """
+    note = f"{path.rstrip('/')}/{MADE_FROM}"
+    known = read_text(spark, note)
+    if known is None and not list_folder(spark, path):
+        write_text(spark, note, key)
+    elif known != key:
+        raise ValueError(f"{path} holds results of other tables, parameters or code; name a new folder")
 
 
 def _copies(path: str):

@@ -29,12 +29,14 @@ def read_table(
 
     Text formats get the declared schema up front, so nothing is inferred and
     every type is the declared one; columnar formats keep their own schema and are
-    cast where it differs.
+    cast where it differs.  Large CSV files are read by several tasks; a file whose
+    fields hold line breaks needs the option ``multiLine``, which takes one task per
+    file.
     """
     schema = SCHEMAS[name]
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.schema(schema).options(**csv_read_options())
+        reader = reader.schema(schema).options(**csv_options())
     if options:
         reader = reader.options(**options)
     df = reader.load(path)
@@ -42,7 +44,7 @@ def read_table(
     return conform(df, schema)
 
 
-def csv_read_options() -> dict[str, str]:
+def csv_options() -> dict[str, str]:
     """The CSV dialect shared by the readers and the report writer."""
     return {
         "header": "true",
@@ -51,7 +53,6 @@ def csv_read_options() -> dict[str, str]:
         "nullValue": "NA",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "multiLine": "true",
         "encoding": "UTF-8",
     }
 
@@ -90,7 +91,7 @@ def read_taxonomy(
     """Read the taxonomy checklist and return its cleaned, renamed name columns."""
     if fmt == "csv":
         # Checklist CSVs carry headers such as "scientific name"; map them by name.
-        raw = spark.read.options(**csv_read_options()).csv(path)
+        raw = spark.read.options(**csv_options(), multiLine="true").csv(path)
         renames = {"scientific name": "latin_name", "sort v2018": "sort_order"}
         for old, new in renames.items():
             if old in raw.columns and new not in raw.columns:

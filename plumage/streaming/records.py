@@ -2,7 +2,7 @@
 
 Each job reads samples as a stream, joins it to the static site, visit and
 species tables where it needs them, and writes through ``foreachBatch`` into a
-bucketed Parquet table with an idempotent upsert (see
+Parquet table with an idempotent upsert (see
 :mod:`plumage.operators.merge`).  Progress lives in the checkpoint folder, so a
 stopped query restarts where it left off; a micro-batch replayed after a crash
 is merged a second time without effect, so nothing is lost or counted twice.
@@ -14,6 +14,10 @@ newest one because counts never decrease.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,7 @@ from plumage.operators.counts import is_hybrid
 from plumage.operators.merge import read_table, upsert_latest
 from plumage.plans.scope import TAXON, VISIT, WEIGHT, Scope, Tables, scoped_visits
 from plumage.schema import SAMPLES
-from plumage.sources.sinks import reuse_or_save
+from plumage.sources.sinks import delete_folder, save_table
 
 
 def sample_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,9 +36,10 @@ def sample_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def _run(query_builder, checkpoint: str, sink) -> None:
+def _run(rows: DataFrame, checkpoint: str, sink, mode: str = "append") -> None:
     q = (
-        query_builder.writeStream.foreachBatch(sink)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -42,9 +47,7 @@ def _run(query_builder, checkpoint: str, sink) -> None:
     q.awaitTermination()
 
 
-def run_latest_records(
-    spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, buckets: int = 64
-) -> None:
+def run_latest_records(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> None:
     """Upsert every arriving record into ``target``, keeping its latest version.
 
     Runs until the data present at start are processed, then stops; run it
@@ -53,29 +56,37 @@ def run_latest_records(
     cols = ["GLOBAL_UNIQUE_IDENTIFIER", "TAXONOMIC_ORDER", "OBSERVATION_COUNT", "LAST_EDITED_DATE"]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, target, batch.select(*cols), ["GLOBAL_UNIQUE_IDENTIFIER"], "LAST_EDITED_DATE", buckets)
+        upsert_latest(spark, target, batch.select(*cols), ["GLOBAL_UNIQUE_IDENTIFIER"], "LAST_EDITED_DATE")
 
     _run(stream, checkpoint, sink)
 
 
-def static_visits(
+@contextmanager
+def current_visits(
     spark: SparkSession, tables: Tables, checkpoint: str, scope: Scope = Scope(), visit_columns=()
-) -> DataFrame:
-    """Scoped visits saved once beside the checkpoint.
+) -> Iterator[DataFrame]:
+    """Scoped visits as they are when a run starts, saved beside the checkpoint while it lasts.
 
     A stream-static join evaluates its static side again for every micro-batch;
     reading a saved table instead of re-joining sites and checklists keeps each
-    batch's cost proportional to the batch.
+    batch's cost proportional to the batch.  Every run saves them anew, so a
+    restart knows the visits added since; a record counts if its visit is there
+    when the run that reads the record starts.
     """
     visits = scoped_visits(tables, scope, list(visit_columns))
-    return reuse_or_save(spark, visits, checkpoint.rstrip("/") + "__visits")
+    path = f"{checkpoint.rstrip('/')}__visits-{uuid.uuid4().hex}"
+    save_table(visits, path)
+    try:
+        yield spark.read.schema(visits.schema).parquet(path)
+    finally:
+        delete_folder(spark, path)
 
 
 def hybrid_record_stream(stream: DataFrame, tables: Tables, visits: DataFrame) -> DataFrame:
     """Arriving samples of hybrid taxa at scoped visits, with names and visit weight.
 
     The hybrid taxa are a few hundred rows; ``visits`` holds one row per scoped
-    visit with its ``weight`` (see :func:`static_visits`).
+    visit with its ``weight`` (see :func:`current_visits`).
     """
     hybrids = tables.species.where(is_hybrid()).select(TAXON, "COMMON_NAME", "SCIENTIFIC_NAME")
     return stream.select(VISIT, TAXON).join(hybrids, TAXON).join(visits, VISIT)
@@ -85,23 +96,16 @@ def run_hybrid_counts(
     spark: SparkSession, stream: DataFrame, tables: Tables, target: str, checkpoint: str, scope: Scope = Scope()
 ) -> None:
     """Keep ``(COMMON_NAME, SCIENTIFIC_NAME, obs)`` current in ``target``."""
-    counts = (
-        hybrid_record_stream(stream, tables, static_visits(spark, tables, checkpoint, scope))
-        .groupBy("COMMON_NAME", "SCIENTIFIC_NAME")
-        .agg(F.sum(WEIGHT).cast("bigint").alias("obs"))
-    )
-
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, target, batch, ["COMMON_NAME", "SCIENTIFIC_NAME"], "obs", buckets=8)
+        upsert_latest(spark, target, batch, ["COMMON_NAME", "SCIENTIFIC_NAME"], "obs")
 
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    with current_visits(spark, tables, checkpoint, scope) as visits:
+        counts = (
+            hybrid_record_stream(stream, tables, visits)
+            .groupBy("COMMON_NAME", "SCIENTIFIC_NAME")
+            .agg(F.sum(WEIGHT).cast("bigint").alias("obs"))
+        )
+        _run(counts, checkpoint, sink, "update")
 
 
 def run_daily_hybrid_counts(
@@ -113,23 +117,16 @@ def run_daily_hybrid_counts(
     edited long after its visit still updates its day.  Distinct visits per day
     come from the table by counting its keys; see :func:`daily_hybrid_counts`.
     """
-    per_visit = (
-        hybrid_record_stream(stream, tables, static_visits(spark, tables, checkpoint, scope, ["OBSERVATION_DATE"]))
-        .groupBy("OBSERVATION_DATE", VISIT)
-        .agg(F.sum(WEIGHT).cast("bigint").alias("records"))
-    )
-
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, target, batch, ["OBSERVATION_DATE", VISIT], "records", buckets=16)
-
-    q = (
-        per_visit.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+        upsert_latest(spark, target, batch, ["OBSERVATION_DATE", VISIT], "records")
+
+    with current_visits(spark, tables, checkpoint, scope, ["OBSERVATION_DATE"]) as visits:
+        per_visit = (
+            hybrid_record_stream(stream, tables, visits)
+            .groupBy("OBSERVATION_DATE", VISIT)
+            .agg(F.sum(WEIGHT).cast("bigint").alias("records"))
+        )
+        _run(per_visit, checkpoint, sink, "update")
 
 
 def daily_hybrid_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -94,3 +94,42 @@ def test_command_line_writes_the_four_reports(spark, scratch, capsys):
     assert [ln.split("\t")[0] for ln in lines] == ["summary", "species_key", "number_obs_species", "family_summary"]
     for name in ("summary", "species_key", "number_obs_species", "family_summary"):
         assert glob.glob(os.path.join(out, name, "part-*.csv"))
+
+
+def test_a_report_folder_is_never_reused_for_other_parameters(spark, scratch):
+    import pytest
+
+    from plumage import jobs
+    from plumage.plans.scope import Scope
+
+    out = os.path.join(scratch, "reports")
+    first = jobs.full_hybrid_report_run(spark, tables_dir("sf0.001"), out_dir=out).collect()
+    assert jobs.full_hybrid_report_run(spark, tables_dir("sf0.001"), out_dir=out).collect() == first
+    with pytest.raises(ValueError, match="other tables, parameters"):
+        jobs.full_hybrid_report_run(spark, tables_dir("sf0.001"), Scope("Canada"), out_dir=out)
+
+
+def test_flat_reports_write_one_csv_and_keep_the_text_na(spark, scratch):
+    from plumage import jobs
+
+    columns = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "flat_records.parquet")).limit(0)
+    # Made-up records and taxonomy; one family is named NA.
+    names = [("Alpha x Beta", "Aus bus x cus", "hybrid")] * 2 + [("Alpha", "Aus bus", "species"), ("NA", "Aus cus", "species")]
+    flat = spark.createDataFrame(names, "COMMON_NAME string, SCIENTIFIC_NAME string, CATEGORY string")
+    columns.unionByName(flat, allowMissingColumns=True).write.parquet(os.path.join(scratch, "flat_records.parquet"))
+    taxonomy = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "taxonomy.parquet")).limit(0)
+    rows = spark.createDataFrame([("Aus bus", "NA"), ("Aus cus", "Cidae")], "latin_name string, family string")
+    taxonomy.unionByName(rows, allowMissingColumns=True).write.parquet(os.path.join(scratch, "taxonomy.parquet"))
+    expected = {
+        jobs.flat_hybrid_summary: ("summary", [("Alpha x Beta", "Aus bus x cus", 2)]),
+        jobs.flat_species_key: ("species_key", [("Aus bus x cus", "Aus bus", "Aus cus")]),
+        jobs.flat_parent_counts: ("number_obs_species", [("Alpha", "Aus bus", 1), ("NA", "Aus cus", 1)]),
+        jobs.flat_family_summary: ("family_summary", [("Cidae", 1), ("NA", 1)]),
+    }
+    for job, (name, want) in expected.items():
+        found = job(spark, scratch)
+        assert [tuple(r) for r in found.collect()] == want
+        folder = os.path.join(os.path.dirname(os.path.dirname(found.inputFiles()[0])).removeprefix("file:").replace("///", "/"), name)
+        [path] = glob.glob(os.path.join(folder, "part-*.csv"))
+        lines = open(path, encoding="utf-8").read().splitlines()
+        assert lines == [",".join(found.columns), *(",".join(map(str, r)) for r in want)]

@@ -9,7 +9,7 @@ from plumage import jobs
 from plumage.operators.complexes import connected_components
 from plumage.plans.scope import Tables, observation_records
 from plumage.plans.taxa import taxon_category_counts
-from plumage.sources.jdbc import connection_properties, prefix_range_predicates
+from plumage.sources.jdbc import connection_properties, key_ranges, table_ranges
 from tests.conftest import tables_dir
 
 
@@ -46,17 +46,12 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == union_find(nodes, edges)
 
 
-def test_prefix_ranges_cover_every_id_once(spark):
+def test_key_ranges_cover_every_id_once(spark):
     ids = [(f"S{i}",) for i in range(0, 2500, 7)] + [(None,), ("X12",), ("S",), ("S12a",)]
     df = spark.createDataFrame(ids, "SAMPLING_EVENT_IDENTIFIER string")
     df.createOrReplaceTempView("jdbc_ids")
-    preds = prefix_range_predicates(
-        "SAMPLING_EVENT_IDENTIFIER",
-        "S",
-        [500, 1000, 2000],
-        well_formed="{column} RLIKE '^{prefix}[0-9]+$'",
-        number="TRY_CAST(SUBSTR({column}, {start}) AS BIGINT)",
-    )
+    preds = key_ranges("SAMPLING_EVENT_IDENTIFIER", ["S2", "S5", "S8"])
+    assert len(table_ranges("samples")) == 90 and table_ranges("species") is None
     seen = []
     for p in preds:
         seen += [r[0] for r in spark.sql(f"SELECT SAMPLING_EVENT_IDENTIFIER FROM jdbc_ids WHERE {p}").collect()]
@@ -86,11 +81,9 @@ def test_flat_source_format_does_not_change_results(spark, scratch):
     d = tables_dir("sf0.001")
     flat = read_flat_records(spark, os.path.join(d, "flat_records.parquet"))
     csv_dir = os.path.join(scratch, "flat_csv")
-    from plumage.sources.tables import csv_read_options
+    from plumage.sources.tables import csv_options
 
-    opts = csv_read_options()
-    opts.pop("multiLine")
-    flat.write.options(**opts).csv(csv_dir)
+    flat.write.options(**csv_options()).csv(csv_dir)
     tax = read_taxonomy(spark, os.path.join(d, "taxonomy.parquet"), na_is_null=False)
     a = jobs.flat_report_run(spark, flat, tax, os.path.join(scratch, "a")).collect()
     b = jobs.flat_report_run(spark, read_flat_records(spark, csv_dir, "csv"), tax, os.path.join(scratch, "b")).collect()
@@ -151,3 +144,38 @@ def test_a_chain_longer_than_any_round_limit_settles_exactly(spark):
     assert labels == union_find(nodes + ["Other a", "Other b", "Lone c"], edges)
     assert {labels[n] for n in nodes} == {nodes[0]}
     assert labels["Lone c"] == "Lone c"
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    from plumage.sources.tables import csv_options, read_flat_records
+
+    flat = read_flat_records(spark, os.path.join(tables_dir("sf0.001"), "flat_records.parquet"))
+    flat.coalesce(1).write.options(**csv_options()).csv(os.path.join(scratch, "flat"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        back = read_flat_records(spark, os.path.join(scratch, "flat"), "csv")
+        assert back.rdd.getNumPartitions() > 3
+        assert read_flat_records(spark, os.path.join(scratch, "flat"), "csv", {"multiLine": "true"}).rdd.getNumPartitions() == 1
+        assert back.count() == flat.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_database_load_copies_every_table_by_ranges(spark, scratch):
+    """A reader of Parquet files with the same WHERE clauses stands for the database."""
+    source, ranges = tables_dir("sf0.001"), {}
+
+    def read(session, name, connection, predicates):
+        assert connection == {"url": "made-up"}
+        ranges[name] = len(predicates or [])
+        table = session.read.parquet(os.path.join(source, f"{name}.parquet"))
+        if not predicates:
+            return table
+        hits = " + ".join(f"CAST(coalesce({p}, false) AS INT)" for p in predicates)
+        return table.withColumn("_hits", F.expr(hits)).withColumn("_hits", F.explode(F.array_repeat(F.lit(1), F.col("_hits")))).drop("_hits")
+
+    written = {r.table: r.rows for r in jobs.load_database(spark, scratch, {"url": "made-up"}, read).collect()}
+    assert ranges["samples"] == 90 and ranges["species"] == 0
+    assert written == {n: spark.read.parquet(os.path.join(source, f"{n}.parquet")).count() for n in written} and len(written) == 4
+    assert jobs.total_observations(spark, scratch).first() == jobs.total_observations(spark, source).first()

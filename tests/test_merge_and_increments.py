@@ -1,8 +1,10 @@
 """Upserts keep the latest version, are idempotent and survive a stop between writes."""
 
 import datetime as dt
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from plumage.operators import increments, merge
@@ -18,29 +20,60 @@ def rows(df):
     return sorted(map(tuple, df.select("id", "v", "ts").collect()), key=lambda r: (r[0] is None, r[0] or ""))
 
 
+OLD = [("a", "a1", T(2014, 1, 1)), ("b", "b1", T(2014, 1, 1)), ("a", "a0", T(2013, 1, 1))]
+BATCH = [("a", "a2", T(2016, 1, 1)), ("b", "b0", T(2012, 1, 1)), ("c", "c1", T(2016, 1, 1)), ("c", "c1", T(2016, 1, 1))]
+MERGED = [("a", "a2", T(2016, 1, 1)), ("b", "b1", T(2014, 1, 1)), ("c", "c1", T(2016, 1, 1))]
+
+
+def upsert(spark, target, values):
+    merge.upsert_latest(spark, target, spark.createDataFrame(values, SCHEMA), ["id"], "ts")
+
+
 def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     target = os.path.join(scratch, "t")
-    old = spark.createDataFrame([("a", "a1", T(2014, 1, 1)), ("b", "b1", T(2014, 1, 1)), ("a", "a0", T(2013, 1, 1))], SCHEMA)
-    merge.create_table(old, target, ["id"], "ts", buckets=4)
-    batch = spark.createDataFrame(
-        [("a", "a2", T(2016, 1, 1)), ("b", "b0", T(2012, 1, 1)), ("c", "c1", T(2016, 1, 1)), ("c", "c1", T(2016, 1, 1))],
-        SCHEMA,
-    )
-    merge.upsert_latest(spark, target, batch, ["id"], "ts", buckets=4)
-    want = [("a", "a2", T(2016, 1, 1)), ("b", "b1", T(2014, 1, 1)), ("c", "c1", T(2016, 1, 1))]
-    assert rows(merge.read_table(spark, target)) == want
-    merge.upsert_latest(spark, target, batch, ["id"], "ts", buckets=4)
-    assert rows(merge.read_table(spark, target)) == want
+    upsert(spark, target, OLD)
+    for _ in range(2):
+        upsert(spark, target, BATCH)
+        assert rows(merge.read_table(spark, target)) == MERGED
 
 
-def test_unapplied_staging_is_applied_before_the_next_merge(spark, scratch):
+def test_an_empty_first_batch_makes_an_empty_table(spark, scratch):
     target = os.path.join(scratch, "t")
-    merge.create_table(spark.createDataFrame([("a", "a1", T(2014, 1, 1))], SCHEMA), target, ["id"], "ts", buckets=2)
-    # A merge that stopped after writing its staging table but before applying it.
-    staged = merge.with_bucket(spark.createDataFrame([("a", "a2", T(2015, 1, 1))], SCHEMA), ["id"], 2)
-    staged.write.parquet(target + "__staging")
-    merge.upsert_latest(spark, target, spark.createDataFrame([("z", "z1", T(2015, 1, 1))], SCHEMA), ["id"], "ts", buckets=2)
-    assert rows(merge.read_table(spark, target)) == [("a", "a2", T(2015, 1, 1)), ("z", "z1", T(2015, 1, 1))]
+    upsert(spark, target, [])
+    assert rows(merge.read_table(spark, target)) == []
+    upsert(spark, target, BATCH[:1])
+    assert rows(merge.read_table(spark, target)) == BATCH[:1]
+
+
+def test_a_merge_leaves_written_parts_alone_and_others_keys_are_refused(spark, scratch):
+    target = os.path.join(scratch, "t")
+    upsert(spark, target, OLD)
+    first = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{target}/part-*/*")}
+    upsert(spark, target, BATCH)
+    assert first.items() <= {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{target}/part-*/*")}.items()
+    with pytest.raises(ValueError):
+        merge.upsert_latest(spark, target, spark.createDataFrame(BATCH, SCHEMA), ["v"], "ts")
+
+
+def test_a_part_left_incomplete_is_never_read(spark, scratch):
+    target = os.path.join(scratch, "t")
+    upsert(spark, target, OLD)
+    # As a merge leaves it that stopped before its part was complete.
+    spark.createDataFrame([("a", "half", T(2020, 1, 1))], SCHEMA).write.parquet(f"{target}/part-00000001")
+    os.remove(f"{target}/part-00000001/_SUCCESS")
+    upsert(spark, target, BATCH)
+    assert rows(merge.read_table(spark, target)) == MERGED
+    assert [p.rsplit("/", 1)[-1] for p in merge.replaced_parts(spark, target)] == ["part-00000001"]
+
+
+def test_small_parts_are_merged_now_and_then(spark, scratch):
+    target = os.path.join(scratch, "t")
+    for i in range(2 * merge.MERGE_PARTS):
+        upsert(spark, target, [("a", f"a{i}", T(2014, 1, 1 + i)), (f"k{i}", "v", T(2014, 1, 1))])
+    read = merge.read_table(spark, target)
+    assert len({f.rsplit("/", 2)[-2] for f in read.inputFiles()}) < merge.MERGE_PARTS
+    assert len(rows(read)) == 2 * merge.MERGE_PARTS + 1
+    assert rows(read)[0][1] == f"a{2 * merge.MERGE_PARTS - 1}"
 
 
 def _direct_counts(t):
@@ -83,3 +116,14 @@ def test_increment_totals_equal_direct_counts(spark, scratch):
         (None, None): 1,
     }
     assert got == _direct_counts(t)
+
+
+def test_days_without_scoped_records_count_as_applied_and_null_keys_are_refused(spark, scratch):
+    t = edge_tables(spark)
+    labelled = t.samples.withColumn("batch", F.lit("2015-01-01"))
+    increments.apply_batches(spark, t.with_samples(labelled), labelled, scratch)
+    beyond = labelled.withColumn("batch", F.lit("2015-01-02")).withColumn("SAMPLING_EVENT_IDENTIFIER", F.lit("S-unknown"))
+    increments.apply_batches(spark, t, beyond, scratch)
+    assert {r.batch for r in increments.applied_batches(spark, scratch).collect()} == {"2015-01-01", "2015-01-02"}
+    with pytest.raises(ValueError):
+        increments.apply_batches(spark, t, labelled.withColumn("batch", F.lit(None).cast("string")), scratch)

@@ -92,3 +92,25 @@ def test_anomaly_flags_match_brute_force(spark):
     assert want["OBS-alaska"] == "rare_in_state"
     assert want["OBS-winter"] == "rare_in_season"
     assert want["OBS-nostate-winter"] == "rare_in_season"
+
+
+def test_reporting_model_finds_a_planted_signal(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(4000):
+        # Made-up visits: long ones report a hybrid far more often, and one state makes longer visits.
+        state = rnd.choice(["US-NY", "US-CA"])
+        minutes = rnd.choice([10, 60, 240] if state == "US-NY" else [10, 10, 60])
+        seen = int(rnd.random() < {10: 0.05, 60: 0.2, 240: 0.6}[minutes])
+        rows.append((f"S{i}", state, dt.date(2015, 1 + i % 12, 5), seen, minutes, 1.0, 1, "Traveling", 40.0, -100.0))
+    schema = (
+        "SAMPLING_EVENT_IDENTIFIER string, STATE_PROVINCE string, OBSERVATION_DATE date, has_hybrid int, DURATION_MINUTES int, "
+        "EFFORT_DISTANCE_KM double, NUMBER_OBSERVERS int, PROTOCOL_TYPE string, LATITUDE double, LONGITUDE double"
+    )
+    out, auc = models.reporting_model(models.reporting_features(spark.createDataFrame(rows, schema)))
+    rates = {r.STATE_PROVINCE: r for r in out.collect()}
+    assert auc > 0.7
+    assert all(abs(r.observed_rate - r.modelled_rate) < 0.03 for r in rates.values())
+    # At equal effort the states differ much less than observed.
+    observed = rates["US-NY"].observed_rate - rates["US-CA"].observed_rate
+    assert abs(rates["US-NY"].standard_effort_rate - rates["US-CA"].standard_effort_rate) < observed / 2

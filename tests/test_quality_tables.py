@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from plumage import jobs
 from plumage.operators import quality
 from plumage.plans.scope import Tables
@@ -71,3 +73,16 @@ def test_saved_results_follow_the_input_tables(spark, scratch):
     assert jobs.saved_folder(spark, "taxon_counts", d) != first
     after = jobs.taxon_count_checkpoint(spark, d).agg({"N": "sum"}).first()[0]
     assert after > before
+
+
+def test_counts_and_times_before_a_line_break_are_not_valid(spark):
+    import pytest
+
+    from plumage.functions.counts import bird_number, is_valid_count
+    from plumage.operators.quality import CLOCK_TIME
+
+    df = spark.createDataFrame([("12",), ("12\n",), ("X",), ("07:30:00",), ("07:30:00\n",)], "c string")
+    found = df.select(is_valid_count("c"), bird_number("c"), F.col("c").rlike(CLOCK_TIME)).collect()
+    assert [tuple(r) for r in found] == [(True, 12, False), (False, None, False), (True, None, False), (False, None, True), (False, None, False)]
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        spark.createDataFrame([("9" * 20,)], "c string").select(bird_number("c")).collect()

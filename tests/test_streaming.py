@@ -24,9 +24,9 @@ def test_latest_records_survive_restarts(spark, scratch):
     landing, target, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     for stage in ([3, 0], [2], [1]):
         _stage(t.samples, landing, 4, stage)
-        records.run_latest_records(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt, buckets=4)
+        records.run_latest_records(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt)
     # A restart with nothing new changes nothing.
-    records.run_latest_records(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt, buckets=4)
+    records.run_latest_records(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt)
     cols = ["GLOBAL_UNIQUE_IDENTIFIER", "TAXONOMIC_ORDER", "OBSERVATION_COUNT", "LAST_EDITED_DATE"]
     got = sorted(map(tuple, read_table(spark, target).select(*cols).collect()))
     want = sorted(map(tuple, latest_samples(t.samples).select(*cols).collect()))
@@ -64,3 +64,18 @@ def test_daily_counts_equal_batch(spark, scratch):
         for r in j.groupBy("OBSERVATION_DATE").agg(F.count("*"), F.count_distinct("SAMPLING_EVENT_IDENTIFIER")).collect()
     }
     assert got == want
+
+
+def test_a_restart_knows_the_visits_added_since(spark, scratch):
+    t = Tables.read(spark, tables_dir("sf0.001"))
+    landing, target, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    early = F.pmod(F.xxhash64("SAMPLING_EVENT_IDENTIFIER"), F.lit(2)) == 0
+    before = Tables(**{**t.__dict__, "checklists": t.checklists.where(early)})
+    t.samples.where(early).write.parquet(os.path.join(landing, "a"))
+    records.run_hybrid_counts(spark, records.sample_stream(spark, os.path.join(landing, "*")), before, target, ckpt)
+    t.samples.where(~early).write.parquet(os.path.join(landing, "b"))
+    records.run_hybrid_counts(spark, records.sample_stream(spark, os.path.join(landing, "*")), t, target, ckpt)
+    got = {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in read_table(spark, target).collect()}
+    batch = counts.hybrid_counts(taxon_category_counts(t, taxa=taxa_where(t, counts.is_hybrid())))
+    assert got == {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in batch.collect()}
+    assert not [p for p in os.listdir(scratch) if "__visits" in p]
