@@ -2,8 +2,9 @@
 
 Pigeonhole matching: an item that may differ in ``k`` edits is split into
 ``k + 1`` pieces, so any occurrence holds at least one piece unchanged.  All
-pieces are searched at once in every document, and around each hit the whole
-item is verified by Myers' bit-parallel edit distance.
+pieces are searched at once in every document.  Pieces are short, so a hit is
+first verified together with its neighbours, which rules out most of them; around
+the others the whole item is verified.  Both use Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.1
-MIN_PIECE = 12
+GROUP_PIECES = 2
 BLOCK_CHARS = 1_000_000
 COLUMNS = "doc_id long, item_id long, distance int, start long, end long"
 
@@ -28,12 +29,8 @@ def normal_form(text: str | None) -> str:
 
 
 def edit_budget(length: int, error_share: float = ERROR_SHARE) -> int:
-    """How many edits an item of ``length`` characters may have.
-
-    Short items get fewer, so that no piece is shorter than ``MIN_PIECE``
-    characters.
-    """
-    return max(0, min(int(length * error_share), length // MIN_PIECE - 1))
+    """How many edits an item of ``length`` characters may have."""
+    return int(length * error_share)
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -42,6 +39,22 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def piece_groups(offsets: list[int], length: int) -> list[tuple[int, int, int]]:
+    """For each piece the ``(start, end, edits)`` of the group of neighbours that it is verified with.
+
+    A group of ``m`` pieces may have ``m - 1`` edits.  If every group had more,
+    the item would have at least as many edits as pieces, which is over its
+    budget; so any occurrence has a group within its edits, and in that group an
+    unchanged piece.
+    """
+    out = []
+    for first in range(0, len(offsets), GROUP_PIECES):
+        size = len(offsets[first : first + GROUP_PIECES])
+        end = offsets[first + size] if first + size < len(offsets) else length
+        out += [(offsets[first], end, size - 1)] * size
+    return out
+
+
 def pattern_masks(item: str) -> dict[str, int]:
     """For each character the positions of the item that hold it, as bits."""
     masks: dict[str, int] = defaultdict(int)
@@ -50,14 +63,17 @@ def pattern_masks(item: str) -> dict[str, int]:
     return dict(masks)
 
 
-def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]:
-    """The least edit distance of the item to any substring of ``text``, and where the first such ends."""
+def best_match(masks: dict[str, int], length: int, text: str, skip: int = 0) -> tuple[int, int]:
+    """The least edit distance of the item to any substring of ``text``, and where the first such ends.
+
+    Only the ``length`` characters of the item after the first ``skip`` count.
+    """
     ones = (1 << length) - 1
     top = 1 << (length - 1)
     up, down, distance = ones, 0, length
     best, end = length, 0
     for i, c in enumerate(text, 1):
-        match = masks.get(c, 0)
+        match = masks.get(c, 0) >> skip & ones
         zero = (((match & up) + up) ^ up) | match | down
         right_up = down | (ones & ~(zero | up))
         right_down = up & zero
@@ -86,8 +102,10 @@ class ItemSearch:
                 continue
             budget = edit_budget(len(text), error_share)
             self.items[item_id] = (text, budget, pattern_masks(text))
-            for offset, piece in pieces(text, budget):
-                found[piece].append((item_id, offset))
+            parts = pieces(text, budget)
+            groups = piece_groups([offset for offset, _ in parts], len(text))
+            for (offset, piece), group in zip(parts, groups, strict=True):
+                found[piece].append((item_id, offset, *group))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -104,8 +122,13 @@ class ItemSearch:
         text = normal_form(text)
         starts = defaultdict(set)
         for last, (size, places) in self.automaton.iter(text):
-            for item_id, offset in places:
-                starts[item_id].add(last - size + 1 - offset)
+            for item_id, offset, first, end, edits in places:
+                start = last - size + 1 - offset
+                if edits:
+                    near = text[max(0, start + first - edits) : start + end + edits]
+                    if best_match(self.items[item_id][2], end - first, near, first)[0] > edits:
+                        continue
+                starts[item_id].add(start)
         out = []
         for item_id, places in starts.items():
             item, budget, masks = self.items[item_id]

@@ -165,6 +165,7 @@ def edit_distance_within(item, text):
 
 
 def test_leaks_match_brute_force():
+    """Every item within 10% of its length in edits is found, and no other."""
     r = random.Random(2)
     items = [(i, made_up.sentence(r, 15)) for i in range(4)]
     search = decontamination.ItemSearch(items)
@@ -176,7 +177,20 @@ def test_leaks_match_brute_force():
         text = decontamination.normal_form(made_up.sentence(r, 5) + " " + "".join(item) + " " + made_up.sentence(r, 5))
         found = {i: d for i, d, _, _ in search.matches(text)}
         expected = {i: edit_distance_within(t, text) for i, t in items}
-        assert found == {i: d for i, d in expected.items() if d <= decontamination.edit_budget(len(items[i][1]))}
+        assert found == {i: d for i, d in expected.items() if 10 * d <= len(items[i][1])}
+
+
+@pytest.mark.parametrize("length", [9, 10, 25, 95, 233, 1000])
+def test_leaks_with_a_tenth_of_the_characters_changed(length):
+    """Changes are spread evenly, which leaves the shortest unchanged pieces."""
+    item = made_up.sentence(random.Random(length), length)[:length].replace(" ", "-")
+    search = decontamination.ItemSearch([(1, item)])
+    for edits in (length // 10, length // 10 + 1):
+        changed = list(item)
+        for k in range(edits):
+            changed[(2 * k + 1) * length // (2 * edits)] = "#"
+        found = [(i, d) for i, d, _, _ in search.matches(f"before {''.join(changed)} after")]
+        assert found == ([(1, edits)] if 10 * edits <= length else [])
 
 
 def test_leaks_in_blocks(spark):
