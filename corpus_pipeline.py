@@ -19,6 +19,9 @@ from plumage.llm.quality_classifier import quality_scores
 from plumage.llm.queries import tokenizer_path
 from plumage.llm.repeated_passages import remove_repeated_passages
 
+# Documents whose word shingles are this similar count as copies.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``gone``; rows without id stay."""
@@ -33,7 +36,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates, and one row of each id kept."""
-    found = near_duplicates(docs)
+    found = near_duplicates(docs, percent=NEAR_PERCENT)
     kept = _without(docs, found.where("not kept"))
     repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():

@@ -13,6 +13,7 @@ union-find joins them within a bucket and label propagation across buckets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from plumage.operators.complexes import connected_components
 SLOTS = 64
 BAND_ROWS = 4
 SIMILARITY_PERCENT = 85
+MISS_CHANCE = 1e-5
 CHUNK_SHINGLES = 200_000
 BLOCK_SHINGLES = 1_000_000
 BATCH_BYTES = 4 << 20
@@ -83,6 +85,12 @@ def signatures(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     return np.concatenate(out) if out else np.empty((0, slots), np.uint64)
 
 
+def slots_for(percent: int, rows: int = BAND_ROWS) -> int:
+    """The fewest slots whose bands miss a pair of ``percent`` similarity with at most ``MISS_CHANCE``."""
+    same = (percent / 100) ** rows
+    return rows * (math.ceil(math.log(MISS_CHANCE) / math.log1p(-same)) if same < 1 else 1)
+
+
 def band_keys(signature: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
     """One 64-bit key per band of ``rows`` slots; bands never share keys but by chance."""
     bands = signature.reshape(len(signature), -1, rows)
@@ -92,12 +100,12 @@ def band_keys(signature: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 256):
             batch = whole.slice(start, 256)
             sets = [shingle_hashes(t.as_py()) for t in batch.column(1)]
-            keys = band_keys(signatures(sets))
+            keys = band_keys(signatures(sets, slots))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -189,34 +197,35 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(rows)
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for table in groups(batches, "key", "low", "high"):
         found = dict(zip(table.column("node").to_pylist(), table.column("shingles"), strict=True))
         if len(found) < 2:
             continue
         nodes = np.array(list(found), np.int64)
-        first = link_sets([np.frombuffer(s.as_buffer(), np.uint64) for s in found.values()])
+        first = link_sets([np.frombuffer(s.as_buffer(), np.uint64) for s in found.values()], percent)
         moved = first != np.arange(len(nodes))
         yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[first[moved]])], ["a", "b"])
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
     Two documents are linked when their sets of five-word shingles (A-Z in
-    lower case) have a Jaccard similarity of at least 0.85; ``component_id`` is
+    lower case) have a Jaccard similarity of at least ``percent``; ``component_id`` is
     the least ``doc_id`` that links lead to and ``kept`` marks that document.
     With fewer than five words the whole text is one shingle.  Null texts and
     texts without words are linked with nothing, nor are rows without id.
     Repeated rows share their id's component.
 
-    With 16 bands of 4 slots a pair at the threshold is missed with a
-    probability below one in 100,000.
+    Signatures get as many bands of 4 slots as it takes to miss a pair at the
+    threshold with a probability below one in 100,000: 16 at 85%, 22 at 80%.
     """
+    slots = slots_for(percent)
     spark = documents.sparkSession
     work = Workspace(spark, "near-duplicates")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = work.save(rows.mapInArrow(_signed, "doc_id long, n_shingles long, digest binary, bands array<long>"), "signed")
+    signed = work.save(rows.mapInArrow(lambda x: _signed(x, slots), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signed")
     sets = work.save(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("digest")
@@ -249,7 +258,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .mapInArrow(_placed, "key long, low int, high int, node long, shingles binary")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
-        .mapInArrow(_linked, "a long, b long")
+        .mapInArrow(lambda x: _linked(x, percent), "a long, b long")
     )
     links = work.save(edges, "links")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node"))

@@ -76,4 +76,4 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, folder, "documents"), percent=85)

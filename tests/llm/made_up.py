@@ -46,8 +46,8 @@ def word_shingles(text: str | None) -> frozenset:
     return frozenset(zip(*(words[k:] for k in range(5)), strict=False))
 
 
-def components(rows) -> dict[int, int]:
-    """The least id reachable by links of at least 0.85 between full shingle sets."""
+def components(rows, percent: int = 85) -> dict[int, int]:
+    """The least id reachable by links of at least ``percent`` between full shingle sets."""
     sets = [(i, word_shingles(t)) for i, t in rows if i is not None]
     parent = {i: i for i, _ in sets}
 
@@ -59,7 +59,7 @@ def components(rows) -> dict[int, int]:
     for a, s in sets:
         for b, t in sets:
             common = len(s & t)
-            if common and 100 * common >= 85 * len(s | t):
+            if common and 100 * common >= percent * len(s | t):
                 x, y = root(a), root(b)
                 parent[max(x, y)] = min(x, y)
     return {i: root(i) for i in parent}

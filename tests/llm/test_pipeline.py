@@ -29,3 +29,13 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
     assert set(cut) - set(clean) == {1000}
     packed = corpus_pipeline.run(spark, scratch)
     assert {x.doc_id for x in packed.select("doc_id").distinct().collect()} == set(clean)
+
+
+def test_copies_of_four_fifths_similarity_go(spark, scratch):
+    words = [f"w{i}" for i in range(95)]
+    changed = [*words[:86], *(f"x{i}" for i in range(9))]
+    texts = [(1, " ".join(words)), (2, " ".join(changed))]
+    a, b = (made_up.word_shingles(t) for _, t in texts)
+    assert 80 * len(a | b) <= 100 * len(a & b) < 85 * len(a | b)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, made_up.documents(spark, texts), scratch)
+    assert [x.doc_id for x in kept.collect()] == [1]

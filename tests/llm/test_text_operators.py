@@ -263,7 +263,8 @@ def test_token_counts_match_whole_texts(spark):
     assert all(x.over_limit == (x.n_tokens > 4096) for x in found)
 
 
-def test_near_duplicates_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, percent):
     """Small blocks make the large groups go through pairs of chunks."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)
     r = random.Random(6)
@@ -275,12 +276,18 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
             for at in r.sample(range(120), r.randint(0, 5)):
                 own[at] = made_up.sentence(r, 1)
             rows.append((1000 + 100 * group + k, " ".join(own)))
-    expected = made_up.components(rows)
-    found = near_duplicates.near_duplicates(made_up.documents(spark, rows)).collect()
+    expected = made_up.components(rows, percent)
+    found = near_duplicates.near_duplicates(made_up.documents(spark, rows), percent).collect()
     assert {x.doc_id: x.component_id for x in found} == expected
     assert all(x.kept == (x.doc_id == x.component_id) for x in found)
 
 
+def test_bands_rarely_miss_pairs_at_the_threshold():
+    for percent in (80, 85):
+        bands = near_duplicates.slots_for(percent) // near_duplicates.BAND_ROWS
+        assert (1 - (percent / 100) ** 4) ** bands < 1e-5
+
+
 def test_signatures_estimate_similarity():
     r = np.random.default_rng(1)
     for n in (3, 80, 2000):
