@@ -1,7 +1,7 @@
 """Licence scan by canonical digests.
 
 A text and every known licence are brought to one canonical form by the same
-Spark expressions: lower case, no copyright lines, no punctuation, one spelling
+Spark expressions: lower case, no copyright statements, no punctuation, one spelling
 for equivalent words, single spaces.  Entire texts are then looked up by the
 SHA-256 digest of that form.  Since many documents carry a licence as a line
 of its own, each line is looked up as an entire text too.
@@ -14,7 +14,20 @@ from pyspark.sql import functions as F
 
 from plumage.llm.licence_texts import KNOWN_LICENCES
 
-COPYRIGHT_LINE = r"(?m)^[ \t/*#;.-]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+# After "copyright" these words go on with a sentence of the licence; any others name a year or a holder.
+SENTENCE_WORDS = (
+    r"notices?|holders?|owners?|ownership|laws?|licen[cs]es?|interests?|permissions?|statements?|disclaimers?|treaty|"
+    r"treaties|protection|status|doctrines|resulting|and|or|of|on|in|to|for|if|is|are|as|the (?:software|library|program|work)"
+)
+YEAR = r"[\[<{]?(?:\d{4}|yyyy|year)\b"
+# "(c)" also numbers clauses, so it needs a year or has to stand in a short paragraph of its own.
+COPYRIGHT_LINE = (
+    r"(?m)^[ \t/*#;.-]*(?:"
+    rf"copyright[ \t:,]*(?:\(c\)|©|{YEAR})|copyright[ \t:]+(?!(?:{SENTENCE_WORDS})\b)\S|"
+    rf"©|\(c\)[ \t]*(?:copyright[ \t]|{YEAR})|\(c\)[^\n]*\b(?:19|20)\d\d\b|"
+    r"\(c\)[^\n]{1,60}(?=\r?\n[ \t/*#;.-]*(?:\r?\n|all rights reserved)|\s*\z)|"
+    r"all rights reserved)[^\n]*$"
+)
 # Spellings that licence matching treats as equal; the right one is used.
 EQUIVALENT = {
     "licence": "license",

@@ -1,6 +1,8 @@
 import hashlib
 import os
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -74,6 +76,25 @@ def test_licence_spellings_lines_and_whole_texts(spark):
     assert found == {(1, "MIT", "text"), (2, "MIT", "line"), (4, "MIT", "text")}
 
 
+def test_licences_with_lines_wrapped_anywhere(spark):
+    """Sentences stay whole where a line begins with the word copyright; statements of years and holders go."""
+    statements = [
+        "Copyright (c) 2020 Someone", "copyright 1999-2003 someone", "Copyright The Example Authors", "(c) Example Ltd",
+        "© 2020 Someone\nAll rights reserved.", "# Copyright: Example Ltd", "(C) Copyright 2001, Someone", "Copyright [yyyy] [name]",
+    ]
+    rows, names = [], []
+    for name, text in licences.KNOWN_LICENCES:
+        for k, width in enumerate((50, 60, 65, 70, 72, 75, 79, 10_000)):
+            paragraphs = [
+                p if re.search(r"(?im)^\W*copyright \(c\)|^\W*copyright \[", p) else textwrap.fill(" ".join(p.split()), width, break_on_hyphens=False)
+                for p in re.split(r"\n\s*\n", text)
+            ]
+            rows.append((len(rows), "\n\n".join([statements[k], *paragraphs])))
+            names.append((name, width))
+    found = {x.doc_id: x.licence for x in licences.licence_matches(made_up.documents(spark, rows)).where("scope = 'text'").collect()}
+    assert [n for i, n in enumerate(names) if found.get(i) != n[0]] == []
+
+
 def test_licence_scan_runs_no_python(spark):
     plan = licences.licence_matches(made_up.documents(spark))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
