@@ -1,8 +1,16 @@
 """Known licence texts and notices, by SPDX identifier.
 
-Public texts as their authors publish them, without copyright lines.
+Public texts as their authors publish them. Short ones stand here without
+copyright lines; ``licence_files`` holds the long ones, one file per identifier.
 """
 
+from __future__ import annotations
+
+from importlib import resources
+
+# What follows this line in a licence tells how to apply it, and is often left out.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
     "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
@@ -35,6 +43,20 @@ _BSD_TAIL = (
     "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """The licences in ``licence_files``, also as they read without the part on how to apply them."""
+    out = []
+    for file in sorted(resources.files("plumage.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        out.append((name, text))
+        terms, last, _ = text.partition(LAST_TERM)
+        if last:
+            out += [(name, terms), (name, terms + last)]
+    return out
+
+
 KNOWN_LICENCES = [
     (
         "MIT",
@@ -77,4 +99,5 @@ KNOWN_LICENCES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    *whole_texts(),
 ]

@@ -32,16 +32,19 @@ COPYRIGHT_LINE = (
 EQUIVALENT = {
     "licence": "license",
     "licenced": "licensed",
-    "sub-license": "sublicense",
-    "sub license": "sublicense",
-    "non-commercial": "noncommercial",
-    "copyright owner": "copyright holder",
-    "per cent": "percent",
     "merchantibility": "merchantability",
     "acknowledgement": "acknowledgment",
     "https://": "http://",
     "&": " and ",
 }
+# The same for phrases, which a line may end within; the gap goes behind or stays.
+GAP = r"([\s/*#;-]+)"
+EQUIVALENT_PHRASES = {
+    rf"sub{GAP}(license\w*)": "sub$2$1",
+    rf"non{GAP}(commercial\w*)": "non$2$1",
+    rf"per{GAP}(cent\w*)": "per$2$1",
+    f"copyright{GAP}owner": "copyright$1holder",
+}
 
 
 def canonical_lines(text: Column) -> Column:
@@ -49,6 +52,8 @@ def canonical_lines(text: Column) -> Column:
     out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
     for spelling, used in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(used))
+    for phrase, used in EQUIVALENT_PHRASES.items():
+        out = F.regexp_replace(out, phrase, used)
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
@@ -78,16 +83,17 @@ def licence_matches(documents: DataFrame, known: DataFrame | None = None) -> Dat
     is reported as ``text`` only.  Null and empty texts match nothing; repeated
     documents are reported each.
 
-    Only lines as long as some known text are digested, which skips no match.
+    Only texts and lines exactly as long as some known text are digested, which
+    skips no match.
     """
     spark = documents.sparkSession
     digests = known_digests(default_licences(spark) if known is None else known)
-    least, most = digests.agg(F.min("size"), F.max("size")).first()
+    sizes = [x["size"] for x in digests.select("size").distinct().collect()]
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), canonical_lines(F.col("text")).alias("lines"))
     whole = F.struct(F.lit(None).cast("int").alias("line"), F.array_join("lines", " ").alias("form"))
     single = F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>"))
     units = F.concat(F.array(whole), F.transform(single, lambda x, i: F.struct(i.alias("line"), x.alias("form"))))
-    fitting = F.filter(units, lambda u: F.length(u["form"]).between(F.lit(least), F.lit(most)))
+    fitting = F.filter(units, lambda u: F.length(u["form"]).isin(sizes))
     found = rows.select("doc_id", F.inline(fitting))
     return found.withColumn("digest", F.sha2("form", 256)).join(digests.select("digest", "licence"), "digest").select(
         "doc_id", "licence", F.when(F.col("line").isNull(), "text").otherwise("line").alias("scope"), "line", "digest"

@@ -86,7 +86,7 @@ def test_licences_with_lines_wrapped_anywhere(spark):
     for name, text in licences.KNOWN_LICENCES:
         for k, width in enumerate((50, 60, 65, 70, 72, 75, 79, 10_000)):
             paragraphs = [
-                p if re.search(r"(?im)^\W*copyright \(c\)|^\W*copyright \[", p) else textwrap.fill(" ".join(p.split()), width, break_on_hyphens=False)
+                p if re.search(r"(?im)^\W*copyright \(c\)|^\W*copyright \[", p) else textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False)
                 for p in re.split(r"\n\s*\n", text)
             ]
             rows.append((len(rows), "\n\n".join([statements[k], *paragraphs])))
@@ -95,6 +95,22 @@ def test_licences_with_lines_wrapped_anywhere(spark):
     assert [n for i, n in enumerate(names) if found.get(i) != n[0]] == []
 
 
+def test_equivalent_phrases_across_lines(spark):
+    known = spark.createDataFrame([("x", "May be sublicensed by the copyright holders at ten percent.")], "licence string, text string")
+    rows = [(1, "May be sub-\nlicensed by the copyright\nowners at ten per\n# cent."), (2, "May be sub-licensed by the copyright owners at ten per cent.")]
+    found = licences.licence_matches(made_up.documents(spark, rows), known).collect()
+    assert sorted((x.doc_id, x.scope) for x in found) == [(1, "text"), (2, "text")]
+
+
+def test_long_licences_as_whole_documents(spark):
+    wanted = {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"}
+    texts = [(n, t) for n, t in licences.KNOWN_LICENCES if n in wanted and len(t) > 5000]
+    assert {n for n, _ in texts} == wanted
+    rows = [(i, t.replace("\n", "\r\n")) for i, (_, t) in enumerate(texts)]
+    found = {x.doc_id: x.licence for x in licences.licence_matches(made_up.documents(spark, rows)).where("scope = 'text'").collect()}
+    assert found == {i: n for i, (n, _) in enumerate(texts)}
+
+
 def test_licence_scan_runs_no_python(spark):
     plan = licences.licence_matches(made_up.documents(spark))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
