@@ -78,6 +78,7 @@ def test_licence_spellings_lines_and_whole_texts(spark):
 
 def test_licences_with_lines_wrapped_anywhere(spark):
     """Sentences stay whole where a line begins with the word copyright; statements of years and holders go."""
+    # Made-up copyright statements.
     statements = [
         "Copyright (c) 2020 Someone", "copyright 1999-2003 someone", "Copyright The Example Authors", "(c) Example Ltd",
         "© 2020 Someone\nAll rights reserved.", "# Copyright: Example Ltd", "(C) Copyright 2001, Someone", "Copyright [yyyy] [name]",
@@ -219,7 +220,7 @@ def test_leaks_match_brute_force():
 
 @pytest.mark.parametrize("length", [9, 10, 25, 95, 233, 1000])
 def test_leaks_with_a_tenth_of_the_characters_changed(length):
-    """Changes are spread evenly, which leaves the shortest unchanged pieces."""
+    """Made-up text, changed on purpose at even distances, which leaves the shortest unchanged pieces."""
     item = made_up.sentence(random.Random(length), length)[:length].replace(" ", "-")
     search = decontamination.ItemSearch([(1, item)])
     for edits in (length // 10, length // 10 + 1):
