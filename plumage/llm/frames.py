@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumage.session import shared_folder
 
@@ -45,6 +46,23 @@ class Workspace:
                 self._made.discard(name)
 
 
+def text_blocks(items: DataFrame, key: str, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+    """The distinct ``(key, text)`` of ``items`` in blocks of at most ``block_chars`` characters, or of one item.
+
+    Null texts are left out.  The caller holds one block at a time.
+    """
+    block, size = [], 0
+    rows = items.select(F.col(key).cast("long").alias("key"), "text").where("text is not null").distinct()
+    for row in rows.toLocalIterator():
+        if block and size + len(row["text"]) > block_chars:
+            yield block
+            block, size = [], 0
+        block.append((row["key"], row["text"]))
+        size += len(row["text"])
+    if block:
+        yield block
+
+
 def groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """The rows of each key in turn, from batches sorted by ``keys``.
 

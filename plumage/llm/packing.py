@@ -38,7 +38,9 @@ SEQUENCE_TOKENS = 2048
 PACKET_TOKENS = 512
 SHARD_DOCUMENTS = 20_000
 END_ID = 1
+LONG_SPACE = 10_000
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 PACKED = pa.schema(
     [("doc_id", pa.int64()), ("source", pa.string())]
     + [(n, pa.int64()) for n in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
@@ -59,8 +61,9 @@ class TextEncoder:
 
     For a byte-level vocabulary whose merges are numbered in order, the same
     vocabulary is given to ``tiktoken``, which finds the same ids about five
-    times faster.  Other tokenizers, and texts that hold a special token's
-    name, are encoded by ``tokenizers``.
+    times faster.  Other tokenizers, texts that hold a special token's name
+    and texts with very long white space, for which ``tiktoken`` runs out of
+    stack, are encoded by ``tokenizers``.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -79,13 +82,32 @@ class TextEncoder:
                 ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in added}
                 self._fast = tiktoken.Encoding("same", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
+    def _ids(self, text: str) -> list[int]:
+        if self._fast and not (len(text) > LONG_SPACE and _LONG_SPACE.search(text)):
+            return self._fast.encode_ordinary(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, text: str) -> bytes:
-        if self._fast and not self._special.search(text):
-            ids = self._fast.encode_ordinary(text)
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        """The ids as packed integers; a special token's name gives that token."""
+        self._tokenizer.encode_special_tokens = False
+        special = self._special.search(text)
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids if special else self._ids(text)
         return np.fromiter(ids, self.dtype, len(ids)).tobytes()
 
+    def plain_ids(self, text: str) -> list[int]:
+        """The ids with special tokens' names taken as ordinary text."""
+        self._tokenizer.encode_special_tokens = True
+        return self._ids(text)
+
+    @property
+    def splits_at_spaces(self) -> bool:
+        """Whether no token crosses from one word to the next at a single space."""
+        return self._fast is not None
+
+    def tokens(self) -> list[str]:
+        """Each id's entry in the vocabulary."""
+        return [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
+
 
 @functools.lru_cache(maxsize=2)
 def load_encoder(tokenizer_file: str) -> TextEncoder:

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.llm.decontamination import contaminated
+from plumage.llm.lexical_search import rank_documents
 from plumage.llm.licences import licence_matches
+from plumage.llm.mixing import mix_documents
 from plumage.llm.near_duplicates import near_duplicates
 from plumage.llm.packing import pack_documents
 from plumage.llm.quality_classifier import quality_scores
 from plumage.llm.quality_rules import apply_quality_rules
 from plumage.llm.repeated_passages import remove_repeated_passages
+from plumage.llm.token_alignment import align_tokens
 from plumage.llm.token_counts import token_counts
 from plumage.llm.toxicity import toxicity_scores
 from plumage.llm.warc import archive_round_trip
@@ -77,3 +80,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def best_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    mixed = mix_documents(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_token_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document."""
+    return align_tokens(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
