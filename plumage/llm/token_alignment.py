@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import itertools
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,7 +35,7 @@ PIECE_ENDS = 1 << 16
 BATCH_BYTES = 1 << 20
 PART_CHARS = 1 << 12
 CHANGED = -1
-MEMO_WORDS = 200_000
+MEMO_WORDS = 60_000
 CHUNK_LINKS = 1_500_000
 PAIR_BASE = 1 << 32  # a pair is the first id times this plus the second
 
@@ -89,7 +89,7 @@ def merged_ends(a: np.ndarray, b: np.ndarray, piece_ends: int = PIECE_ENDS):
 
 
 class _WordIds(dict):
-    """The ids of words with a space in front, found once per word; ``CHANGED`` if they don't give its bytes back."""
+    """The packed ids of words with a space in front, found once per word; ``CHANGED`` if they don't give its bytes back."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
         self._encode, self._tokens = encode, tokens
@@ -100,8 +100,8 @@ class _WordIds(dict):
         new = [word for word in set(words) if word not in self]
         for word, ids in zip(new, self._encode(new), strict=True):
             same = b"".join(map(self._tokens.__getitem__, ids)) == (" " + word).encode("utf-8", "surrogatepass")
-            self[word] = ids if same else [CHANGED]
-        return np.fromiter(itertools.chain.from_iterable(map(self.__getitem__, words)), np.int64)
+            self[word] = array("i", ids if same else [CHANGED]).tobytes()
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
 
 class Tokenizers:
@@ -176,7 +176,7 @@ def group_texts(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.nda
 
 def _aligned_batch(found: list[tuple[np.ndarray, np.ndarray]], tokenizers: Tokenizers):
     """``(totals, digests, pairs)`` of texts laid end to end: a row of totals and a digest per text, the pair of each link."""
-    a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+    a, b = (np.concatenate(side).astype(np.int64) for side in zip(*found, strict=True))
     a_ends, b_ends = np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])
     ends, in_a, in_b, common = merged_ends(a_ends, b_ends)
     n_a, n_b = (np.array([len(side) for side in x]) for x in zip(*found, strict=True))
