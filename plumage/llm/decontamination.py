@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumage.llm.frames import text_blocks
+
 ERROR_SHARE = 0.1
 GROUP_PIECES = 2
 BLOCK_CHARS = 1_000_000
@@ -90,22 +92,28 @@ def best_match(masks: dict[str, int], length: int, text: str, skip: int = 0) ->
     return best, end
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit touches ``text[start:end]`` from outside."""
+    return not (text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum())
+
+
 class ItemSearch:
     """All items of one block, ready to be searched in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
+    def __init__(self, items: list[tuple[int | None, str]], error_share: float = ERROR_SHARE):
+        self.ids = [item_id for item_id, _ in items]
         self.items = {}
         found = defaultdict(list)
-        for item_id, text in items:
+        for n, (_, text) in enumerate(items):
             text = normal_form(text)
             if not text:
                 continue
             budget = edit_budget(len(text), error_share)
-            self.items[item_id] = (text, budget, pattern_masks(text))
+            self.items[n] = (text, budget, pattern_masks(text))
             parts = pieces(text, budget)
             groups = piece_groups([offset for offset, _ in parts], len(text))
             for (offset, piece), group in zip(parts, groups, strict=True):
-                found[piece].append((item_id, offset, *group))
+                found[piece].append((n, offset, *group))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -122,16 +130,18 @@ class ItemSearch:
         text = normal_form(text)
         starts = defaultdict(set)
         for last, (size, places) in self.automaton.iter(text):
-            for item_id, offset, first, end, edits in places:
+            for n, offset, first, end, edits in places:
                 start = last - size + 1 - offset
+                if not self.items[n][1] and not whole_words(text, start, last + 1):
+                    continue
                 if edits:
                     near = text[max(0, start + first - edits) : start + end + edits]
-                    if best_match(self.items[item_id][2], end - first, near, first)[0] > edits:
+                    if best_match(self.items[n][2], end - first, near, first)[0] > edits:
                         continue
-                starts[item_id].add(start)
+                starts[n].add(start)
         out = []
-        for item_id, places in starts.items():
-            item, budget, masks = self.items[item_id]
+        for n, places in starts.items():
+            item, budget, masks = self.items[n]
             best = None
             windows: list[list[int]] = []
             for start in sorted(places):
@@ -148,40 +158,29 @@ class ItemSearch:
                 if best and not best[0]:
                     break
             if best:
-                out.append((item_id, *best))
+                out.append((self.ids[n], *best))
         return out
 
 
-def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of at most ``block_chars`` characters, or of one item."""
-    block, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
-    for row in rows.distinct().toLocalIterator():
-        if block and size + len(row["text"]) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((row["item_id"], row["text"]))
-        size += len(row["text"])
-    if block:
-        yield block
-
-
 def contaminated(
     documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """``(doc_id, item_id, distance, start, end)``: each item found in each document.
 
     An item counts as found when a substring of the document is within 10% of
-    its length in edits, ignoring case and amounts of white space.  Items go to
-    the tasks in blocks of bounded size, each searched in every whole text.
-    Null and empty items and texts match nothing; repeated documents are
-    reported each.  Of several items under one id, the last one read counts.
+    its length in edits, ignoring case and amounts of white space.  An item of
+    fewer than ten characters may have no edits and is found as whole words only.
+    Items go to the tasks in blocks of bounded size, each searched in every whole
+    text, however long.  Null and empty items and texts match nothing, and an empty
+    table gives no rows.  Repeated documents are reported each, equal items once;
+    different items under one id are searched and reported each.  Other columns
+    are not read.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     names = [c.split()[0] for c in COLUMNS.split(", ")]
     out = None
-    for block in item_blocks(benchmark, block_chars):
+    for block in text_blocks(benchmark, "item_id", block_chars):
         shared = spark.sparkContext.broadcast(block)
 
         def found(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

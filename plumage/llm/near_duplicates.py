@@ -8,7 +8,7 @@ similarity with less variance than independent hashes.
 
 Documents with equal sets share one representative.  Bands of the signature
 bring similar representatives together; links are confirmed on the full sets;
-union-find joins them within a bucket and label propagation across buckets.
+union-find joins them within a bucket and stars of links across buckets.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumage.llm.components import linked_groups
 from plumage.llm.frames import Workspace, groups
 from plumage.llm.shingles import MIX, SHINGLE_WORDS, mixed, shingle_hashes
-from plumage.operators.complexes import connected_components
 
 SLOTS = 64
 BAND_ROWS = 4
@@ -34,6 +34,7 @@ CHUNK_SHINGLES = 200_000
 BLOCK_SHINGLES = 1_000_000
 BATCH_BYTES = 4 << 20
 STEP = np.uint64(1 << 48)
+SIGNED = "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>"
 
 
 def _signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
@@ -109,11 +110,12 @@ def _signed(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array(list(keys), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                ["doc_id", "text_hash", "n_shingles", "digest", "bands"],
             )
 
 
@@ -178,10 +180,8 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     rows, size = [], 0
     for batch in batches:
-        for node, text, digest, buckets in zip(*(batch.column(i) for i in range(4)), strict=True):
+        for node, text, buckets in zip(*(batch.column(i) for i in range(3)), strict=True):
             data = shingle_hashes(text.as_py()).tobytes()
-            if xxhash.xxh3_128_digest(data) != digest.as_py():
-                continue  # another row with the same id
             node = node.as_py()
             for b in buckets.as_py():
                 chunks = b["chunks"]
@@ -209,27 +209,33 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 
 def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every document.
+    """``(doc_id, n_shingles, component_id, kept, text_hash, group)`` for every document.
 
     Two documents are linked when their sets of five-word shingles (A-Z in
     lower case) have a Jaccard similarity of at least ``percent``; ``component_id`` is
     the least ``doc_id`` that links lead to and ``kept`` marks that document.
     With fewer than five words the whole text is one shingle.  Null texts and
-    texts without words are linked with nothing, nor are rows without id.
-    Repeated rows share their id's component.
+    texts without words are linked with nothing, nor are rows without id; these
+    have no ``group``, a number that all documents of a component share.
+    Repeated rows are copies of each other.  Different texts under one id are
+    compared each; ``text_hash`` (Spark's ``xxhash64``) tells them apart.  Very long
+    texts count in full; other columns are not read.
 
     Signatures get as many bands of 4 slots as it takes to miss a pair at the
     threshold with a probability below one in 100,000: 16 at 85%, 22 at 80%.
     """
     slots = slots_for(percent)
-    spark = documents.sparkSession
-    work = Workspace(spark, "near-duplicates")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = work.save(rows.mapInArrow(lambda x: _signed(x, slots), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signed")
+    work = Workspace(documents.sparkSession, "near-duplicates")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    signed = work.save(rows.mapInArrow(lambda x: _signed(x, slots), SIGNED), "signed")
+    # Different texts may share an id, so sets have numbers of their own.
     sets = work.save(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.first("bands").alias("bands")),
+        .agg(
+            F.min(F.struct("doc_id", "text_hash")).alias("first"), F.max("n_shingles").alias("size"), F.first("bands").alias("bands")
+        )
+        .select("digest", "first.*", "size", "bands", F.monotonically_increasing_id().alias("node")),
         "sets",
     )
     members = sets.select("node", "size", F.explode("bands").alias("key"))
@@ -251,22 +257,21 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     places = (
         members.join(buckets, "key").groupBy("node").agg(F.collect_list(F.struct("key", "chunks")).alias("buckets"))
     )
-    wanted = places.join(sets.select("node", "digest"), "node")
+    wanted = places.join(sets.select("node", "doc_id", "text_hash"), "node")
     edges = (
-        rows.join(wanted, F.col("doc_id") == F.col("node"))
-        .select("node", "text", "digest", "buckets")
+        rows.join(wanted, ["doc_id", "text_hash"])
+        .select("node", "text", "buckets")
         .mapInArrow(_placed, "key long, low int, high int, node long, shingles binary")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
         .mapInArrow(lambda x: _linked(x, percent), "a long, b long")
     )
-    links = work.save(edges, "links")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node"))
-    found = connected_components(spark, nodes, links)
-    groups_ = sets.select("digest", "node").join(found, "node", "left")
-    component = groups_.select("digest", F.coalesce("component", "node").alias("component"))
+    found = linked_groups(work, edges)
+    member = sets.join(found, "node", "left").select("digest", "doc_id", F.coalesce("component", "node").alias("group"))
+    least = member.groupBy("group").agg(F.min("doc_id").alias("least"))
     return (
-        signed.join(component, "digest", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        signed.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.col("digest")))
+        .join(member.join(least, "group").select("digest", "group", "least"), "digest", "left")
+        .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "text_hash", "group")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash", "group")
     )

@@ -225,7 +225,7 @@ def schedule(lengths: DataFrame, shares: DataFrame | None, sequence_tokens: int,
     )
     ready = rows.join(state, ["shard", "source"]).select("shard", "source", "row", "tokens", "before", "share", "debt")
     return (
-        ready.repartition(shards, "shard")
+        ready.repartition("shard")
         .sortWithinPartitions("shard", "source", "row")
         .mapInArrow(lambda batches: _scheduled(batches, sequence_tokens), PIECES)
     )

@@ -79,7 +79,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates."""
-    return near_duplicates(_table(spark, folder, "documents"), percent=85)
+    return near_duplicates(_table(spark, folder, "documents"), percent=85).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def best_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:

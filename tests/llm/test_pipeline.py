@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import made_up
@@ -39,3 +42,21 @@ def test_copies_of_four_fifths_similarity_go(spark, scratch):
     assert 80 * len(a | b) <= 100 * len(a & b) < 85 * len(a | b)
     kept = corpus_pipeline.keep_one_of_each_group(spark, made_up.documents(spark, texts), scratch)
     assert [x.doc_id for x in kept.collect()] == [1]
+
+
+def test_stages_with_clashing_columns_and_shared_ids(spark, scratch):
+    """Columns named like those that the stages use inside, and two texts under one id."""
+    r = random.Random(11)
+    a, b, item = made_up.sentence(r, 60), made_up.sentence(r, 60), made_up.sentence(r, 12)
+    spark.createDataFrame([(1, item), (2, "no")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    rows = [(7, a), (7, b), (7, b), (8, a), (9, b + " end"), (10, item), (11, "say no more"), (None, a)]
+    docs = made_up.documents(spark, rows, extra=True).withColumns({"text_hash": F.lit(1), "group": F.lit("g"), "first": F.lit(None).cast("int")})
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert one.columns == docs.columns
+    assert Counter((x.doc_id, x.text) for x in one.collect()) == Counter([(7, a), (7, b), (10, item), (11, "say no more"), (None, a)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert Counter(x.doc_id for x in clean.collect()) == Counter(i for i, _ in rows if i != 10)
+    for _, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, scratch).collect()
+        assert stage(spark, docs.limit(0), scratch).collect() == []

@@ -1,16 +1,25 @@
 import hashlib
+import math
 import os
 import random
 import re
 import textwrap
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import sentencepiece
+from tokenizers import Tokenizer
 
 from plumage.llm import (
+    components,
     decontamination,
+    frames,
+    lexical_search,
     licences,
+    mixing,
     near_duplicates,
     packing,
     quality_classifier,
@@ -18,6 +27,7 @@ from plumage.llm import (
     repeated_passages,
     run_length_index,
     text_statistics,
+    token_alignment,
     token_counts,
     toxicity,
     warc,
@@ -46,8 +56,11 @@ OPERATORS = {
     "toxicity": lambda s, d: toxicity.toxicity_scores(d, labels(s)),
     "tokens": lambda s, d: token_counts.token_counts(d, tokenizer_path(PIECE_BPE)),
     "near": lambda s, d: near_duplicates.near_duplicates(d),
+    "search": lambda s, d: lexical_search.rank_documents(d, benchmark(s, [(1, "ba keli"), (2, None), (3, ""), (None, "ba")])),
+    "mixing": lambda s, d: mixing.mix_documents(d),
+    "alignment": lambda s, d: token_alignment.align_tokens(d, tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE)),
 }
-PER_DOCUMENT = {"rules", "quality", "repeats", "toxicity", "tokens", "near"}
+PER_DOCUMENT = {"rules", "quality", "repeats", "toxicity", "tokens", "near", "mixing", "alignment"}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -338,3 +351,166 @@ def test_signatures_estimate_similarity():
             common = n - n // 3
             errors.append((s[0] == s[1]).mean() - common / (2 * n - common))
         assert abs(np.mean(errors)) < 0.04
+
+
+def test_texts_that_share_an_id_are_compared_each(spark):
+    r = random.Random(3)
+    a, b = made_up.sentence(r, 60), made_up.sentence(r, 60)
+    rows = [(7, a), (7, b), (8, a), (9, b + " end"), (9, a)]
+    found = near_duplicates.near_duplicates(made_up.documents(spark, rows)).collect()
+    hashes = {t: {x.group for x in found if x.text_hash == h} for t, h in ((t, spark.sql("select xxhash64(:t)", {"t": t}).first()[0]) for t in (a, b))}
+    assert len(hashes[a]) == len(hashes[b]) == 1 and hashes[a] != hashes[b]
+    assert {x.group for x in found} == hashes[a] | hashes[b]
+    assert {x.component_id for x in found} == {7}
+
+
+def test_groups_of_chains_and_stars(spark):
+    r = random.Random(4)
+    chain, star = list(range(0, 80)), list(range(100, 160))
+    links = [*zip(chain, chain[1:], strict=False), *((159, x) for x in star), (5, 5), (200, 201)]
+    links = [(a, b) if r.random() < 0.5 else (b, a) for a, b in links]
+    found = components.linked_groups(frames.Workspace(spark, "test"), spark.createDataFrame(links, "a long, b long")).collect()
+    assert {x.node: x.component for x in found} == {**dict.fromkeys(chain[1:], 0), **dict.fromkeys(star[1:], 100), 201: 200}
+
+
+def test_benchmark_items_that_share_an_id(spark):
+    r = random.Random(6)
+    a, b = made_up.sentence(r, 12), made_up.sentence(r, 12)
+    docs = made_up.documents(spark, [(1, made_up.sentence(r, 20) + " " + a), (2, b + " " + made_up.sentence(r, 20)), (3, "I know nothing"), (4, "say no!")])
+    found = decontamination.contaminated(docs, benchmark(spark, [(1, a), (1, b), (1, b), (5, "no")])).collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [(1, 1), (2, 1), (4, 5)]
+
+
+def test_very_long_white_space_is_packed(spark):
+    texts = [(1, " " * 1_500_000), (2, "a" + "\n" * 1_500_000 + "b")]
+    packed = packing.pack_documents(made_up.documents(spark, texts), tokenizer_path(BYTE_BPE))
+    encoder = packing.load_encoder(tokenizer_path(BYTE_BPE))
+    sizes = {x.doc_id: x.doc_tokens for x in packed.select("doc_id", "doc_tokens").distinct().collect()}
+    assert sizes == {i: len(encoder._tokenizer.encode(t, add_special_tokens=False).ids) + 1 for i, t in texts}
+
+
+def ranked(docs, items, top):
+    """Every document scored for every item, term by term."""
+    term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+    def terms(text):
+        return term.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    bags = [(i, Counter(terms(t))) for i, t in docs if i is not None and terms(t)]
+    n_docs, n_terms = len(bags), sum(sum(b.values()) for _, b in bags)
+    held = Counter(t for _, b in bags for t in b)
+    out = []
+    for item_id, text in items:
+        scores = []
+        for doc_id, bag in bags:
+            m = 50 + 50 * sum(bag.values()) * n_docs // n_terms
+            own = [(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[t] + 1))), bag[t]) for t in set(terms(text)) if t in bag]
+            score = sum(w * (1_000_000_000 * tf // (1000 * tf + 20 * m)) for w, tf in own)
+            if score:
+                scores.append((-score, doc_id))
+        out += [(item_id, k + 1, i, -s) for k, (s, i) in enumerate(sorted(scores)[:top])]
+    return sorted(out)
+
+
+def test_search_matches_brute_force(spark, monkeypatch):
+    r = random.Random(8)
+    monkeypatch.setattr(lexical_search, "SHARD_TERMS", 4_000)  # seen by the index below, which is built here
+    words = [made_up.sentence(r, 1) for _ in range(300)]
+    rows = [(i, " ".join(words[min(299, int(r.expovariate(0.02)))] for _ in range(r.randint(1, 200)))) for i in range(1500)]
+    rows += [(2000, words[3] + "-" + words[4] * 1 + " "), (2001, (words[5] + ".") * 300), (2002, None), (2003, "..."), (2004, rows[7][1])]
+    items = [(k, " ".join(r.choices(words, k=12))) for k in range(8)] + [(8, words[0]), (9, "?"), (10, "notfound"), (11, words[5].upper())]
+    batches = spark.createDataFrame(rows, "doc_id long, text string").toArrow().to_batches(max_chunksize=100)
+    shards = pa.Table.from_batches(lexical_search._indexed(iter(batches)))
+    assert shards.num_rows > 10
+    found = lexical_search.search(spark.createDataFrame(shards), benchmark(spark, items), 20).collect()
+    assert sorted(map(tuple, found)) == ranked(rows, items, 20)
+
+
+def test_bounds_reject_blocks_without_decoding_them(spark, monkeypatch):
+    """Postings of a common term are decoded only where a document can still get into the ranking."""
+    rows = [(i, "common " + "pad " * (i % 50) + ("rare" if i % 997 == 0 else "")) for i in range(20_000)]
+    table = pa.table({"doc_id": [i for i, _ in rows], "text": [t for _, t in rows]})
+    (row,) = lexical_search._indexed(iter(table.to_batches()))
+    corpus = lexical_search.Corpus(row["n_documents"][0].as_py(), row["n_terms"][0].as_py())
+    shard = lexical_search.Shard({n: row.column(n)[0] for n in row.schema.names}, pa.array([b"common", b"rare"]), np.array([1, 7000]), corpus)
+    decoded, postings = [], shard.postings
+    monkeypatch.setattr(shard, "postings", lambda blocks: decoded.append(len(blocks)) or postings(blocks))
+    ids, _ = shard.best([0, 1], 7000 * 400_000)
+    assert len(ids) and sum(decoded) < 60
+
+
+def test_targets_stop_at_twice_the_size(spark):
+    sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 10), (None, 500)], "source string, source_size long")
+    found = {x.source: x.target for x in mixing.source_targets(sizes).collect()}
+    # 2415 words in all; a and c are full at 200 and 20, b and the missing source share the rest 1 to 3, but the latter stops at 1000.
+    assert found == {"a": 200.0, "b": pytest.approx(1195.0), "c": 20.0, None: 1000.0}
+
+
+def test_mix_comes_near_its_targets(spark):
+    r = random.Random(2)
+    rows = [(i, " x" * int(min(5000, r.paretovariate(0.9) * 10)), "hot" if i % 3 else f"s{i % 5}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(docs).collect()
+    assert sorted((x.doc_id, x.size) for x in mixed) == [(i, len(t) // 2) for i, t, _ in rows]
+    assert all(x.taken in (0, x.size, 2 * x.size) for x in mixed)
+    for source in {x.source for x in mixed}:
+        own = [x for x in mixed if x.source == source]
+        assert sum(x.size for x in own) == own[0].source_size
+        assert abs(sum(x.taken for x in own) - own[0].target) <= max(0.02 * own[0].target, 1)
+    again = mixing.mix_documents(docs.repartition(7))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mixed))
+    drawn = mixing.drawn_documents(docs, again).groupBy("doc_id").count().collect()
+    assert {x.doc_id: x["count"] for x in drawn} == {x.doc_id: x.copies for x in mixed if x.copies}
+
+
+def test_merge_path_pieces_are_independent():
+    r = np.random.default_rng(1)
+    for size, piece in ((1, 3), (50, 1), (400, 7), (3000, 64)):
+        a, b = (np.unique(np.append(r.integers(1, 4 * size, size), 4 * size)) for _ in range(2))
+        i, j = token_alignment.path_pieces(a, b, piece)
+        assert (np.diff(i) + np.diff(j)).max() <= piece + 1 and (i[0], j[0], i[-1], j[-1]) == (0, 0, len(a), len(b))
+        ends, in_a, in_b, common = token_alignment.merged_ends(a, b, piece)
+        assert ends.tolist() == sorted({*a.tolist(), *b.tolist()})
+        assert in_a.tolist() == [int((a < e).sum()) for e in ends] and in_b.tolist() == [int((b < e).sum()) for e in ends]
+        assert ends[common].tolist() == sorted({*a.tolist()} & {*b.tolist()})
+
+
+def overlaps(docs):
+    """The same results token by token."""
+    first = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
+    letters, pairs, found = packing.byte_letters(), Counter(), []
+    for doc_id, text in docs:
+        data = (" " + (text or "")).encode()
+        a = [(i, bytes(letters[c] for c in first.id_to_token(i))) for i in first.encode(data.decode(), add_special_tokens=False).ids]
+        b = [(i, bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()) for i in second.encode(text or "") for p in [second.id_to_piece(i)]]
+        if not text or b"".join(t for _, t in b) != data:
+            found.append((doc_id, [], [], []))
+            continue
+        spans = []
+        for side in (a, b):
+            ends = np.cumsum([len(t) for _, t in side]).tolist()
+            spans.append([(i, start, end) for (i, _), start, end in zip(side, [0, *ends], ends, strict=False)])
+        links = [(x, y) for x, s, e in spans[0] for y, u, v in spans[1] if s < v and u < e]
+        pairs.update(links)
+        found.append((doc_id, *spans, links))
+    most = Counter()
+    for (_, y), n in pairs.items():
+        most[y] = max(most[y], n)
+    out = []
+    for doc_id, a, b, links in found:
+        cuts = sorted({e for *_, e in a} & {e for *_, e in b})
+        parts = ["|".join(",".join(str(i) for i, s, e in side if s >= low and e <= high) for side in (a, b)) for low, high in zip([0, *cuts], cuts, strict=False)]
+        digest = hashlib.sha256(";".join(parts).encode()).hexdigest() if a else ""
+        out.append((doc_id, len(a), len(b), len(cuts), len(links), sum(pairs[p] == most[p[1]] for p in links), sum(pairs[p] for p in links), digest))
+    return sorted(out, key=str)
+
+
+def test_token_alignment_matches_brute_force(spark):
+    r = random.Random(12)
+    texts = [made_up.sentence(r, r.randint(1, 60)) for _ in range(40)]
+    texts += ["", None, " ", "a  b", " lead", "trail ", "tab\there\n\nnew  line ", "x<|endoftext|>y <s> </s>", "▁ mark", "日本語 text 😀é", "\x00", "<0x41>"]
+    rows = list(enumerate(texts)) + [(3, texts[3]), (None, texts[0])]
+    found = token_alignment.align_tokens(made_up.documents(spark, rows), tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE))
+    assert sorted(map(tuple, found.collect()), key=str) == overlaps(rows)
