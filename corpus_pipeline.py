@@ -8,7 +8,7 @@ so a lost executor costs one stage's work at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.llm.decontamination import contaminated
@@ -21,11 +21,16 @@ from plumage.llm.repeated_passages import remove_repeated_passages
 
 # Documents whose word shingles are this similar count as copies.
 NEAR_PERCENT = 80
+SHORTEST_ITEM = 30
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``gone``; rows without id stay."""
-    return docs.join(gone.select(F.col("doc_id").alias("gone")).distinct(), F.col("doc_id") == F.col("gone"), "left_anti")
+    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(*_columns(docs))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +40,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, and one row of each id kept."""
+    """Keep one document of each group of near duplicates, the one with the least id.
+
+    Different texts under one id are judged each.  Texts without words and rows without id all stay.
+    """
     found = near_duplicates(docs, percent=NEAR_PERCENT)
-    kept = _without(docs, found.where("not kept"))
-    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(again)
+    first = found.where("group is not null").groupBy("group").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count(F.lit(1)).alias("members")
+    )
+    # Groups of one need no look at their text.
+    members = found.join(first.where("members > 1"), "group").select(
+        "doc_id", "text_hash", (F.struct("doc_id", "text_hash") == F.col("first")).alias("stays")
+    )
+    own = docs.select(F.struct(*_columns(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    kept = own.join(members.where("not stays").distinct(), ["doc_id", "text_hash"], "left_anti")
+    repeated = members.where("stays").groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
+    if not repeated.isEmpty():
+        again = kept.join(repeated, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+        kept = kept.join(repeated, ["doc_id", "text_hash"], "left_anti").unionByName(again)
+    return kept.select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +73,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop documents that hold a benchmark item of ``SHORTEST_ITEM`` characters or more.
+
+    Shorter ones, such as a one-word answer, also stand in texts that never saw the benchmark.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.length("text") >= SHORTEST_ITEM)
+    return _without(docs, contaminated(docs, items))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
