@@ -10,6 +10,7 @@ export reports write them under the session's shared folder (see
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import os
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.counts import bird_number, is_present_only
 from plumage.functions.names import parent_1, parent_2
-from plumage.operators import activity, approx, complexes, counts, families, parents, quality, rates
+from plumage.operators import activity, approx, complexes, counts, encounters, families, outings, parents, quality, rates, revisions
 from plumage.plans import reports
 from plumage.plans.scope import (
     TAXON,
@@ -201,7 +202,7 @@ def family_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoped records per taxonomic family."""
     # Empty visits have no name to find in the taxonomy.
     taxa = taxon_category_counts(_tables(spark, tables_dir), keep_empty_visits=False)
-    return families.family_summary(taxa, _taxonomy(spark, tables_dir, na_is_null=False))
+    return families.family_summary(taxa, _taxonomy(spark, tables_dir))
 
 
 def unmatched_taxonomy_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,8 +351,9 @@ def full_hybrid_report_run(
     if out_dir:
         claim_folder(spark, out_dir, os.path.basename(own))
     out = out_dir or own
-    taxa = _taxa(spark, tables_dir, scope)
-    return reports.write_reports(spark, taxa, _taxonomy(spark, tables_dir, na_is_null=False), out, blocklist)
+    # No report counts visits without records.
+    taxa = taxon_category_counts(_tables(spark, tables_dir), scope, keep_empty_visits=False)
+    return reports.write_reports(spark, taxa, _taxonomy(spark, tables_dir), out, blocklist)
 
 
 # ---- flat export ----------------------------------------------------------
@@ -849,3 +851,67 @@ def unmatched_parent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     plist = parents.parent_list(_species_key(spark, tables_dir))
     names = _taxonomy(spark, tables_dir, na_is_null=False).select(F.col("SCIENTIFIC_NAME").alias("species"))
     return plist.join(names.where(F.col("species").isNotNull()).distinct(), "species", "left_anti")
+
+
+# ---- hybrids beside their parents -------------------------------------------
+
+
+def _encounters(spark: SparkSession, tables_dir: str, visit_columns: list[str]) -> DataFrame:
+    """Scoped records of hybrids and their parents, with their name and ``is_hybrid``."""
+    t = _tables(spark, tables_dir)
+    return scoped_records(t, Scope(), encounters.hybrids_and_parents(t.species), visit_columns, [VISIT, TAXON])
+
+
+def hybrid_parent_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid and site, the distance to the nearest site of each parent, to find strays and doubtful reports.
+
+    The places of all names are saved first: the search goes through them several times.
+    """
+    columns = ["LOCALITY_ID", "LATITUDE", "LONGITUDE"]
+    found = _encounters(spark, tables_dir, columns).select(*columns, "SCIENTIFIC_NAME", "is_hybrid").distinct()
+    path = os.path.join(saved_folder(spark, "hybrid_parent_distance", tables_dir), "places")
+    return encounters.parent_distances(reuse_or_save(spark, found, path))
+
+
+def hybrid_parent_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid, site and day, how many days earlier each parent was last recorded there."""
+    columns = ["LOCALITY_ID", "OBSERVATION_DATE"]
+    found = _encounters(spark, tables_dir, columns).select(*columns, "SCIENTIFIC_NAME", "is_hybrid").distinct()
+    path = os.path.join(saved_folder(spark, "hybrid_parent_recency", tables_dir), "days")
+    return encounters.parent_recency(reuse_or_save(spark, found, path))
+
+
+def congener_hybridisation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For species of one genus found together: shared visits, and visits that report their hybrid."""
+    t = _tables(spark, tables_dir)
+
+    def names(condition) -> DataFrame:
+        taxa = taxa_where(t, condition).select(TAXON, "SCIENTIFIC_NAME")
+        return scoped_records(t, Scope(), taxa, [], [VISIT, TAXON]).select(VISIT, "SCIENTIFIC_NAME")
+
+    return encounters.congener_rates(names(F.col("CATEGORY") == "species"), names(counts.is_hybrid()))
+
+
+def clean_hybrid_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each hybrid's rate per outing with a parent as CSV, from approved latest records, and return the rows."""
+    t = _tables(spark, tables_dir)
+    clean = t.with_samples(approved_latest_samples(t.samples))
+    found = scoped_records(clean, Scope(), encounters.hybrids_and_parents(t.species), ["GROUP_IDENTIFIER"], [VISIT, TAXON])
+    rows = outings.rates_per_parent_outing(found.select(outings.outing().alias("outing"), "SCIENTIFIC_NAME", "is_hybrid"))
+    out = saved_folder(spark, "clean_hybrid_rates", tables_dir)
+    return _written(spark, out, "clean_hybrid_rates", rows.schema, rows, [F.col("SCIENTIFIC_NAME")])
+
+
+def hybrid_detection_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save every complete outing with its effort and the hybrids it found, for occurrence models, and read it back."""
+    t = _tables(spark, tables_dir)
+    complete = dataclasses.replace(t, checklists=t.checklists.where("ALL_SPECIES_REPORTED = 1"))
+    visits = scoped_visits(complete, Scope(), [*outings.OUTING_COLUMNS, "GROUP_IDENTIFIER"])
+    rows = outings.detections(visits, revisions.latest_hybrid_records(t.samples, t.species))
+    return reuse_or_save(spark, rows, os.path.join(saved_folder(spark, "hybrid_detection_table", tables_dir), "outings"))
+
+
+def hybrid_reidentifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How records move into and out of hybrid taxa when they are revised."""
+    t = _tables(spark, tables_dir)
+    return revisions.reidentifications(t.samples, t.species)

@@ -1,7 +1,7 @@
 WITH {scoped_records},
 tx AS (
-    SELECT nullif(regexp_replace(latin_name, '^\s+|\s+$', '', 'g'), '') AS SCIENTIFIC_NAME,
-           nullif(regexp_replace(family, '^\s+|\s+$', '', 'g'), '') AS family
+    SELECT nullif(nullif(regexp_replace(latin_name, '^\s+|\s+$', '', 'g'), ''), 'NA') AS SCIENTIFIC_NAME,
+           nullif(nullif(regexp_replace(family, '^\s+|\s+$', '', 'g'), ''), 'NA') AS family
     FROM taxonomy
 )
 SELECT tx.family, CAST(count(*) AS BIGINT) AS total_obs

@@ -29,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
