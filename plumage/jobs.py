@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.counts import bird_number, is_present_only
 from plumage.functions.names import parent_1, parent_2
-from plumage.operators import activity, approx, complexes, counts, encounters, families, outings, parents, quality, rates, revisions
+from plumage.operators import activity, approx, complexes, counts, encounters, families, occupancy, outings, parents, quality, rates, resampling, revisions, surface
 from plumage.plans import reports
 from plumage.plans.scope import (
     TAXON,
@@ -751,6 +751,8 @@ def _review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         sample_columns=[VISIT, TAXON, "GLOBAL_UNIQUE_IDENTIFIER", "OBSERVATION_COUNT", "APPROVED", "REVIEWED"],
         keep_empty_visits=False,
     )
+    # The records are counted by taxon and by observer and then joined with both counts.
+    recs = reuse_or_save(spark, recs, os.path.join(saved_folder(spark, "record_review_model", tables_dir), "records"))
     taxon_n = recs.groupBy(TAXON).agg(F.sum(WEIGHT).alias("taxon_records"))
     observer_n = recs.groupBy("OBSERVER_ID").agg(F.sum(WEIGHT).alias("observer_records"))
     named = (
@@ -915,3 +917,23 @@ def hybrid_reidentifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How records move into and out of hybrid taxa when they are revised."""
     t = _tables(spark, tables_dir)
     return revisions.reidentifications(t.samples, t.species)
+
+
+def hybrid_rate_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often complete outings find a hybrid, per half-degree cell, smoothed over the cells around it."""
+    return surface.smoothed_rates(hybrid_detection_table(spark, tables_dir))
+
+
+def hybrid_occupancy_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hybrid, the share of sites where it occurs and the chance that an outing there finds it."""
+    return occupancy.occupancy_rates(hybrid_detection_table(spark, tables_dir))
+
+
+def hybrid_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's hybrid rate with a 95% interval over resampled observers."""
+    t = _tables(spark, tables_dir)
+    taxa = taxa_where(t, counts.is_countable()).select(TAXON, counts.is_hybrid().alias("hybrid"))
+    recs = scoped_records(t, Scope(), taxa, ["STATE_PROVINCE", "OBSERVER_ID"], [VISIT, TAXON])
+    hybrids = F.sum(F.when(F.col("hybrid"), F.col(WEIGHT)).otherwise(0)).alias("hybrid_records")
+    per_observer = recs.groupBy("STATE_PROVINCE", "OBSERVER_ID").agg(F.sum(WEIGHT).alias("records"), hybrids)
+    return resampling.rate_intervals(per_observer, "STATE_PROVINCE")

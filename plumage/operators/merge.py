@@ -1,92 +1,23 @@
-"""A Parquet table that keeps the latest version of each key.
+"""Upserts into a plain Parquet table: versions are appended, the latest one is read.
 
-A merge appends the batch as one new part and reads nothing of the table, so it
-costs as much as the batch, however large the table is.  A read takes the row
-with the greatest version of each key over all parts; since that is a maximum,
-merging a batch twice, or one older than what the table holds, changes nothing.
-
-A part counts once it is written completely, so a merge that stops halfway
-leaves the table as it was.  When small parts pile up, the newest are merged
-into one: as long as the next older part is at most twice as large as those
-already taken together, it is taken too, so a row is rewritten only a few times
-while the table grows.  Parts replaced that way are no longer read; they stay on
-disk for readers that started earlier, until the table's owner removes what
-:func:`replaced_parts` lists.
+An upsert costs as much as its batch, however large the table is.  Since the latest version of a
+key is a maximum, a batch that is appended twice, or one that is older than what the
+table holds, changes nothing, and a run that stopped halfway can simply be repeated.
+To drop outdated versions, write what :func:`read_latest` returns to a new folder.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.operators.quality import latest_versions
-from plumage.sources.sinks import folder_size, list_folder, read_text, save_table, table_exists, write_text
-
-MERGE_PARTS = 8
-KEYS_FILE = "_keys.json"
-# Number of the part and, for one that replaces others, the number of the first of them.
-PART_NAME = re.compile(r"part-(\d{8})(?:-from-(\d{8}))?")
-
-
-def _parts(spark: SparkSession, target: str) -> list[tuple[int, int, str]]:
-    """``(number, first number replaced, path)`` of every part, newest first."""
-    found = []
-    for path in list_folder(spark, target):
-        if m := PART_NAME.fullmatch(path.rsplit("/", 1)[-1]):
-            found.append((int(m[1]), int(m[2] or m[1]), path))
-    return sorted(found, reverse=True)
-
-
-def _live(spark: SparkSession, parts: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """The completely written parts that no other one replaces, newest first."""
-    live, below = [], None
-    for part in parts:
-        if (below is None or part[0] < below) and table_exists(spark, part[2]):
-            live.append(part)
-            below = part[1]
-    return live
-
-
-def replaced_parts(spark: SparkSession, target: str) -> list[str]:
-    """Folders of the table that are no longer read: replaced or never completed parts."""
-    parts = _parts(spark, target)
-    live = {path for _, _, path in _live(spark, parts)}
-    return [path for _, _, path in parts if path not in live]
-
 
-def read_table(spark: SparkSession, target: str) -> DataFrame:
-    """The latest row of each key."""
-    about = json.loads(read_text(spark, f"{target}/{KEYS_FILE}"))
-    live = [path for _, _, path in _live(spark, _parts(spark, target))]
-    rows = spark.read.parquet(*live)
-    # Each part holds a key once.
-    return rows if len(live) == 1 else latest_versions(rows, about["keys"], about["version"])
 
+def upsert_latest(target: str, batch: DataFrame, keys: list[str], version: str) -> None:
+    """Append the latest version of each key in ``batch`` to the table at ``target``."""
+    latest_versions(batch, keys, version).write.mode("append").parquet(target)
 
-def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], version: str) -> None:
-    """Merge ``batch`` into the table at ``target``, which is made if there is none.
 
-    Keys and version column belong to the table; a merge by others is refused.
-    """
-    target = target.rstrip("/")
-    about = json.dumps({"keys": keys, "version": version})
-    known = read_text(spark, f"{target}/{KEYS_FILE}")
-    if known is None:
-        write_text(spark, f"{target}/{KEYS_FILE}", about)
-    elif known != about:
-        raise ValueError(f"the table at {target} is kept by {known}, not by {about}")
-    parts = _parts(spark, target)
-    number = parts[0][0] + 1 if parts else 0
-    save_table(latest_versions(batch, keys, version), f"{target}/part-{number:08d}")
-    taken, size = [], 0
-    for _, first, path in _live(spark, _parts(spark, target)):
-        own = folder_size(spark, path)
-        if taken and own > 2 * size:
-            break
-        taken.append((first, path))
-        size += own
-    if len(taken) >= MERGE_PARTS:
-        rows = spark.read.parquet(*(path for _, path in taken))
-        save_table(latest_versions(rows, keys, version), f"{target}/part-{number + 1:08d}-from-{taken[-1][0]:08d}")
+def read_latest(spark: SparkSession, target: str, keys: list[str], version: str) -> DataFrame:
+    """The latest version of each key in the table at ``target``."""
+    return latest_versions(spark.read.parquet(target), keys, version)

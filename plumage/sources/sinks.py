@@ -67,11 +67,6 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in store.listStatus(p)) if store.exists(p) else []
 
 
-def folder_size(spark: SparkSession, path: str) -> int:
-    store, p = _at(spark, path)
-    return store.getContentSummary(p).getLength()
-
-
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder; callers pass only folders that they made in the same run."""
     store, p = _at(spark, path)

@@ -22,11 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.operators.counts import is_hybrid
-from plumage.operators.merge import read_table, upsert_latest
+from plumage.operators.merge import read_latest, upsert_latest
 from plumage.plans.scope import TAXON, VISIT, WEIGHT, Scope, Tables, scoped_visits
 from plumage.schema import SAMPLES
 from plumage.sources.sinks import delete_folder, save_table
 
+# Key and version columns of the tables that the jobs keep.
+RECORDS = (["GLOBAL_UNIQUE_IDENTIFIER"], "LAST_EDITED_DATE")
+HYBRID_COUNTS = (["COMMON_NAME", "SCIENTIFIC_NAME"], "obs")
+VISIT_COUNTS = (["OBSERVATION_DATE", VISIT], "records")
+
 
 def sample_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Samples arriving as Parquet files in ``folder``, with the declared schema."""
@@ -47,7 +52,7 @@ def _run(rows: DataFrame, checkpoint: str, sink, mode: str = "append") -> None:
     q.awaitTermination()
 
 
-def run_latest_records(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> None:
+def run_latest_records(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Upsert every arriving record into ``target``, keeping its latest version.
 
     Runs until the data present at start are processed, then stops; run it
@@ -56,7 +61,7 @@ def run_latest_records(spark: SparkSession, stream: DataFrame, target: str, chec
     cols = ["GLOBAL_UNIQUE_IDENTIFIER", "TAXONOMIC_ORDER", "OBSERVATION_COUNT", "LAST_EDITED_DATE"]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, target, batch.select(*cols), ["GLOBAL_UNIQUE_IDENTIFIER"], "LAST_EDITED_DATE")
+        upsert_latest(target, batch.select(*cols), *RECORDS)
 
     _run(stream, checkpoint, sink)
 
@@ -97,7 +102,7 @@ def run_hybrid_counts(
 ) -> None:
     """Keep ``(COMMON_NAME, SCIENTIFIC_NAME, obs)`` current in ``target``."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, target, batch, ["COMMON_NAME", "SCIENTIFIC_NAME"], "obs")
+        upsert_latest(target, batch, *HYBRID_COUNTS)
 
     with current_visits(spark, tables, checkpoint, scope) as visits:
         counts = (
@@ -118,7 +123,7 @@ def run_daily_hybrid_counts(
     come from the table by counting its keys; see :func:`daily_hybrid_counts`.
     """
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, target, batch, ["OBSERVATION_DATE", VISIT], "records")
+        upsert_latest(target, batch, *VISIT_COUNTS)
 
     with current_visits(spark, tables, checkpoint, scope, ["OBSERVATION_DATE"]) as visits:
         per_visit = (
@@ -131,7 +136,7 @@ def run_daily_hybrid_counts(
 
 def daily_hybrid_counts(spark: SparkSession, target: str) -> DataFrame:
     """``(OBSERVATION_DATE, hybrid_records, checklists)`` from the per-visit table."""
-    return read_table(spark, target).groupBy("OBSERVATION_DATE").agg(
+    return read_latest(spark, target, *VISIT_COUNTS).groupBy("OBSERVATION_DATE").agg(
         F.sum("records").cast("bigint").alias("hybrid_records"),
         F.count(F.lit(1)).alias("checklists"),
     )

@@ -4,9 +4,10 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
-from plumage.operators import encounters, nearest, outings, revisions
+from plumage.operators import encounters, nearest, occupancy, outings, rates, resampling, revisions, surface
 from plumage.schema import SAMPLES
 from tests.fixtures import SPECIES_ROWS, _rows, edge_tables
 
@@ -124,3 +125,50 @@ def test_reidentifications(spark):
     got = {(x.from_name, x.to_name): (x.changes, x.records) for x in revisions.reidentifications(samples, species).collect()}
     one, other = "Aus bus x cus", "Aus bus x Dus eus"
     assert got == {("Aus bus", one): (2, 2), (one, "Aus bus"): (1, 1), (one, None): (1, 1), (None, other): (1, 1), (one, other): (1, 1), (other, one): (1, 1)}
+
+
+def test_surface_over_the_date_line_and_by_the_pole(spark):
+    """Cells on both sides of the date line and across the pole share their counts."""
+    rows = [(10.1, 179.9, ["h"]), (10.1, -180.0, []), (10.1, 180.0, []), (90.0, 3.0, ["h"]), (89.9, -120.0, []), (0.0, 0.0, ["h"]), (None, 1.0, [])]
+    got = {(x.latitude, x.longitude): x for x in surface.smoothed_rates(spark.createDataFrame(rows, "LATITUDE double, LONGITUDE double, hybrids array<string>")).collect()}
+    assert set(got) == {(10.25, 179.75), (10.25, -179.75), (89.75, 3.25), (89.75, -119.75)}
+    near = math.exp(-((haversine((10.25, 0), (10.25, 0.5)) / 50) ** 2) / 2)
+    assert got[10.25, 179.75].smoothed_rate == pytest.approx(1 / (1 + 2 * near))
+    assert got[10.25, -179.75].smoothed_rate == pytest.approx(near / (2 + near)) and got[10.25, -179.75].outings == 2
+    over = math.exp(-((haversine((89.75, 3.25), (89.75, -119.75)) / 50) ** 2) / 2)
+    assert got[89.75, 3.25].smoothed_rate == pytest.approx(1 / (1 + over))
+
+
+def test_occupancy_finds_the_greatest_likelihood():
+    """Against a fine grid over both probabilities, for planted and for extreme tables."""
+    r = np.random.default_rng(3)
+    k = r.integers(1, 9, 4000)
+    d = np.where(r.random(4000) < 0.3, r.binomial(k, 0.4), 0)
+    cases = [(k, d), (np.array([1, 1, 3]), np.array([1, 0, 0])), (np.array([2, 2]), np.array([2, 2])), (np.array([5, 1, 1]), np.array([1, 0, 0]))]
+    for outings_, finds in cases:
+        kinds, units = np.unique(np.stack([outings_, finds])[:, finds > 0], axis=1, return_counts=True)
+        o, p, value = occupancy.fit_occupancy(*kinds, units, *np.unique(outings_, return_counts=True))
+
+        def likelihood(o, p):
+            with np.errstate(all="ignore"):
+                return np.log(o * p**finds * (1 - p) ** (outings_ - finds) + np.where(finds == 0, 1 - o, 0)).sum()
+
+        grid = np.append(np.linspace(0.004, 1, 250), [0.999])
+        best = max(likelihood(a, b) for a in grid for b in grid)
+        assert value >= best - 1e-4 * abs(best) - 1e-9 and value == pytest.approx(likelihood(o, p), abs=1e-6)
+        if finds is d:
+            assert o == pytest.approx(0.3, abs=0.04) and p == pytest.approx(0.4, abs=0.04)
+
+
+def test_intervals_over_observers(spark):
+    rows = [("A", "o1", 10, 5)] + [("B", f"o{i}", 10, 10 if i < 2 else 0) for i in range(10)] + [(None, "o1", 4, 0), (None, "o2", 4, 0)]
+    found = spark.createDataFrame(rows, "STATE_PROVINCE string, OBSERVER_ID string, records long, hybrid_records long")
+    got = {x[0]: tuple(x[1:]) for x in resampling.rate_intervals(found, "STATE_PROVINCE").collect()}
+    # In B the rate is a tenth of a binomial number of 10 draws at 0.2, whose 2.5% and 97.5% quantiles are 0 and 5.
+    assert got == {"A": (1, 0.5, 0.5, 0.5), "B": (10, 0.2, 0.0, 0.5), None: (2, 0.0, 0.0, 0.0)}
+
+
+def test_trend_of_a_straight_line(spark):
+    rows = [("A", 2011 + k, "hybrid", k + 1) for k in range(3)] + [("A", 2011 + k, "species", 9 - k) for k in range(3)] + [("B", 2011, "hybrid", 1), (None, 2011, "species", 1)]
+    got = rates.hybrid_rate_trend(spark.createDataFrame(rows, "STATE_PROVINCE string, year int, CATEGORY string, N long")).collect()
+    assert [tuple(x) for x in got] == [("A", 3, pytest.approx(0.1), pytest.approx(0.1 - 2011 * 0.1))]

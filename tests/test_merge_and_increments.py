@@ -1,7 +1,6 @@
 """Upserts keep the latest version, are idempotent and survive a stop between writes."""
 
 import datetime as dt
-import glob
 import os
 
 import pytest
@@ -26,7 +25,11 @@ MERGED = [("a", "a2", T(2016, 1, 1)), ("b", "b1", T(2014, 1, 1)), ("c", "c1", T(
 
 
 def upsert(spark, target, values):
-    merge.upsert_latest(spark, target, spark.createDataFrame(values, SCHEMA), ["id"], "ts")
+    merge.upsert_latest(target, spark.createDataFrame(values, SCHEMA), ["id"], "ts")
+
+
+def read(spark, target):
+    return merge.read_latest(spark, target, ["id"], "ts")
 
 
 def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
@@ -34,46 +37,24 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     upsert(spark, target, OLD)
     for _ in range(2):
         upsert(spark, target, BATCH)
-        assert rows(merge.read_table(spark, target)) == MERGED
+        assert rows(read(spark, target)) == MERGED
 
 
 def test_an_empty_first_batch_makes_an_empty_table(spark, scratch):
     target = os.path.join(scratch, "t")
     upsert(spark, target, [])
-    assert rows(merge.read_table(spark, target)) == []
+    assert rows(read(spark, target)) == []
     upsert(spark, target, BATCH[:1])
-    assert rows(merge.read_table(spark, target)) == BATCH[:1]
+    assert rows(read(spark, target)) == BATCH[:1]
 
 
-def test_a_merge_leaves_written_parts_alone_and_others_keys_are_refused(spark, scratch):
+def test_an_append_that_stopped_halfway_is_repeated(spark, scratch):
     target = os.path.join(scratch, "t")
     upsert(spark, target, OLD)
-    first = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{target}/part-*/*")}
+    # Some of the batch's files arrived, then the run stopped.
+    spark.createDataFrame(BATCH[2:3], SCHEMA).write.mode("append").parquet(target)
     upsert(spark, target, BATCH)
-    assert first.items() <= {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{target}/part-*/*")}.items()
-    with pytest.raises(ValueError):
-        merge.upsert_latest(spark, target, spark.createDataFrame(BATCH, SCHEMA), ["v"], "ts")
-
-
-def test_a_part_left_incomplete_is_never_read(spark, scratch):
-    target = os.path.join(scratch, "t")
-    upsert(spark, target, OLD)
-    # As a merge leaves it that stopped before its part was complete.
-    spark.createDataFrame([("a", "half", T(2020, 1, 1))], SCHEMA).write.parquet(f"{target}/part-00000001")
-    os.remove(f"{target}/part-00000001/_SUCCESS")
-    upsert(spark, target, BATCH)
-    assert rows(merge.read_table(spark, target)) == MERGED
-    assert [p.rsplit("/", 1)[-1] for p in merge.replaced_parts(spark, target)] == ["part-00000001"]
-
-
-def test_small_parts_are_merged_now_and_then(spark, scratch):
-    target = os.path.join(scratch, "t")
-    for i in range(2 * merge.MERGE_PARTS):
-        upsert(spark, target, [("a", f"a{i}", T(2014, 1, 1 + i)), (f"k{i}", "v", T(2014, 1, 1))])
-    read = merge.read_table(spark, target)
-    assert len({f.rsplit("/", 2)[-2] for f in read.inputFiles()}) < merge.MERGE_PARTS
-    assert len(rows(read)) == 2 * merge.MERGE_PARTS + 1
-    assert rows(read)[0][1] == f"a{2 * merge.MERGE_PARTS - 1}"
+    assert rows(read(spark, target)) == MERGED
 
 
 def _direct_counts(t):

@@ -39,15 +39,18 @@ def test_no_python_udfs_or_cartesian_products(spark):
             assert bad not in p, (name, bad)
 
 
-def test_the_report_run_scans_samples_once(spark):
-    from plumage.plans.taxa import taxon_category_counts
-    from plumage.plans.scope import Tables
-
-    taxa = taxon_category_counts(Tables.read(spark, tables_dir("sf0.001")))
-    p = plan(taxa)
-    scans = [line for line in p.splitlines() if "FileScan parquet" in line and "samples.parquet" in line]
-    # one scan for the matched records, one (sharing its files) for the ids of visits with records
-    assert 1 <= len(scans) <= 2
+def test_the_report_run_scans_samples_once(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(jobs.reports, "write_reports", lambda spark, taxa, *rest: taken.append(taxa))
+    jobs.full_hybrid_report_run(spark, tables_dir("sf0.001"))
+    assert _scans(plan(taken[0]), "samples") == 1
+
+
+def test_review_features_scan_samples_once(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(jobs, "reuse_or_save", lambda spark, df, path: saved.append(df) or df.limit(0))
+    features = jobs._review_features(spark, tables_dir("sf0.001"))
+    assert _scans(plan(saved[0]), "samples") == 1 and len(saved) == 1 and features.columns
 
 
 def _scans(p: str, table: str) -> int:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from plumage.operators import counts
-from plumage.operators.merge import read_table
+from plumage.operators.merge import read_latest
 from plumage.operators.quality import latest_samples
 from plumage.plans.scope import Tables, taxa_where
 from plumage.plans.taxa import taxon_category_counts
@@ -24,11 +24,11 @@ def test_latest_records_survive_restarts(spark, scratch):
     landing, target, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     for stage in ([3, 0], [2], [1]):
         _stage(t.samples, landing, 4, stage)
-        records.run_latest_records(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt)
+        records.run_latest_records(records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt)
     # A restart with nothing new changes nothing.
-    records.run_latest_records(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt)
+    records.run_latest_records(records.sample_stream(spark, os.path.join(landing, "*"), 1), target, ckpt)
     cols = ["GLOBAL_UNIQUE_IDENTIFIER", "TAXONOMIC_ORDER", "OBSERVATION_COUNT", "LAST_EDITED_DATE"]
-    got = sorted(map(tuple, read_table(spark, target).select(*cols).collect()))
+    got = sorted(map(tuple, read_latest(spark, target, *records.RECORDS).select(*cols).collect()))
     want = sorted(map(tuple, latest_samples(t.samples).select(*cols).collect()))
     assert got == want
 
@@ -39,7 +39,7 @@ def test_streaming_hybrid_counts_equal_batch_summary(spark, scratch):
     for stage in ([1], [0, 2]):
         _stage(t.samples, landing, 3, stage)
         records.run_hybrid_counts(spark, records.sample_stream(spark, os.path.join(landing, "*"), 1), t, target, ckpt)
-    got = {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in read_table(spark, target).collect()}
+    got = {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in read_latest(spark, target, *records.HYBRID_COUNTS).collect()}
     batch = counts.hybrid_counts(taxon_category_counts(t, taxa=taxa_where(t, counts.is_hybrid())))
     assert got == {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in batch.collect()}
 
@@ -75,7 +75,7 @@ def test_a_restart_knows_the_visits_added_since(spark, scratch):
     records.run_hybrid_counts(spark, records.sample_stream(spark, os.path.join(landing, "*")), before, target, ckpt)
     t.samples.where(~early).write.parquet(os.path.join(landing, "b"))
     records.run_hybrid_counts(spark, records.sample_stream(spark, os.path.join(landing, "*")), t, target, ckpt)
-    got = {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in read_table(spark, target).collect()}
+    got = {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in read_latest(spark, target, *records.HYBRID_COUNTS).collect()}
     batch = counts.hybrid_counts(taxon_category_counts(t, taxa=taxa_where(t, counts.is_hybrid())))
     assert got == {(r.COMMON_NAME, r.SCIENTIFIC_NAME): r.obs for r in batch.collect()}
     assert not [p for p in os.listdir(scratch) if "__visits" in p]
