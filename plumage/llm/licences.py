@@ -1,8 +1,8 @@
 """Licence scan by canonical digests.
 
 A text and every known licence are brought to one canonical form by the same
-Spark expressions: lower case, no copyright statements, no punctuation, one spelling
-for equivalent words, single spaces.  Entire texts are then looked up by the
+Spark expressions: lower case, no copyright statements, headings, item numbers or punctuation, one
+spelling for equivalent words, single spaces.  Entire texts are then looked up by the
 SHA-256 digest of that form.  Since many documents carry a licence as a line
 of its own, each line is looked up as an entire text too.
 """
@@ -28,6 +28,13 @@ COPYRIGHT_LINE = (
     r"\(c\)[^\n]{1,60}(?=\r?\n[ \t/*#;.-]*(?:\r?\n|all rights reserved)|\s*\z)|"
     r"all rights reserved)[^\n]*$"
 )
+# A heading such as "The MIT License (MIT)" on the first line; many copies go without.
+TITLE = (
+    r"\A[\s/*#;=-]*(?:the[ \t]+)?(?:(?:mit|expat|x11|isc|0?bsd|freebsd|zero|\d-clause|new|simplified|modified|revised|original)"
+    r"[ \t\"'(),/-]+){1,5}licen[cs]e(?:[ \t]*\([^)\n]{1,40}\))?[ \t:.*/#]*(?=\n)"
+)
+# The number of a list item, which other copies write as a bullet.  It follows the end of a phrase, wherever lines break.
+ITEM_NUMBER = r"([.;:,]|\b(?:and|or))([\s/*#;-]+)\(?\d{1,2}[.)](?=\s)"
 # Spellings that licence matching treats as equal; the right one is used.
 EQUIVALENT = {
     "licence": "license",
@@ -50,6 +57,7 @@ EQUIVALENT_PHRASES = {
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without the empty ones."""
     out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
+    out = F.regexp_replace(F.regexp_replace(out, TITLE, ""), ITEM_NUMBER, "$1$2")
     for spelling, used in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(used))
     for phrase, used in EQUIVALENT_PHRASES.items():
@@ -80,8 +88,9 @@ def licence_matches(documents: DataFrame, known: DataFrame | None = None) -> Dat
     ``scope`` is ``text`` when the whole document is the licence, with ``line``
     null, and ``line`` when one line is, with ``line`` its number among the
     document's canonical lines, from 0.  A one-line document that is a licence
-    is reported as ``text`` only.  Null and empty texts match nothing; repeated
-    documents are reported each.
+    is reported as ``text`` only.  Null and empty texts match nothing, and an empty
+    table gives no rows; repeated documents are reported each.  Texts of any length are scanned
+    in full; other columns are not read.
 
     Only texts and lines exactly as long as some known text are digested, which
     skips no match.

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plumage.llm import (
@@ -89,6 +90,19 @@ def test_licence_spellings_lines_and_whole_texts(spark):
     assert found == {(1, "MIT", "text"), (2, "MIT", "line"), (4, "MIT", "text")}
 
 
+def test_licences_without_title_or_with_bullets(spark):
+    texts = {name: text for name, text in reversed(licences.KNOWN_LICENCES)}
+    mit, bsd = texts["MIT"].split("\n\n", 1), texts["BSD-2-Clause"].split("\n\n", 1)
+    bullets = bsd[1].replace("1. ", "* ").replace("2. ", "  - ")
+    wrapped = "\n".join(textwrap.wrap(bsd[1], 50))
+    versions = [f"Licensed under the GNU General Public License, version {n}. Enjoy" for n in (2, 3)]
+    rows = [(1, mit[1]), (2, "The MIT License (MIT)\n\nCopyright (c) 2011 A. Nobody\n\n" + mit[1]), (3, bsd[1]), (4, "Simplified BSD License\n" + bullets), (5, wrapped)]
+    found = {(r.doc_id, r.licence) for r in licences.licence_matches(made_up.documents(spark, rows)).collect() if r.scope == "text"}
+    assert found == {(1, "MIT"), (2, "MIT"), (3, "BSD-2-Clause"), (4, "BSD-2-Clause"), (5, "BSD-2-Clause")}
+    forms = made_up.documents(spark, list(enumerate(versions))).select(licences.canonical_lines(F.col("text"))).distinct()
+    assert forms.count() == 2
+
+
 def test_licences_with_lines_wrapped_anywhere(spark):
     """Sentences stay whole where a line begins with the word copyright; statements of years and holders go."""
     # Made-up copyright statements.
