@@ -25,17 +25,18 @@ def _pointed_down(links: DataFrame) -> DataFrame:
     return neighbours.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
-def linked_groups(work: Workspace, links: DataFrame) -> DataFrame:
+def linked_groups(work: Workspace, links: DataFrame, name: str = "links") -> DataFrame:
     """``(node, component)``: the least node that each node of ``links`` (``a``, ``b``) is joined with.
 
-    Links from a node to itself or without one end say nothing.  Each round is saved, and the one before it removed.
+    Links from a node to itself or without one end say nothing.  Each round is saved
+    under ``name`` and a number, and the one before it removed.
     """
-    links = work.save(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links-0")
+    links = work.save(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-0")
     state, n = None, 0
     while True:
         new = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if new == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state, n = new, n + 1
-        links = work.save(_pointed_down(_pointed_up(links)), f"links-{n}")
-        work.drop(f"links-{n - 1}")
+        links = work.save(_pointed_down(_pointed_up(links)), f"{name}-{n}")
+        work.drop(f"{name}-{n - 1}")

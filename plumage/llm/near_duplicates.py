@@ -7,7 +7,8 @@ first step after which all are filled, and equal slots estimate the Jaccard
 similarity with less variance than independent hashes.
 
 Documents with equal sets share one representative.  Bands of the signature
-bring similar representatives together; links are confirmed on the full sets;
+bring similar representatives together; links are confirmed on the full sets, in parts
+of bounded size where a bucket is large;
 union-find joins them within a bucket and stars of links across buckets.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.components import linked_groups
@@ -170,9 +171,9 @@ def link_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.n
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each representative's set, once for every block it is compared in."""
-    names = ["key", "low", "high", "node", "shingles"]
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+    """Each representative's set, once for every part of a bucket that it is compared in."""
+    names = ["key", "part", "node", "shingles"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def batch_of(rows):
         columns = zip(*rows, strict=True)
@@ -182,23 +183,19 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for node, text, buckets in zip(*(batch.column(i) for i in range(3)), strict=True):
             data = shingle_hashes(text.as_py()).tobytes()
-            node = node.as_py()
             for b in buckets.as_py():
-                chunks = b["chunks"]
-                mine = int(mixed(np.array([node], np.int64).view(np.uint64))[0] % np.uint64(chunks))
-                for other in range(chunks):
-                    if other != mine or chunks == 1:
-                        rows.append((b["key"], min(mine, other), max(mine, other), node, data))
-                        size += len(data)
-                if size > BATCH_BYTES:
-                    yield batch_of(rows)
-                    rows, size = [], 0
+                for part in b["parts"]:
+                    rows.append((b["key"], part, node.as_py(), data))
+                    size += len(data)
+                    if size > BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, size = [], 0
     if rows:
         yield batch_of(rows)
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for table in groups(batches, "key", "low", "high"):
+    for table in groups(batches, "key", "part"):
         found = dict(zip(table.column("node").to_pylist(), table.column("shingles"), strict=True))
         if len(found) < 2:
             continue
@@ -208,6 +205,48 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[first[moved]])], ["a", "b"])
 
 
+def _blocks(shingles) -> Column:
+    """In how many parts of about half a block to cut sets of so many shingles."""
+    return F.greatest(F.ceil(shingles * 2 / BLOCK_SHINGLES), F.lit(1)).cast("long")
+
+
+def first_places(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``(node, key, parts)``: every member in one part of its bucket, and the bucket's first member in all.
+
+    Members of a large group of near copies so meet that one copy, wherever they are, and with it each other.
+    """
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    parts = F.when(F.col("node") == F.col("first"), every).otherwise(own)
+    return members.join(buckets, "key").select("node", "key", parts.alias("parts"))
+
+
+def later_places(members: DataFrame, buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """``(node, key, parts)`` for buckets of several parts whose members aren't all in one group yet.
+
+    Members outside the bucket's largest group are compared with all others; those inside have nothing to
+    gain from each other.
+    """
+    large = buckets.where("blocks > 1").select("key")
+    inside = members.join(large, "key").join(found, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group"))
+    sizes = inside.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("most")).select("key", F.col("most.group").alias("main"))
+    outside = F.sum(F.when(F.col("group") != F.col("main"), F.col("shingles")))
+    cuts = (
+        sizes.join(main, "key")
+        .groupBy("key", "main")
+        .agg(_blocks(F.sum("shingles")).alias("blocks"), outside.alias("outside"))
+        .where("outside > 0")
+        .withColumn("rows", _blocks(F.col("outside")))
+    )
+    own, row = F.pmod(F.xxhash64("node"), F.col("blocks")), F.pmod(F.xxhash64("node", F.lit(1)), F.col("rows"))
+    zero = F.lit(0).cast("long")
+    met = F.transform(F.sequence(zero, F.col("rows") - 1), lambda r: r * F.col("blocks") + own)
+    asked = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda c: row * F.col("blocks") + c)
+    parts = F.when(F.col("group") != F.col("main"), F.array_union(met, asked)).otherwise(met)
+    return inside.join(cuts, "key").select("node", "key", parts.alias("parts"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept, text_hash, group)`` for every document.
 
@@ -240,33 +279,38 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     )
     members = sets.select("node", "size", F.explode("bands").alias("key"))
     # Bands that gather the same members need one comparison only.
-    buckets = (
+    buckets = work.save(
         members.groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("size").alias("shingles"),
+            F.min("node").alias("first"),
             F.bit_xor(F.xxhash64("node")).alias("who"),
             F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("same"),
         )
         .where("n > 1")
-        .groupBy("n", "shingles", "who", "same")
+        .groupBy("n", "shingles", "first", "who", "same")
         .agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("shingles") * 2 / BLOCK_SHINGLES).cast("int").alias("halves"))
-        .select("key", F.when(F.col("halves") <= 2, 1).otherwise(F.col("halves")).alias("chunks"))
-    )
-    places = (
-        members.join(buckets, "key").groupBy("node").agg(F.collect_list(F.struct("key", "chunks")).alias("buckets"))
-    )
-    wanted = places.join(sets.select("node", "doc_id", "text_hash"), "node")
-    edges = (
-        rows.join(wanted, ["doc_id", "text_hash"])
-        .select("node", "text", "buckets")
-        .mapInArrow(_placed, "key long, low int, high int, node long, shingles binary")
-        .repartition("key", "low", "high")
-        .sortWithinPartitions("key", "low", "high")
-        .mapInArrow(lambda x: _linked(x, percent), "a long, b long")
+        .select("key", "first", F.when(F.col("shingles") <= BLOCK_SHINGLES, F.lit(1)).otherwise(_blocks(F.col("shingles"))).cast("long").alias("blocks")),
+        "buckets",
     )
+
+    def compared(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("node").agg(F.collect_list(F.struct("key", "parts")).alias("buckets"))
+        return (
+            rows.join(wanted.join(sets.select("node", "doc_id", "text_hash"), "node"), ["doc_id", "text_hash"])
+            .select("node", "text", "buckets")
+            .mapInArrow(_placed, "key long, part long, node long, shingles binary")
+            .repartition("key", "part")
+            .sortWithinPartitions("key", "part", "node")
+            .mapInArrow(lambda x: _linked(x, percent), "a long, b long")
+        )
+
+    edges = work.save(compared(first_places(members, buckets)), "edges")
     found = linked_groups(work, edges)
+    if not buckets.where("blocks > 1").isEmpty():
+        more = compared(later_places(members, buckets, found))
+        found = linked_groups(work, edges.unionByName(more), "all-links")
     member = sets.join(found, "node", "left").select("digest", "doc_id", F.coalesce("component", "node").alias("group"))
     least = member.groupBy("group").agg(F.min("doc_id").alias("least"))
     return (

@@ -32,11 +32,11 @@ from plumage.llm.packing import byte_letters, load_encoder
 from plumage.llm.token_counts import SPACE_MARK, load_tokenizer, split_text
 
 PIECE_ENDS = 1 << 16
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 PART_CHARS = 1 << 12
 CHANGED = -1
 MEMO_WORDS = 60_000
-CHUNK_LINKS = 1_500_000
+CHUNK_LINKS = 800_000
 PAIR_BASE = 1 << 32  # a pair is the first id times this plus the second
 
 CHUNKS = pa.schema(

@@ -528,3 +528,17 @@ def test_token_alignment_matches_brute_force(spark):
     rows = list(enumerate(texts)) + [(3, texts[3]), (None, texts[0])]
     found = token_alignment.align_tokens(made_up.documents(spark, rows), tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE))
     assert sorted(map(tuple, found.collect()), key=str) == overlaps(rows)
+
+
+def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    """Twice the near copies, all linked with the first, cost about twice the places."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    totals = []
+    for n in (2_000, 4_000):
+        members = spark.range(n).selectExpr("id node", "100L size", "1L key")
+        buckets = spark.createDataFrame([(1, 0, n * 100 * 2 // 10_000)], "key long, first long, blocks long")
+        first = near_duplicates.first_places(members, buckets)
+        linked = spark.range(1, n - 10).selectExpr("id node", "0L component")
+        later = near_duplicates.later_places(members, buckets, linked)
+        totals.append([x.selectExpr("sum(size(parts))").first()[0] for x in (first, later)])
+    assert all(b <= 2.1 * a for a, b in zip(*totals, strict=True))
