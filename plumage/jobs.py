@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.counts import bird_number, is_present_only
 from plumage.functions.names import parent_1, parent_2
-from plumage.operators import activity, approx, complexes, counts, encounters, families, occupancy, outings, parents, quality, rates, resampling, revisions, surface
+from plumage.operators import activity, approx, bursts, clusters, complexes, counts, encounters, families, occupancy, outings, parents, quality, rates, resampling, revisions, surface
 from plumage.plans import reports
 from plumage.plans.scope import (
     TAXON,
@@ -937,3 +937,26 @@ def hybrid_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     hybrids = F.sum(F.when(F.col("hybrid"), F.col(WEIGHT)).otherwise(0)).alias("hybrid_records")
     per_observer = recs.groupBy("STATE_PROVINCE", "OBSERVER_ID").agg(F.sum(WEIGHT).alias("records"), hybrids)
     return resampling.rate_intervals(per_observer, "STATE_PROVINCE")
+
+
+def hybrid_individuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid birds instead of reports: reports close together in place and time are one bird that stayed."""
+    columns = ["LOCALITY_ID", "LATITUDE", "LONGITUDE", "OBSERVATION_DATE", "OBSERVER_ID"]
+    reports = _hybrid_records(_tables(spark, tables_dir), visit_columns=columns)
+    return clusters.individual_birds(spark, reports.select("SCIENTIFIC_NAME", VISIT, *columns))
+
+
+def hybrid_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions where the sites of a hybrid lie close together, apart from scattered strays."""
+    columns = ["LOCALITY_ID", "LATITUDE", "LONGITUDE"]
+    sites = _hybrid_records(_tables(spark, tables_dir), visit_columns=columns)
+    return clusters.hybrid_zones(spark, sites.select("SCIENTIFIC_NAME", *columns))
+
+
+def hybrid_report_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hybrid's strongest burst of reports in place and time, and how often chance brings one as strong."""
+    columns = ["LATITUDE", "LONGITUDE", "OBSERVATION_DATE", "GROUP_IDENTIFIER"]
+    found = _hybrid_records(_tables(spark, tables_dir), visit_columns=columns)
+    cases = found.select("SCIENTIFIC_NAME", outings.outing().alias("outing"), *columns[:3])
+    path = os.path.join(saved_folder(spark, "hybrid_report_bursts", tables_dir), "cases_per_day")
+    return bursts.strongest_bursts(reuse_or_save(spark, bursts.cases_per_day(cases), path))

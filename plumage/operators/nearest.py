@@ -31,7 +31,7 @@ def great_circle_km(lat_1, lon_1, lat_2, lon_2) -> Column:
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _placed(points: DataFrame) -> DataFrame:
+def on_sphere(points: DataFrame) -> DataFrame:
     """Points with one longitude per place and ``x``, ``y``, ``z`` from 0 to 1."""
     lon = F.when(F.abs("lat") == 90, 0.0).when(F.col("lon") == -180, 180.0).otherwise(F.col("lon"))
     lat, rad = F.radians("lat"), F.radians("lon")
@@ -64,8 +64,8 @@ def nearest_km(searches: DataFrame, points: DataFrame) -> DataFrame:
     points of the kind there is no row.  Coordinates must be possible ones.
     """
     asked = searches.select("kind", "lat", "lon").distinct()
-    own = _placed(asked.select("kind", "lat", "lon", F.col("lon").alias("given")))
-    points = _placed(points.select("kind", "lat", "lon")).distinct()
+    own = on_sphere(asked.select("kind", "lat", "lon", F.col("lon").alias("given")))
+    points = on_sphere(points.select("kind", "lat", "lon")).distinct()
     same = own.join(points.select("kind", "lat", "lon"), ["kind", "lat", "lon"], "left_semi")
     left = own.join(points.select("kind", "lat", "lon"), ["kind", "lat", "lon"], "left_anti").withColumn("above", F.lit(0).cast("long"))
     search = Window.partitionBy("kind", "lat", "lon", "given")
