@@ -7,20 +7,22 @@ and an end that both lists hold closes a group of tokens.
 
 The merge is divided by merge path.  The path through both lists crosses each diagonal
 once, at a place that a binary search finds without merging anything.  So a batch
-of texts, or one very long text, falls apart into independent pieces of equal work; each
+of words, or one very long stretch, falls apart into independent pieces of equal work; each
 gives its links and common ends, and groups that cross a border are put together from
 the running number of common ends.
 
+Both sides' tokens end where a word ends, so a word is merged once however often it
+occurs, and a text is the sequence of its words.
+
 Links are counted for the whole corpus by pairs of ids.  Texts travel in
-chunks that list each of their pairs once, so a frequent pair costs one row per chunk.
+chunks that list each of their words and pairs once, so a frequent pair costs one row per chunk.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,22 +36,26 @@ from plumage.llm.token_counts import SPACE_MARK, load_tokenizer, split_text
 PIECE_ENDS = 1 << 16
 BATCH_BYTES = 1 << 19
 PART_CHARS = 1 << 12
-CHANGED = -1
 MEMO_WORDS = 60_000
-CHUNK_LINKS = 800_000
+CHUNK_WORDS = 500_000
 PAIR_BASE = 1 << 32  # a pair is the first id times this plus the second
 
 CHUNKS = pa.schema(
     [
         ("doc_ids", pa.list_(pa.int64())),
-        ("totals", pa.binary()),  # int64 rows: tokens of A, tokens of B, groups, links
+        ("totals", pa.binary()),  # int64 rows: tokens of A, tokens of B, groups, links, words
         ("digests", pa.list_(pa.string())),
         ("pairs", pa.list_(pa.int64())),
         ("counts", pa.list_(pa.int64())),
-        ("links", pa.binary()),  # uint32: for each link its place in ``pairs``, text by text
+        ("words", pa.binary()),  # uint32: the number of each word, text by text
+        ("n_links", pa.binary()),  # uint32: the links of each distinct word
+        ("links", pa.binary()),  # uint32: for each link its place in ``pairs``, distinct word by word
     ]
 )
-CHUNK_COLUMNS = "doc_ids array<long>, totals binary, digests array<string>, pairs array<long>, counts array<long>, links binary"
+CHUNK_COLUMNS = (
+    "doc_ids array<long>, totals binary, digests array<string>, pairs array<long>, counts array<long>, "
+    "words binary, n_links binary, links binary"
+)
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -88,24 +94,8 @@ def merged_ends(a: np.ndarray, b: np.ndarray, piece_ends: int = PIECE_ENDS):
     return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 
-class _WordIds(dict):
-    """The packed ids of words with a space in front, found once per word; ``CHANGED`` if they don't give its bytes back."""
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
-        self._encode, self._tokens = encode, tokens
-
-    def of_all(self, words: list[str]) -> np.ndarray:
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        new = [word for word in set(words) if word not in self]
-        for word, ids in zip(new, self._encode(new), strict=True):
-            same = b"".join(map(self._tokens.__getitem__, ids)) == (" " + word).encode("utf-8", "surrogatepass")
-            self[word] = array("i", ids if same else [CHANGED]).tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
-
-
 class Tokenizers:
-    """Ids of both tokenizers for a text, and the bytes of each id.
+    """Ids of both tokenizers for a word, and the bytes of each id.
 
     Neither tokenizer has a token that crosses a single space, so texts are encoded
     word by word; where spaces stand in runs, the stretch around them is taken as one word.
@@ -121,21 +111,46 @@ class Tokenizers:
             piece = pieces.id_to_piece(i)
             b.append(bytes([int(piece[1:-1], 16)]) if pieces.is_byte(i) else piece.replace(SPACE_MARK, " ").encode())
         self._by_word = splittable and encoder.splits_at_spaces
-        self._a = _WordIds(lambda words: [encoder.plain_ids(" " + word) for word in words], a)
-        self._b = _WordIds(lambda words: pieces.encode(words, num_threads=1), b)
+        self._encoder, self._pieces, self._tokens = encoder, pieces, (a, b)
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in x], np.int64) for x in (a, b))
         self.a_digits, self.b_digits = _digits(len(a)), _digits(len(b))
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Both sides' ids, or ``None`` for an empty text or one that a tokenizer changes."""
+    def words(self, text: str | None) -> list[str]:
+        """The stretches of a text that can be encoded on their own, each with a space in front."""
         if not text:
-            return None
+            return []
         words = []
         for part in split_text(text, PART_CHARS) if self._by_word else [text]:
             own = part.split(" ")
-            words += own if self._by_word and "" not in own and SPACE_MARK not in part else [part]
-        a, b = self._a.of_all(words), self._b.of_all(words)
-        return None if a.min() == CHANGED or b.min() == CHANGED else (a, b)
+            words += own if self._by_word and not (SPACE_MARK in part or "" in own or any(map(str.isspace, own))) else [part]
+        return words
+
+    def encode(self, words: list[str]) -> Iterator[tuple[list[str], list[np.ndarray] | None]]:
+        """Words in groups with both sides' ids, or with ``None`` for a word whose bytes a tokenizer changes.
+
+        Words without white space around them are encoded together.
+        """
+        together = []
+        for word in words:
+            if self._by_word and " " not in word and SPACE_MARK not in word and word.strip() == word:
+                together.append(word)
+            else:
+                yield from self._encoded([word])
+        if together:
+            yield from self._encoded(together)
+
+    def _encoded(self, words: list[str]) -> Iterator[tuple[list[str], list[np.ndarray] | None]]:
+        text = " ".join(words)
+        ids = self._encoder.plain_ids(" " + text), self._pieces.encode(text, num_threads=1)
+        given = (" " + text).encode("utf-8", "surrogatepass")
+        if all(b"".join(map(t.__getitem__, own)) == given for t, own in zip(self._tokens, ids, strict=True)):
+            yield words, [np.array(own, np.int64) for own in ids]
+        elif len(words) == 1:
+            yield words, None
+        else:
+            part = -(-len(words) // 32)
+            for start in range(0, len(words), part):
+                yield from self._encoded(words[start : start + part])
 
 
 @functools.lru_cache(maxsize=2)
@@ -174,57 +189,115 @@ def group_texts(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.nda
     return text, np.cumsum(sizes)[a_ends + b_ends - 1]
 
 
-def _aligned_batch(found: list[tuple[np.ndarray, np.ndarray]], tokenizers: Tokenizers):
-    """``(totals, digests, pairs)`` of texts laid end to end: a row of totals and a digest per text, the pair of each link."""
-    a, b = (np.concatenate(side).astype(np.int64) for side in zip(*found, strict=True))
+def _aligned_batch(words: list[str], a: np.ndarray, b: np.ndarray, tokenizers: Tokenizers):
+    """``(totals, groups, pairs)`` of words laid end to end: a row of totals and the groups' text per word, the pair of each link."""
+    word_ends = np.cumsum([len(word.encode("utf-8", "surrogatepass")) + 1 for word in words])
     a_ends, b_ends = np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])
     ends, in_a, in_b, common = merged_ends(a_ends, b_ends)
-    n_a, n_b = (np.array([len(side) for side in x]) for x in zip(*found, strict=True))
-    text_ends = a_ends[np.cumsum(n_a) - 1]
-    links = np.searchsorted(ends, text_ends) + 1
+    links = np.searchsorted(ends, word_ends) + 1
     groups = np.cumsum(common)[links - 1]
     text, group_ends = group_texts(a, b, in_a[common] + 1, in_b[common] + 1, tokenizers)
-    cuts = [0, *group_ends[groups - 1]]
-    digests = [hashlib.sha256(text[x : y - 1]).hexdigest() for x, y in zip(cuts, cuts[1:], strict=False)]
-    totals = np.stack([n_a, n_b, np.diff(groups, prepend=0), np.diff(links, prepend=0)], axis=1)
-    return totals, digests, a[in_a] * PAIR_BASE + b[in_b]
+    cuts = [0, *group_ends[groups - 1].tolist()]
+    texts = [text[x : y - 1] for x, y in zip(cuts, cuts[1:], strict=False)]
+    last = [in_a[links - 1] + 1, in_b[links - 1] + 1, groups, links]
+    return np.diff(np.stack(last, axis=1), axis=0, prepend=0), texts, a[in_a] * PAIR_BASE + b[in_b]
+
+
+class AlignedWords:
+    """How both sides' tokens overlap in each word, found once per word."""
+
+    def __init__(self, tokenizers: Tokenizers):
+        self._tokenizers = tokenizers
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.groups: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+        self._totals, self._pairs = [np.zeros((0, 4), np.int64)], [np.zeros(0, np.int64)]
+
+    def __len__(self) -> int:
+        return len(self.places) + len(self.changed)
+
+    def learn(self, words: set[str]) -> None:
+        for new, ids in self._tokenizers.encode(list(words.difference(self.places, self.changed))):
+            if ids is None:
+                self.changed.update(new)
+                continue
+            totals, groups, pairs = _aligned_batch(new, *ids, self._tokenizers)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            self.groups.update(zip(new, groups, strict=True))
+            self._totals.append(totals)
+            self._pairs.append(pairs)
+
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """The totals of each word by its place, and the pairs of all words' links in that order."""
+        self._totals, self._pairs = [np.concatenate(self._totals)], [np.concatenate(self._pairs)]
+        return self._totals[0], self._pairs[0]
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of ``values``; ``sizes`` holds their lengths."""
+    total = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)])
+    return np.diff(total[np.cumsum(sizes)], axis=0, prepend=total[:1])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], byte_level_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
     tokenizers = load_tokenizers(byte_level_file, piece_file)
-    doc_ids, totals, digests, links = [], [], [], []
-    held, size = [], 0
+    known = AlignedWords(tokenizers)
+    doc_ids, sizes, digests, places = [], [], [], []
+    held, size, n_words = [], 0, 0
 
     def align() -> None:
-        nonlocal held, size
-        own = np.zeros((len(held), 4), np.int64)
-        names = [""] * len(held)
-        full = [i for i, (_, ids) in enumerate(held) if ids]
-        if full:
-            own[full], found, pairs = _aligned_batch([held[i][1] for i in full], tokenizers)
-            links.append(pairs)
-            for i, digest in zip(full, found, strict=True):
-                names[i] = digest
-        doc_ids.extend(i for i, _ in held)
-        totals.append(own)
-        digests.extend(names)
+        nonlocal held, size, n_words
+        known.learn(set().union(*(words for _, words in held)))
+        for doc_id, words in held:
+            if known.changed and not known.changed.isdisjoint(words):
+                words = []
+            doc_ids.append(doc_id)
+            sizes.append(len(words))
+            places.append(np.fromiter(map(known.places.__getitem__, words), np.int64, len(words)))
+            digests.append(hashlib.sha256(b";".join(map(known.groups.__getitem__, words))).hexdigest() if words else "")
+            n_words += len(words)
         held, size = [], 0
 
     def chunk() -> pa.RecordBatch:
-        pairs, place, counts = np.unique(np.concatenate([*links, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
-        row = [doc_ids[:], np.concatenate(totals).tobytes(), digests[:], pairs, counts, place.astype(np.uint32).tobytes()]
-        for x in (doc_ids, totals, digests, links):
+        nonlocal n_words
+        totals, pairs = known.table()
+        words, n = np.concatenate(places), np.array(sizes, np.int64)
+        times = np.bincount(words, minlength=len(totals))
+        used = np.flatnonzero(times)
+        n_links = totals[used, 3]
+        first = np.cumsum(totals[:, 3])[used] - n_links
+        own = pairs[np.repeat(first - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())]
+        distinct, links = np.unique(own, return_inverse=True)
+        counts = np.zeros(len(distinct), np.int64)
+        np.add.at(counts, links, np.repeat(times[used], n_links))
+        row = [
+            doc_ids[:],
+            np.column_stack([_sums(totals[words], n), n]).tobytes(),
+            digests[:],
+            distinct,
+            counts,
+            (np.cumsum(times > 0) - 1)[words].astype(np.uint32).tobytes(),
+            n_links.astype(np.uint32).tobytes(),
+            links.astype(np.uint32).tobytes(),
+        ]
+        for x in (doc_ids, sizes, digests, places):
             x.clear()
+        n_words = 0
+        if len(known) > MEMO_WORDS:
+            known.clear()
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, CHUNKS, strict=True)], schema=CHUNKS)
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             text = text.as_py()
-            held.append((doc_id.as_py(), tokenizers.encode(text)))
+            held.append((doc_id.as_py(), tokenizers.words(text)))
             size += len(text or "") + 100
             if size >= BATCH_BYTES:
                 align()
-                if sum(map(len, links)) >= CHUNK_LINKS:
+                if n_words >= CHUNK_WORDS or len(known) > MEMO_WORDS:
                     yield chunk()
     if held:
         align()
@@ -237,19 +310,17 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = {n: batch.column(n)[i] for n in batch.schema.names}
-            totals = np.frombuffer(row["totals"].as_buffer(), np.int64).reshape(-1, 4)
-            links = np.frombuffer(row["links"].as_buffer(), np.uint32)
+            totals = np.frombuffer(row["totals"].as_buffer(), np.int64).reshape(-1, 5)
+            words, n_links, links = (np.frombuffer(row[c].as_buffer(), np.uint32) for c in ("words", "n_links", "links"))
             count, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
             if row["values"].is_valid:
                 values = row["values"].values
                 order = np.argsort(values.field("place").to_numpy())
                 count = values.field("count").to_numpy()[order]
                 best = values.field("best").to_numpy(zero_copy_only=False)[order].astype(np.int64)
-            ends = np.cumsum(totals[:, 3])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x[links])])[ends], prepend=0) for x in (best, count)]
-            columns = [*totals.T, *sums]
+            sums = [_sums(_sums(x[links], n_links)[words], totals[:, 4]) for x in (best, count)]
             yield pa.RecordBatch.from_arrays(
-                [row["doc_ids"].values, *(pa.array(c, pa.int64()) for c in columns), row["digests"].values],
+                [row["doc_ids"].values, *(pa.array(c, pa.int64()) for c in (*totals.T[:4], *sums)), row["digests"].values],
                 [c.split()[0] for c in ALIGNED.split(", ")],
             )
 
@@ -290,4 +361,4 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
         .groupBy("chunk")
         .agg(F.collect_list(F.struct("place", "count", "best")).alias("values"))
     )
-    return chunks.join(listed, "chunk", "left").select("doc_ids", "totals", "digests", "links", "values").mapInArrow(_summed, ALIGNED)
+    return chunks.drop("pairs", "counts").join(listed, "chunk", "left").drop("chunk").mapInArrow(_summed, ALIGNED)

@@ -524,12 +524,22 @@ def overlaps(docs):
 def test_token_alignment_matches_brute_force(spark):
     r = random.Random(12)
     texts = [made_up.sentence(r, r.randint(1, 60)) for _ in range(40)]
-    texts += ["", None, " ", "a  b", " lead", "trail ", "tab\there\n\nnew  line ", "x<|endoftext|>y <s> </s>", "▁ mark", "日本語 text 😀é", "\x00", "<0x41>"]
+    texts += ["", None, " ", "a  b", " lead", "trail ", "x \xa0 \xa0 y", "tab\there\n\nnew  line ", "x<|endoftext|>y <s> </s>", "▁ mark", "日本語 text 😀é", "\x00", "<0x41>"]
     rows = list(enumerate(texts)) + [(3, texts[3]), (None, texts[0])]
     found = token_alignment.align_tokens(made_up.documents(spark, rows), tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE))
     assert sorted(map(tuple, found.collect()), key=str) == overlaps(rows)
 
 
+def test_token_alignment_keeps_the_links_of_a_word_once():
+    """What a text adds to a chunk is one number a word, however many tokens the word has."""
+    text = " ".join(["hippopotomonstrosesquipedaliophobia", "counterrevolutionaries"] * 5_000)
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([1, 2]), "text": [text, text]})
+    (chunk,) = token_alignment._chunks(iter([batch]), tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE))
+    row = chunk.to_pylist()[0]
+    assert sum(row["counts"]) > 3 * 20_000
+    assert sum(len(v) for v in row.values() if isinstance(v, bytes)) < 5 * 20_000
+
+
 def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch):
     """Twice the near copies, all linked with the first, cost about twice the places."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
