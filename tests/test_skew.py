@@ -51,6 +51,19 @@ def test_hot_visit_counts_exactly_and_the_join_is_split(spark):
     assert "skew=true" in plan
 
 
+def test_empty_visits_are_found_without_sorting_all_visit_ids(spark):
+    t = edge_tables(
+        spark,
+        sites=SITE_ROWS,
+        checklists=CHECKLIST_ROWS,
+        samples=[{"SAMPLING_EVENT_IDENTIFIER": "S4", "TAXONOMIC_ORDER": 1, "GLOBAL_UNIQUE_IDENTIFIER": f"R{i}"} for i in range(5)],
+        species=SPECIES_ROWS,
+    )
+    df = taxon_order_counts(t)
+    assert {r.TAXONOMIC_ORDER: r.N for r in df.collect()} == {1: 5, None: 3}
+    assert "LeftAnti" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_id_with_a_third_of_the_rows_keeps_only_its_newest_version(spark):
     import datetime as dt
 
