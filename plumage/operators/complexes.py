@@ -7,15 +7,21 @@ node starts with its own name as label; each round every node takes the least
 label among itself and its neighbours, then the label of that label.  The loop
 stops when no label changes.  Every round is a join and an aggregation keyed by node,
 so no node's neighbourhood is ever gathered into one place, and the labels are
-checkpointed to the shared folder so the plan does not grow with the rounds.
+saved in the shared folder so the plan does not grow with the rounds.  A checkpoint would not
+do: it keeps the size that Spark estimated for its joins, a product of the sizes joined, so that
+number itself gets three times as long with every round until the driver does little else.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.session import ensure_checkpoint_dir
+from plumage.session import shared_folder
+from plumage.sources.sinks import delete_folder, save_table
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -29,15 +35,16 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     round that changes no label, when every component carries one label, its
     least member.
     """
-    ensure_checkpoint_dir(spark)
-    both = (
-        edges.select("a", "b")
-        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    folder = os.path.join(shared_folder(spark), "plumage", "components", uuid.uuid4().hex)
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        save_table(df, f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = saved(both.where(F.col("a") != F.col("b")).distinct(), "links")
+    done = 0
+    labels = saved(nodes.select("node").distinct().withColumn("label", F.col("node")), "round0")
     while True:
         offers = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b").select(
             F.col("a").alias("node"), "offer"
@@ -49,19 +56,21 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
             F.col("label").alias("old"),
         )
         # Jump through the previous round's saved labels: any node's label lies
-        # in its component, and reading the checkpoint does not evaluate this
+        # in its component, and reading the saved table does not evaluate this
         # round's join and aggregation a second time.
         jumps = labels.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
-        # The old label rides along, so the change test reads the checkpoint
+        # The old label rides along, so the change test reads the saved table
         # instead of joining the two rounds again.
-        new = (
-            stepped.join(jumps, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"), "old")
-            .checkpoint()
+        new = stepped.join(jumps, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"), "old"
         )
+        new = saved(new, f"round{done + 1}")
+        delete_folder(spark, f"{folder}/round{done}")
+        done += 1
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:
+            delete_folder(spark, f"{folder}/links")
             return labels.withColumnRenamed("label", "component")
 
 

@@ -146,6 +146,17 @@ def test_a_chain_longer_than_any_round_limit_settles_exactly(spark):
     assert labels["Lone c"] == "Lone c"
 
 
+def test_estimated_size_of_components_does_not_grow_with_the_rounds(spark):
+    names = [f"n{(i * 37) % 101:03}" for i in range(101)]
+    found = connected_components(
+        spark,
+        spark.createDataFrame([(n,) for n in names], "node string"),
+        spark.createDataFrame(list(zip(names, names[1:])), "a string, b string"),
+    )
+    assert {r.component for r in found.collect()} == {"n000"}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**7
+
+
 def test_a_large_csv_file_is_read_by_several_tasks(spark, scratch):
     from plumage.sources.tables import csv_options, read_flat_records
 
