@@ -154,7 +154,8 @@ def scoped_records(
     if taxa is not None:
         matched = samples.join(taxa, TAXON, "inner")
         return visits.join(matched, VISIT, "inner")
-    matched = visits.join(samples, VISIT, "inner")
+    # A task holds its visits, one row each, and lets the samples pass; a merge join would sort all samples first.
+    matched = visits.hint("shuffle_hash").join(samples, VISIT, "inner")
     if not keep_empty_visits:
         return matched
     return matched.unionByName(visits_without_samples(visits, tables.samples), allowMissingColumns=True)

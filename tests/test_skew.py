@@ -64,6 +64,13 @@ def test_empty_visits_are_found_without_sorting_all_visit_ids(spark):
     assert "LeftAnti" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_samples_meet_their_visits_without_being_sorted(spark):
+    df = taxon_order_counts(edge_tables(spark), keep_empty_visits=False)
+    assert {r.TAXONOMIC_ORDER: r.N for r in df.collect()} == {1: 2, 2: 1, 3: 1, 4: 2, 5: 1, 6: 1, 99: 1}
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort [SAMPLING_EVENT_IDENTIFIER" not in plan
+
+
 def test_an_id_with_a_third_of_the_rows_keeps_only_its_newest_version(spark):
     import datetime as dt
 
