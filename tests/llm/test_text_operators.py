@@ -552,3 +552,14 @@ def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch):
         later = near_duplicates.later_places(members, buckets, linked)
         totals.append([x.selectExpr("sum(size(parts))").first()[0] for x in (first, later)])
     assert all(b <= 2.1 * a for a, b in zip(*totals, strict=True))
+
+
+def test_toxicity_learns_from_every_labelled_text_in_several_parts(spark):
+    # Made-up texts: every third holds a made-up insult, and each of 30 words stands in ten texts.
+    texts = [f"word{i % 30}x is here with {'zorgface' if i % 3 == 0 else 'friends'} today" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, known, 50)
+    assert {toxicity.word_buckets(f"word{i}x") >> 32 for i in range(30)} <= set(model.known.tolist())
+    model.prepare()
+    assert model.score("you zorgface") > 0.5 > model.score("my friends")
