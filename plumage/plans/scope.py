@@ -18,10 +18,9 @@ Plan shape, chosen for very large inputs:
   of site-times-visit row pairs), so duplicate rows multiply counts without
   multiplying rows.  That aggregate is hash-partitioned on the visit id, which
   is also the partitioning the samples join needs.
-* The samples join is an inner join, and empty visits are found by an aggregate
-  over visit ids, instead of a left join: adaptive execution can then split a
-  visit that holds a huge share of the records, which it cannot do on the
-  non-preserved side of an outer join, and the aggregate keeps one entry per visit.
+* The samples join is an inner join, so adaptive execution can split a visit that
+  holds a huge share of the records, which it cannot do on the non-preserved side
+  of an outer join.  Empty visits are found by an outer join that carries only ids.
 * When a query needs only some taxa (hybrids, parents), the taxa are joined to
   samples before the visit join, so the large join sees only those records.
 """
@@ -164,16 +163,13 @@ def scoped_records(
 def visits_without_samples(visits: DataFrame, samples: DataFrame) -> DataFrame:
     """The rows of ``visits`` (one per visit, with ``weight``) that no sample names.
 
-    Visits and samples meet in one aggregate keyed by visit.  An anti join would hold and sort
-    all ids of both sides in each task, several times the memory.
+    A task holds its visits and lets the sample ids pass, as in the join for the records.  An anti
+    join, or an aggregate over both, would hold the visit ids of all samples, in scope or not.
     """
-    ids = visits.select(VISIT, WEIGHT, F.lit(0).alias("_sampled")).unionByName(
-        samples.where(F.col(VISIT).isNotNull()).select(VISIT, F.lit(None).cast("long").alias(WEIGHT), F.lit(1).alias("_sampled"))
-    )
-    empty = ids.groupBy(VISIT).agg(F.max(WEIGHT).alias(WEIGHT), F.max("_sampled").alias("_sampled")).where("_sampled = 0").drop("_sampled")
-    if set(visits.columns) == {VISIT, WEIGHT}:
-        return empty
-    return visits.join(empty.select(F.col(VISIT).alias("_empty")), F.col(VISIT).eqNullSafe(F.col("_empty")), "left_semi")
+    # Ids alone compress so well that adaptive execution would put millions of visits in one task; a given number stays.
+    parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = samples.select(VISIT, F.lit(True).alias("_sampled")).repartition(parts, VISIT)
+    return visits.hint("shuffle_hash").join(sampled, VISIT, "left").where(F.col("_sampled").isNull()).drop("_sampled")
 
 
 def expand_weights(records: DataFrame) -> DataFrame:

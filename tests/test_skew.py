@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from plumage.plans.scope import Tables
+from plumage.plans.scope import Tables, visits_without_samples
 from plumage.plans.taxa import taxon_order_counts
 from tests.fixtures import CHECKLIST_ROWS, SITE_ROWS, SPECIES_ROWS, edge_tables
 
@@ -93,3 +93,12 @@ def test_an_id_with_a_third_of_the_rows_keeps_only_its_newest_version(spark):
     assert latest.count() == len(want)
     # The newest-row limit also runs before the shuffle, so the hot id crosses it as one row per task.
     assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_search_for_empty_visits_keeps_its_partitions(spark):
+    visits = spark.createDataFrame([(f"V{i}", 1 + i % 2) for i in range(1000)], "SAMPLING_EVENT_IDENTIFIER string, weight long")
+    samples = spark.createDataFrame([(f"V{i % 900}",) for i in range(5000)] + [(None,)], "SAMPLING_EVENT_IDENTIFIER string")
+    empty = visits_without_samples(visits, samples)
+    assert sorted(map(tuple, empty.collect())) == [(f"V{i}", 1 + i % 2) for i in range(900, 1000)]
+    # Few bytes may hold many visits, so their number of tasks must not follow from their bytes.
+    assert empty.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
