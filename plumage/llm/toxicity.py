@@ -15,13 +15,14 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumage.llm.frames import Workspace
+from plumage.llm.frames import Workspace, groups
 from plumage.llm.labels import agreed_labels, held_out
 
 FILTERS = {1: 8, 2: 4, 3: 4}  # filter width in words: number of filters
@@ -38,6 +39,7 @@ EDGES = ".,;:!?\"'()[]{}*#$%&|<>-_~"
 MEMO_WORDS = 400_000
 
 
+@lru_cache(maxsize=100_000)
 def word_buckets(word: str) -> int:
     """Two 32-bit hash buckets in one integer: the word's and its stem's.
 
@@ -50,7 +52,8 @@ def word_buckets(word: str) -> int:
 
 def text_buckets(text: str | None) -> np.ndarray:
     """The buckets of each word of the whole text, in two rows: words and stems."""
-    both = np.array([word_buckets(w) for w in (text or "").split()], np.uint64)
+    words = (text or "").split()
+    both = np.fromiter(map(word_buckets, words), np.uint64, len(words))
     return np.stack([both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)]).astype(np.int64)
 
 
@@ -229,20 +232,23 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, texts: np.ndarray, def
     return float((scores[order[best]] + below) / 2)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts in the last column compressed, which take less room than their buckets."""
     for batch in batches:
-        data = [text_buckets(text).astype("<u4").tobytes() for text in batch.column(3).to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(data, pa.binary())], ["part", "toxic", "lang", "words"])
+        *others, texts = batch.columns
+        data = [zlib.compress((text or "").encode("utf-8", "surrogatepass")) for text in texts.to_pylist()]
+        yield pa.RecordBatch.from_arrays([*others, pa.array(data, pa.binary())], [*batch.schema.names[:-1], "packed"])
 
 
-def _unpacked(words: bytes) -> np.ndarray:
-    return np.frombuffer(words, "<u4").astype(np.int64).reshape(2, -1)
+def _unpacked(packed: bytes) -> np.ndarray:
+    """The buckets of a compressed text."""
+    return text_buckets(zlib.decompress(packed).decode("utf-8", "surrogatepass"))
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of a batch hold each bucket."""
     for batch in batches:
-        found = [np.unique(_unpacked(w)) for w in batch.column(0).to_pylist()]
+        found = [np.unique(_unpacked(p)) for p in batch.column(0).to_pylist()]
         seen, texts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(texts, pa.int64())], ["bucket", "texts"])
 
@@ -253,28 +259,32 @@ def _flat(params: dict[str, np.ndarray]) -> np.ndarray:
     return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
 
 
-def _train_together(rows: DataFrame, parts: int, known: np.ndarray, params: dict[str, np.ndarray], steps: int) -> dict[str, np.ndarray]:
+def _train_together(rows: DataFrame, known: np.ndarray, params: dict[str, np.ndarray], steps: int) -> dict[str, np.ndarray]:
     """Train a copy of the network on each part and average the copies.
 
+    The rows of a part follow each other in one partition, so no round exchanges texts.
     An embedding is averaged over the parts that changed it, so rare words learn as fast as common ones.
     """
     shared = rows.sparkSession.sparkContext.broadcast((known, params))
     names = [f"v{i}" for i in range(DIMENSIONS)]
 
-    def copy(part: pa.Table) -> pa.Table:
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = shared.value
-        both = sorted(zip(part["words"].to_pylist(), part["toxic"].to_pylist(), strict=True))
-        own = train([_unpacked(w) for w, _ in both], np.array([t for _, t in both], bool), known, start, steps)
-        changed = np.flatnonzero((own["E"] != start["E"]).any(1))
-        flat = _flat(own)
-        values = np.vstack([flat, own["E"][changed]])
-        at = np.concatenate([-1 - np.arange(len(flat)), changed])
-        return pa.table({"row": at, "texts": np.full(len(at), len(both)), **{n: values[:, i] for i, n in enumerate(names)}})
-
-    copies = rows.select("part", "toxic", "words").repartitionByRange(parts, "part").groupBy("part")
-    copies = copies.applyInArrow(copy, "row long, texts long, " + ", ".join(f"{n} double" for n in names))
+        for part in groups(batches, "part"):
+            words = (_unpacked(p).astype("<u4").tobytes() for p in part["packed"].to_pylist())
+            both = sorted(zip(words, part["toxic"].to_pylist(), strict=True))
+            texts = [np.frombuffer(w, "<u4").reshape(2, -1) for w, _ in both]
+            own = train(texts, np.array([t for _, t in both], bool), known, start, steps)
+            changed = np.flatnonzero((own["E"] != start["E"]).any(1))
+            flat = _flat(own)
+            values = np.vstack([flat, own["E"][changed]])
+            at = np.concatenate([-1 - np.arange(len(flat)), changed])
+            weights = {n: values[:, i] for i, n in enumerate(names)}
+            yield from pa.table({"row": at, "texts": np.full(len(at), len(both)), **weights}).to_batches()
+
+    trained = rows.select("part", "toxic", "packed").mapInArrow(copies, "row long, texts long, " + ", ".join(f"{n} double" for n in names))
     means = [(F.sum(F.col(n) * F.col("texts")) / F.sum("texts")).alias(n) for n in names]
-    mean = copies.groupBy("row").agg(*means).toArrow()
+    mean = trained.groupBy("row").agg(*means).toArrow()
     at, values = mean["row"].to_numpy(), np.stack([mean[n].to_numpy() for n in names], 1)
     out = {"E": params["E"].copy()}
     out["E"][at[at >= 0]] = values[at >= 0]
@@ -296,24 +306,34 @@ def fit(documents: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) ->
     known = agreed_labels(labels, "toxic").where(~held_out("doc_id", *HELD_OUT))
     parts = max(1, round(known.count() * 0.8 / part_rows))
     draw = F.xxhash64("doc_id")
-    part = F.when(F.pmod(draw, F.lit(5)) > 0, F.pmod(F.shiftright(draw, 8), F.lit(parts))).otherwise(-1).cast("int")
+    place = F.shiftright(draw, 8)
+    learns = F.pmod(draw, F.lit(5)) > 0
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), lang.alias("lang"), "text").join(known, "doc_id")
-    rows = rows.select(part.alias("part"), "label", "lang", "text")
-    rows = work.save(rows.mapInArrow(_hashed, "part int, toxic int, lang string, words binary"), "words")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), lang.alias("lang"), "text").where(~held_out("doc_id", *HELD_OUT))
+    texts = texts.mapInArrow(_packed, "doc_id long, lang string, packed binary")
+    # A task holds its labels and lets the texts pass; a merge join would sort the texts.
+    rows = texts.join(known.hint("shuffle_hash"), "doc_id").select(
+        F.when(learns, F.pmod(place, F.lit(parts))).otherwise(-1).cast("int").alias("part"),
+        F.when(learns, F.pmod(place, F.lit(parts))).otherwise(parts + F.pmod(place, F.lit(-(-parts // 4)))).cast("int").alias("_file"),
+        F.col("label").alias("toxic"),
+        "lang",
+        "packed",
+    )
+    # Each part is a file of its own, read anew in each round.
+    rows = work.save(rows.repartitionById(parts + -(-parts // 4), "_file").drop("_file"), "texts")
     kinds = {(r["aside"], r["toxic"]) for r in rows.select((F.col("part") < 0).alias("aside"), "toxic").distinct().collect()}
     if len({toxic for _, toxic in kinds}) < 2:
         return None
     learn = rows.where("part >= 0")
     if not {(False, 0), (False, 1)} <= kinds:
-        learn = rows.withColumn("part", F.greatest("part", F.lit(0)))
-    found = learn.select("words").mapInArrow(_buckets, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+        learn = rows.withColumn("part", F.greatest("part", F.lit(0))).repartition(parts, "part").sortWithinPartitions("part")
+    found = learn.select("packed").mapInArrow(_buckets, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
     found = found.where("texts > 1").orderBy(F.desc("texts"), "bucket").limit(VOCABULARY).toArrow()
     vocabulary = np.sort(found["bucket"].to_numpy())
     params = first_weights(vocabulary)
     # A full part goes through its texts once a round; a single part learns in one go.
     for _ in range(ROUNDS if parts > 1 else 1):
-        params = _train_together(learn, parts, vocabulary, params, ROUND_STEPS if parts > 1 else TRAINING_STEPS)
+        params = _train_together(learn, vocabulary, params, ROUND_STEPS if parts > 1 else TRAINING_STEPS)
     model = as_model(vocabulary, params)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -324,7 +344,7 @@ def fit(documents: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) ->
             found = [own.score_rows(embedding_rows(_unpacked(w), own.known)) for w in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], ["toxic", "lang", "score"])
 
-    aside = rows.where("part < 0").select("toxic", "lang", "words").mapInArrow(scores, "toxic int, lang string, score double")
+    aside = rows.where("part < 0").select("toxic", "lang", "packed").mapInArrow(scores, "toxic int, lang string, score double")
     # A few thousand distinct scores say enough for a threshold, however many texts there are.
     aside = aside.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), F.round("score", 3).alias("score"))
     table = aside.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")).toPandas()
@@ -332,7 +352,7 @@ def fit(documents: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) ->
     model.threshold = best_threshold(*(total[c].to_numpy() for c in ("score", "toxic", "texts")), SCORE_LIMIT)
     for name, own in table.groupby("lang"):
         model.thresholds[name] = best_threshold(*(own[c].to_numpy() for c in ("score", "toxic", "texts")), model.threshold)
-    work.drop("words")
+    work.drop("texts")
     return model
 
 

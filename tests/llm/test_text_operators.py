@@ -563,3 +563,23 @@ def test_toxicity_learns_from_every_labelled_text_in_several_parts(spark):
     assert {toxicity.word_buckets(f"word{i}x") >> 32 for i in range(30)} <= set(model.known.tolist())
     model.prepare()
     assert model.score("you zorgface") > 0.5 > model.score("my friends")
+
+
+def test_toxicity_rounds_read_texts_in_place(spark, monkeypatch):
+    # Made-up texts, every third with a made-up insult.
+    texts = [f"word{i % 30}x is here with {'zorgface' if i % 3 == 0 else 'friends'} today" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    plans, together = [], toxicity._train_together
+
+    def watched(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return together(rows, *rest)
+
+    monkeypatch.setattr(toxicity, "_train_together", watched)
+    exchanged = []
+    grouped = type(docs).repartitionByRange
+    monkeypatch.setattr(type(docs), "repartitionByRange", lambda self, *a: exchanged.append(a) or grouped(self, *a))
+    assert toxicity.fit(docs, known, 50) is not None
+    assert len(plans) == toxicity.ROUNDS
+    assert not exchanged and not any("Exchange" in plan for plan in plans)
