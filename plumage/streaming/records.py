@@ -73,10 +73,11 @@ def current_visits(
     """Scoped visits as they are when a run starts, saved beside the checkpoint while it lasts.
 
     A stream-static join evaluates its static side again for every micro-batch;
-    reading a saved table instead of re-joining sites and checklists keeps each
-    batch's cost proportional to the batch.  Every run saves them anew, so a
-    restart knows the visits added since; a record counts if its visit is there
-    when the run that reads the record starts.
+    reading a saved table saves it from re-joining sites and checklists.  Each
+    micro-batch still passes over all scoped visits, so a large backlog is best
+    taken in few micro-batches (no ``max_files_per_trigger``).  Every run saves
+    the visits anew, so a restart knows those added since; a record counts if its
+    visit is there when the run that reads the record starts.
     """
     visits = scoped_visits(tables, scope, list(visit_columns))
     path = f"{checkpoint.rstrip('/')}__visits-{uuid.uuid4().hex}"
