hybrid_zones: merge linked cubes instead of passing labels

Symptom: hybrid_zones shuffled 26 times as much and used 16 times the CPU for ten times the sites.
Evidence: Spark's event log over 276,490 made-up hybrid sites: finding connected cubes took 58 rounds, each joining all 400,000 links again, since a label moved about one link a round across a wide zone.
Fix: connected_components merges every node into a neighbour, in an order drawn anew each round, and drops links within merged nodes, so links shrink from round to round.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 683 s, shuffle 1.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.22 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 269 -> 147 MB; at 6 GB of input CPU 3700 -> 1351 s, shuffle 10.01 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.28 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 1512 -> 810 MB; with hot keys, at 1 GB of input CPU 881 -> 555 s, shuffle 1.33 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 227 -> 146 MB.

@@ -2,11 +2,11 @@
 
 Each parent species is a node and each hybrid joins its two parents.  A
 complex is a connected component, named by its binary-least member.  Components
-are found by min-label propagation over DataFrames with pointer jumping: every
-node starts with its own name as label; each round every node takes the least
-label among itself and its neighbours, then the label of that label.  The loop
-stops when no label changes.  Every round is a join and an aggregation keyed by node,
-so no node's neighbourhood is ever gathered into one place, and the labels are
+are found by merging: in each round every node goes into one of its neighbours or stays, by an
+order that is drawn anew, and links within a merged node go.  At least a quarter of the linked nodes
+disappears per round on average, whatever the shape of the graph, so a long chain or a wide net takes few
+rounds and all of them together cost little more than the first.  Every step is a join or an
+aggregation keyed by node, so no node's neighbourhood is ever gathered into one place, and each round is
 saved in the shared folder so the plan does not grow with the rounds.  A checkpoint would not
 do: it keeps the size that Spark estimated for its joins, a product of the sizes joined, so that
 number itself gets three times as long with every round until the driver does little else.
@@ -28,12 +28,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     """``(node, component)``: the least node name reachable from each node.
 
     ``nodes`` has column ``node``; ``edges`` has ``a`` and ``b`` (undirected).
-    Each round every node takes the least label among its own and its
-    neighbours', then the label that node had in the previous round (pointer
-    jumping: it lies in the same component, so a long chain settles in far
-    fewer rounds than its length).  Labels only decrease, so the loop ends; it stops at the first
-    round that changes no label, when every component carries one label, its
-    least member.
+    A link to a node that is not listed joins nothing.
     """
     folder = os.path.join(shared_folder(spark), "plumage", "components", uuid.uuid4().hex)
 
@@ -41,37 +36,38 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         save_table(df, f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = saved(both.where(F.col("a") != F.col("b")).distinct(), "links")
-    done = 0
-    labels = saved(nodes.select("node").distinct().withColumn("label", F.col("node")), "round0")
-    while True:
-        offers = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b").select(
-            F.col("a").alias("node"), "offer"
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.col("label").alias("old"),
-        )
-        # Jump through the previous round's saved labels: any node's label lies
-        # in its component, and reading the saved table does not evaluate this
-        # round's join and aggregation a second time.
-        jumps = labels.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
-        # The old label rides along, so the change test reads the saved table
-        # instead of joining the two rounds again.
-        new = stepped.join(jumps, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"), "old"
-        )
-        new = saved(new, f"round{done + 1}")
-        delete_folder(spark, f"{folder}/round{done}")
-        done += 1
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            delete_folder(spark, f"{folder}/links")
-            return labels.withColumnRenamed("label", "component")
+    def renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+        """``links`` with both ends replaced by what ``names`` (``old``, ``new``) has for them."""
+        for end in ("a", "b"):
+            links = links.join(names.select(F.col("old").alias(end), "new"), end).drop(end).withColumnRenamed("new", end)
+        return links.where(F.col("a") != F.col("b"))
+
+    # The rounds carry short numbers, not names.
+    numbered = saved(nodes.select("node").distinct().withColumn("number", F.monotonically_increasing_id()), "nodes")
+    one_way = renamed(edges.select("a", "b"), numbered.select(F.col("node").alias("old"), F.col("number").alias("new")))
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = saved(one_way.select(F.inline(both_ways)).distinct(), "links0")
+    merges = []
+    while not links.isEmpty():
+        done = len(merges)
+        own, other = (F.xxhash64(F.lit(done), F.col(end)) for end in ("a", "b"))
+        into = F.when(own < F.min(other), F.col("a")).otherwise(F.min_by("b", other))
+        merges.append(saved(links.groupBy("a").agg(into.alias("new")).withColumnRenamed("a", "old"), f"merges{done}"))
+        links = saved(renamed(links, merges[-1]).distinct(), f"links{done + 1}")
+        delete_folder(spark, f"{folder}/links{done}")
+
+    # From the last round to the first, since the later ones have few nodes.
+    ends = spark.createDataFrame([], "old long, new long")
+    for merge in reversed(merges):
+        later = ends.select(F.col("old").alias("new"), F.col("new").alias("end"))
+        ends = merge.join(later, "new", "left").select("old", F.coalesce("end", "new").alias("new"))
+    found = numbered.join(ends.withColumnRenamed("old", "number"), "number", "left")
+    found = saved(found.select("node", F.coalesce("new", "number").alias("end")), "found")
+    least = found.groupBy("end").agg(F.min("node").alias("component"))
+    components = saved(found.join(least, "end").select("node", "component"), "components")
+    for name in ("nodes", f"links{len(merges)}", *(f"merges{n}" for n in range(len(merges))), "found"):
+        delete_folder(spark, f"{folder}/{name}")
+    return components
 
 
 def hybrid_complexes(spark: SparkSession, parents: DataFrame, pairs: DataFrame) -> DataFrame:

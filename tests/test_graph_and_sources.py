@@ -6,9 +6,11 @@ import random
 from pyspark.sql import functions as F
 
 from plumage import jobs
+from plumage.operators import complexes
 from plumage.operators.complexes import connected_components
 from plumage.plans.scope import Tables, observation_records
 from plumage.plans.taxa import taxon_category_counts
+from plumage.sources import sinks
 from plumage.sources.jdbc import connection_properties, key_ranges, table_ranges
 from tests.conftest import tables_dir
 
@@ -146,6 +148,32 @@ def test_a_chain_longer_than_any_round_limit_settles_exactly(spark):
     assert labels["Lone c"] == "Lone c"
 
 
+def test_a_wide_net_settles_in_few_rounds_of_shrinking_size(spark, monkeypatch):
+    """Names from left to right: the least one is 59 links away from the far side."""
+    links_left = []
+
+    def counted(df, path):
+        sinks.save_table(df, path)
+        if "/links" in path:
+            links_left.append(spark.read.schema(df.schema).parquet(path).count())
+
+    monkeypatch.setattr(complexes, "save_table", counted)
+    name = {(x, y): f"n{x:02}{y}" for x in range(60) for y in range(5)}
+    edges = [(name[a], name[b]) for a in name for b in ((a[0] + 1, a[1]), (a[0], a[1] + 1)) if b in name]
+    nodes = spark.createDataFrame([(n,) for n in name.values()], "node string")
+    got = connected_components(spark, nodes, spark.createDataFrame(edges, "a string, b string"))
+    assert {r.component for r in got.collect()} == {"n000"}
+    assert 0 < len(links_left) < 12 and sum(links_left) < 2 * links_left[0]
+
+
+def test_odd_nodes_and_links_of_components(spark):
+    """Repeated and missing names, a link to itself, and links through a name that is not listed."""
+    nodes = [("a",), ("b",), ("b",), ("c",), ("d",), (None,)]
+    edges = [("b", "a"), ("a", "b"), ("c", "c"), ("c", "x"), ("x", "d"), ("c", None), (None, "d")]
+    got = connected_components(spark, spark.createDataFrame(nodes, "node string"), spark.createDataFrame(edges, "a string, b string"))
+    assert sorted(map(tuple, got.collect()), key=str) == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), (None, None)]
+
+
 def test_estimated_size_of_components_does_not_grow_with_the_rounds(spark):
     names = [f"n{(i * 37) % 101:03}" for i in range(101)]
     found = connected_components(
