hybrid_zones: look for close sites in blocks, not cube by cube

Symptom: for ten times the sites, hybrid_zones shuffled and computed more than ten times as much.
Evidence: Spark's event log over 276,490 made-up hybrid sites: every site in a thinly filled cube was copied to 125 cubes (221 MB shuffled), and all pairs of small cubes were shuffled although most settle the same pair of cubes.
Fix: a site is copied to the eight blocks that hold all cubes around it, and pairs of small cubes are summed up per pair of cubes in the task that joins them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 683 s, shuffle 1.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.22 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 269 -> 147 MB; at 6 GB of input CPU 3700 -> 1351 s, shuffle 10.01 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.28 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 1512 -> 810 MB; with hot keys, at 1 GB of input CPU 881 -> 555 s, shuffle 1.33 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 227 -> 146 MB.

@@ -25,7 +25,8 @@ SPLIT = 4
 REACH = 3 * SPLIT**2
 ROW = 1 << 20
 SMALL = ("x", "y", "z")
-NEIGHBOURS = [(a * ROW + b) * ROW + c for a, b, c in itertools.product(range(-2, 3), repeat=3)]
+# Cubes are close if no axis sets them more than this many apart.
+AROUND = 2
 
 
 def is_known_place() -> Column:
@@ -37,12 +38,32 @@ def _in_cubes(points: DataFrame, km: float) -> DataFrame:
     """``points`` (``lat``, ``lon``) with their small cube ``x``, ``y``, ``z`` and the ``cube`` around it."""
     side = math.sin(km / EARTH_KM / 2) / math.sqrt(REACH) * (1 - 1e-9)
     points = on_sphere(points).withColumns({c: F.floor(F.col(c) / side) for c in SMALL})
-    x, y, z = (F.floor(F.col(c) / SPLIT) for c in SMALL)
-    return points.withColumn("cube", (x * ROW + y) * ROW + z)
+    return points.withColumn("cube", _packed(*(F.floor(F.col(c) / SPLIT) for c in SMALL)))
 
 
-def _around(column: str, steps: list[int]) -> Column:
-    return F.explode(F.transform(F.lit(steps), lambda step: F.col(column) + step))
+def _packed(x: Column, y: Column, z: Column) -> Column:
+    return (x * ROW + y) * ROW + z
+
+
+def _axes(cube: str) -> list[Column]:
+    """Where a cube lies on each axis."""
+    bits = ROW.bit_length() - 1
+    return [F.shiftright(cube, 2 * bits), F.shiftright(cube, bits) % ROW, F.col(cube) % ROW]
+
+
+def _with_close_cubes(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each of ``rows`` with those of ``others`` (from :func:`_other`) of its kind in the cubes around its own.
+
+    Cubes are gathered in blocks as wide as the way from the first to the last cube around.  So these always lie
+    in eight blocks, and a row is copied eight times rather than once for each of 125 cubes.
+    """
+    wide = 2 * AROUND
+    corners = itertools.product((-AROUND, AROUND), repeat=3)
+    blocks = [_packed(*(F.floor((at + step) / wide) for at, step in zip(_axes("cube"), corner))) for corner in corners]
+    others = others.withColumn("block", _packed(*(F.floor(at / wide) for at in _axes("to_cube"))))
+    close = [F.abs(at - to) <= AROUND for at, to in zip(_axes("cube"), _axes("to_cube"))]
+    met = rows.withColumn("block", F.explode(F.array(*blocks))).join(others, ["kind", "block"])
+    return met.where(close[0] & close[1] & close[2]).drop("block")
 
 
 def _runs(points: DataFrame, place: list[str], days: int) -> DataFrame:
@@ -77,28 +98,30 @@ def chained(spark: SparkSession, points: DataFrame, km: float, days: int = 0) ->
     stay = ["cube", "stay"]
     small = _spans(placed, ["kind", *stay, *SMALL], days)
     cubes = placed.select("kind", "cube").distinct()
-    pairs = cubes.withColumn("to_cube", _around("cube", [n for n in NEIGHBOURS if n > 0])).join(_other(cubes), ["kind", "to_cube"])
+    pairs = _with_close_cubes(cubes, _other(cubes)).where(F.col("cube") < F.col("to_cube"))
 
     in_time = (F.col("first") - days <= F.col("to_last")) & (F.col("to_first") - days <= F.col("last"))
     steps = [F.abs(F.col(c) - F.col(f"to_{c}")) for c in SMALL]
     least = sum((F.greatest(s - 1, F.lit(0)) * F.greatest(s - 1, F.lit(0)) for s in steps), F.lit(0))
     most = sum(((s + 1) * (s + 1) for s in steps), F.lit(0))
     both = ["kind", *stay, *(f"to_{c}" for c in stay)]
-    met = (
-        pairs.join(small, ["kind", "cube"])
-        .join(_other(small), ["kind", "to_cube"])
-        .where(in_time & (least <= REACH))
-        .select(*both, *SMALL, *(f"to_{c}" for c in SMALL), (most <= REACH).alias("sure"))
-        .distinct()
-        .checkpoint()
-    )
-    sure = met.where("sure").select(*both).distinct()
+    met = pairs.join(small, ["kind", "cube"]).join(_other(small), ["kind", "to_cube"]).where(in_time & (least <= REACH))
+    # One row for a pair of stays, however many small cubes meet.
+    judged = met.groupBy(*both).agg(F.max(most <= REACH).alias("sure")).checkpoint()
+    sure = judged.where("sure").select(*both)
     places = _spans(placed, ["kind", *stay, *SMALL, "lat", "lon"], days)
     close = great_circle_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon")) <= km
+    to_small = [f"to_{c}" for c in SMALL]
     looked_at = (
-        met.join(sure, both, "left_anti")
+        judged.where("not sure")
+        .select(*both)
+        .join(small, ["kind", *stay])
+        .join(_other(small), ["kind", "to_cube", "to_stay"])
+        .where(in_time & (least <= REACH))
+        .select(*both, *SMALL, *to_small)
+        .distinct()
         .join(places, ["kind", *stay, *SMALL])
-        .join(_other(places), ["kind", *(f"to_{c}" for c in (*stay, *SMALL))])
+        .join(_other(places), ["kind", "to_cube", "to_stay", *to_small])
         .where(in_time & close)
         .select(*both)
         .distinct()
@@ -158,9 +181,7 @@ def hybrid_zones(spark: SparkSession, sites: DataFrame, km: float = 100, least_s
     placed = placed.join(filled, ["kind", "cube"]).select("kind", "cube", SITE, "lat", "lon", "filled").checkpoint()
     away = great_circle_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
     near = (
-        placed.where("not filled")
-        .withColumn("to_cube", _around("cube", NEIGHBOURS))
-        .join(_other(placed), ["kind", "to_cube"])
+        _with_close_cubes(placed.where("not filled"), _other(placed))
         .select("kind", SITE, F.col(f"to_{SITE}").alias("other"), away.alias("km"))
         .where(F.col("km") <= km)
         .checkpoint()

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -107,6 +108,19 @@ def test_zones_match_all_pairs(spark, spread):
     assert {x.LOCALITY_ID: (x.core, x.zone) for x in got} == want
 
 
+def test_close_cubes_meet_once_for_eight_copies_of_a_row(spark):
+    r = random.Random(3)
+    cubes = {(k, *(r.randrange(9) for _ in "xyz")) for k in "ab" for _ in range(80)} | {("a", 0, 0, 0), ("b", 4, 3, 4)}
+    packed = lambda c: (c[1] * clusters.ROW + c[2]) * clusters.ROW + c[3]
+    table = spark.createDataFrame([(c[0], packed(c)) for c in cubes], "kind string, cube long")
+    met = clusters._with_close_cubes(table, clusters._other(table))
+    close = lambda a, b: a[0] == b[0] and all(abs(i - j) <= 2 for i, j in zip(a[1:], b[1:]))
+    want = sorted((a[0], packed(a), packed(b)) for a in cubes for b in cubes if close(a, b))
+    assert sorted((x.kind, x.cube, x.to_cube) for x in met.collect()) == want
+    copied = re.search(r"explode\(array\((.*)\)\)", met._jdf.queryExecution().analyzed().toString())
+    assert copied[1].count("shiftright(cube") == 8 * 2
+
+
 def test_no_reports_no_birds_and_no_zones(spark):
     none = reports(spark, [])
     assert clusters.individual_birds(spark, none).count() == 0
