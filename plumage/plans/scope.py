@@ -28,7 +28,7 @@ Plan shape, chosen for very large inputs:
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,8 +180,15 @@ def expand_weights(records: DataFrame) -> DataFrame:
 
 
 def observation_records(tables: Tables, scope: Scope = Scope()) -> DataFrame:
-    """The 20-column observation record, one row per scoped record copy."""
-    recs = scoped_records(tables, scope, sample_columns=[VISIT, TAXON, "OBSERVATION_COUNT"])
+    """The 20-column observation record, one row per scoped record copy.
+
+    Visits without an id have no samples and are added apart.  Without them, the records and the empty visits
+    come from the same visits, so these are joined to their sites and shuffled once.
+    """
+    known = F.col(VISIT).isNotNull()
+    with_id, without_id = (replace(tables, checklists=tables.checklists.where(c)) for c in (known, ~known))
+    recs = scoped_records(with_id, scope, sample_columns=[VISIT, TAXON, "OBSERVATION_COUNT"])
+    recs = recs.unionByName(scoped_visits(without_id, scope), allowMissingColumns=True)
     species = tables.species.select(TAXON, "COMMON_NAME", "SCIENTIFIC_NAME", "CATEGORY")
     recs = recs.join(species, TAXON, "left")
     return expand_weights(recs).select(*OBSERVATION_COLUMNS)

@@ -1,11 +1,13 @@
 """Hand-sized cases: cutoff day, Canada, null date and country, empty visits, unknown taxa."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from plumage.operators import counts, families, parents
 from plumage.plans.scope import Scope, observation_records
 from plumage.plans.taxa import taxon_category_counts
-from tests.fixtures import SPECIES_ROWS, TAXONOMY_ROWS, edge_tables, edge_taxonomy
+from tests.fixtures import CHECKLIST_ROWS, SPECIES_ROWS, TAXONOMY_ROWS, edge_tables, edge_taxonomy
 
 
 def as_dict(df, key, value):
@@ -18,6 +20,14 @@ def test_observations_drop_out_of_scope_visits(spark):
     assert {r[0] for r in obs.select("SAMPLING_EVENT_IDENTIFIER").distinct().collect()} == {"S2", "S3", "S4", "S5"}
 
 
+def test_visits_without_an_id_are_empty_observations(spark):
+    unnamed = {"SAMPLING_EVENT_IDENTIFIER": None, "LOCALITY_ID": "L1", "OBSERVATION_DATE": dt.date(2012, 1, 1)}
+    obs = observation_records(edge_tables(spark, checklists=[*CHECKLIST_ROWS, unnamed, unnamed]))
+    assert obs.count() == 12
+    added = obs.where("SAMPLING_EVENT_IDENTIFIER IS NULL").select("LOCALITY_ID", "SCIENTIFIC_NAME", "OBSERVATION_COUNT")
+    assert [tuple(r) for r in added.collect()] == [("L1", None, None)] * 2
+
+
 def test_counts_keep_the_null_group(spark):
     taxa = taxon_category_counts(edge_tables(spark))
     a1 = counts.counts_by_name_category(taxa).collect()

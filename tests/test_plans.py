@@ -67,3 +67,14 @@ def test_cooccurrence_scopes_the_hybrid_visits_at_most_twice(spark):
 def test_observation_table_is_rebalanced_by_year_before_its_write(spark):
     p = plan(jobs.observation_table_rows(spark, tables_dir("sf0.001")))
     assert "REBALANCE_PARTITIONS_BY_COL" in p
+
+
+def test_observation_table_scans_the_visits_with_an_id_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(jobs.observation_table_rows(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    scans = [line for line in p.splitlines() if "FileScan parquet" in line and "checklists.parquet" in line]
+    assert sum(" IsNull(SAMPLING_EVENT_IDENTIFIER)" not in line for line in scans) == 1
